@@ -1,0 +1,25 @@
+"""Payslate: social-security contribution declarations from payroll data, on Apache Spark."""
+
+from payslate.jobs.declare import declare_batch
+from payslate.jobs.report_store import ReportStore
+from payslate.plans.batches import Batches
+from payslate.plans.declaration import build_declaration, build_section
+from payslate.plans.options import CORRECTED, DeclarationOptions
+from payslate.plans.payroll import Payroll
+from payslate.session import build_session
+from payslate.sources.tables import PayrollTables, scan_catalog_tables, scan_payroll_tables
+
+__all__ = [
+    "CORRECTED",
+    "Batches",
+    "DeclarationOptions",
+    "Payroll",
+    "PayrollTables",
+    "ReportStore",
+    "build_declaration",
+    "build_section",
+    "build_session",
+    "declare_batch",
+    "scan_catalog_tables",
+    "scan_payroll_tables",
+]

@@ -1,6 +1,6 @@
 """Landing the payroll tables: checked, copied unchanged and published together."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ def load_tables(spark: SparkSession, tables: PayrollTables, target: str) -> str:
     frames = {table: tables[table] for table in SCHEMAS}
     check_keys(tables)
     folder = f"{target}/load={next_load(spark, target)}"
-    run_together(spark, lambda table: frames[table].write.parquet(table_path(folder, table)), frames)
+    run_together(spark, [partial(rows.write.parquet, table_path(folder, table)) for table, rows in frames.items()])
     profile_tables(scan_payroll_tables(spark, folder)).coalesce(1).write.parquet(table_path(folder, _PROFILE))
     return folder
 

@@ -33,8 +33,14 @@ def union_amount_sources(details: DataFrame, accumulators: DataFrame, feeds: Dat
 
 
 def semi_join_facts(facts: DataFrame, payslips: DataFrame) -> DataFrame:
-    """The details or accumulators of ``payslips``, each once, with its payslip's columns."""
-    return facts.join(payslips, "cliqnro")
+    """The details or accumulators of ``payslips``, each once, with its payslip's columns.
+
+    Facts do not name their run, but payslip ids are issued over time. The range of the wanted ids is therefore
+    pushed to the scan, which lets a recent month skip the files of all earlier ones. Both sides reach the join
+    straight from a shuffle, so adaptive execution splits a payslip that has too many facts for one task.
+    """
+    lowest, highest = payslips.agg(F.min("cliqnro"), F.max("cliqnro")).first()
+    return facts.filter(F.col("cliqnro").between(lowest, highest)).join(payslips, "cliqnro")
 
 
 def select_measure(kind: Column, amount: Column, quantity: Column) -> Column:

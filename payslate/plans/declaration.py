@@ -1,6 +1,6 @@
 """The social-security contribution declaration: lines, persons and slots put together."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from payslate.operators.pivot import pivot_amount_slots, pivot_code_slots
 from payslate.plans.batches import EMPLOYEE, Batches
 from payslate.plans.layout import Field, amount_slots, code_slots, project_report_layout, report_fields
 from payslate.plans.options import ESTABLISHED, DeclarationOptions
+from payslate.session import run_together
 
 LINE = ["bpronro", "ternro", "cliqnro", "codmovper"]
 
@@ -27,9 +28,8 @@ def build_declaration(batches: Batches, options: DeclarationOptions = ESTABLISHE
 def declaration_with_payslips(batches: Batches, options: DeclarationOptions = ESTABLISHED) -> DataFrame:
     """The declaration with one more column, ``cliqnro``, that traces each row to its payslip."""
     fields = report_fields(options)
-    numbered = number_report_lines(declared_lines(batches, options))
-    filled = sort_report_lines(_with_slots(numbered, batches, options, fields))
-    return project_report_layout(_with_heading(filled, batches), fields, options, keep=["cliqnro"])
+    filled = _with_slots(lambda: number_report_lines(declared_lines(batches, options)), batches, options, fields)
+    return project_report_layout(_with_heading(sort_report_lines(filled), batches), fields, options, keep=["cliqnro"])
 
 
 def build_section(batches: Batches, names: Sequence[str], options: DeclarationOptions = ESTABLISHED) -> DataFrame:
@@ -38,7 +38,7 @@ def build_section(batches: Batches, names: Sequence[str], options: DeclarationOp
     Only the facts and assignments behind those fields are read, and the lines are not numbered.
     """
     fields = report_fields(options, names)
-    filled = _with_slots(declared_lines(batches, options), batches, options, fields)
+    filled = _with_slots(lambda: declared_lines(batches, options), batches, options, fields)
     return project_report_layout(_with_heading(filled, batches), fields, options, keep=LINE).toDF(*LINE, *names)
 
 
@@ -52,13 +52,20 @@ def declared_lines(batches: Batches, options: DeclarationOptions = ESTABLISHED)
     return batches.hot_employees.join(batches.lines(options.full_leave_overlap), persons, ["ternro"])
 
 
-def _with_slots(lines: DataFrame, batches: Batches, options: DeclarationOptions, fields: Sequence[Field]) -> DataFrame:
-    hot = batches.hot_employees
-    if slots := code_slots(fields):
-        lines = hot.join(lines, pivot_code_slots(batches.fed_codes(slots), EMPLOYEE, slots), EMPLOYEE, "left")
-    if slots := amount_slots(fields):
-        keys = [*EMPLOYEE, "pronro"] if options.totals_per_run else EMPLOYEE
-        lines = hot.join(lines, pivot_amount_slots(batches.fed_amounts(slots), keys, slots), keys, "left")
+def _with_slots(
+    make_lines: Callable[[], DataFrame], batches: Batches, options: DeclarationOptions, fields: Sequence[Field]
+) -> DataFrame:
+    """Join lines to the slots that ``fields`` read. Lines, codes and amounts are prepared side by side."""
+    steps = [make_lines]
+    if codes := code_slots(fields):
+        steps.append(lambda: pivot_code_slots(batches.fed_codes(codes), EMPLOYEE, codes))
+    if amounts := amount_slots(fields):
+        total_by = [*EMPLOYEE, "pronro"] if options.totals_per_run else EMPLOYEE
+        steps.append(lambda: pivot_amount_slots(batches.fed_amounts(amounts), total_by, amounts))
+    lines, *pivots = run_together(batches.selected.sparkSession, steps)
+    for pivot in pivots:
+        *keys, _slots = pivot.columns
+        lines = batches.hot_employees.join(lines, pivot, keys, "left")
     return lines
 
 

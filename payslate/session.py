@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -14,9 +14,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Hash the payslips instead of sorting the facts, once every payslip partition is measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One declaration generates more classes than the default cache holds, so every further one would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression dominates the planning of a 114-column projection.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -59,8 +59,8 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def run_together(spark: SparkSession, action: Callable, items: Collection) -> list:
-    """``action(item)`` for all items at once, so that independent Spark jobs share the cluster instead of queueing."""
-    with ThreadPoolExecutor(len(items)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+def run_together(spark: SparkSession, steps: Sequence[Callable]) -> list:
+    """The results of independent ``steps``, started at once so that their jobs share the cluster without queueing."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in started]

@@ -56,7 +56,9 @@ class LedgerTable:
         changes = checkpoint(changes)
         parts = broadcast_if_small(changes.select(self.part).distinct())
         stored = keep_ids(self.read(), parts, self.part)
-        merged = changes if stored.isEmpty() else combine(stored.unionByName(changes))
+        # The stored rows lead the union so that it runs in this session: a stream's own has no adaptive execution.
+        together = stored.unionByName(changes)
+        merged = together if stored.isEmpty() else combine(together)
         self.replace(merged.hint("rebalance", self.part), parts, receipts)
 
     def read(self) -> DataFrame:
