@@ -3,13 +3,14 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payslate.operators.lookups import broadcast_if_small, keep_ids
+from payslate.operators.amounts import semi_join_facts
+from payslate.operators.itemsets import maximal_itemsets
+from payslate.operators.lookups import broadcast_if_small, keep_ids, small_frame
 from payslate.plans.payroll import Payroll
-from payslate.session import checkpoint, new_workspace
+from payslate.session import new_workspace
 from payslate.sources.tables import scan_payroll_tables
 
 ALL_YEARS = 0
@@ -29,8 +30,7 @@ def write_reach_sketches(payroll: Payroll, target: str) -> DataFrame:
     """Store a detail count and a HyperLogLog sketch of the employees per concept and year, and return that table."""
     payslips = payroll.dated_payslips.select("cliqnro", "ternro", F.year("month").alias("year"))
     sketches = (
-        payroll.tables.details.filter(F.isnotnull("concnro"))
-        .join(payslips, "cliqnro")
+        semi_join_facts(payroll.tables.details.filter(F.isnotnull("concnro")), payslips)
         .groupBy("concnro", "year")
         .agg(F.count("*").alias("n_details"), F.hll_sketch_agg("ternro", _SKETCH_BITS).alias("employees"))
     )
@@ -72,36 +72,31 @@ def amount_quantiles(details: DataFrame) -> DataFrame:
         .agg(F.array(*closest).alias("nearest"))
     )
     quantiles = (F.coalesce("nearest", "estimates")[index].alias(name) for index, name in enumerate(QUANTILES))
-    return summary.join(nearest, "concnro", "left").select("concnro", "n_values", "min_amount", *quantiles, "max_amount")
+    columns = ["concnro", "n_values", "min_amount", *quantiles, "max_amount"]
+    return summary.join(nearest, "concnro", "left").select(*columns)
 
 
 def concept_bundles(details: DataFrame, min_support: Fraction = MIN_SUPPORT) -> DataFrame:
     """The sets of concepts that at least ``min_support`` of the payslips hold and that no such larger set contains.
 
-    Rare concepts are dropped before baskets are gathered, which bounds a basket by the number of frequent ones.
+    Concepts with too few rows are dropped before baskets are gathered. At most (details per payslip) /
+    ``min_support`` remain, however many payslips there are, and that bounds every basket.
     """
     items = details.select("cliqnro", "concnro").dropna()
     n_baskets = items.select("cliqnro").distinct().count()
     needed = math.ceil(min_support * n_baskets)
-    candidates = items.groupBy("concnro").count().filter(F.col("count") >= needed)
-    baskets = checkpoint(
-        keep_ids(items, candidates, "concnro").groupBy("cliqnro").agg(F.collect_set("concnro").alias("items"))
-    )
-    # Half a basket of slack keeps floating-point error from moving the threshold.
-    threshold = min(1.0, max(needed - 0.5, 0) / max(baskets.count(), 1))
-    frequent = checkpoint(
-        FPGrowth(itemsCol="items", minSupport=threshold)
-        .fit(baskets)
-        .freqItemsets.filter(F.col("freq") >= needed)
-        .withColumn("items", F.sort_array("items"))
-    )
-    contained = frequent.select("items", F.explode("items").alias("item")).select(F.array_remove("items", F.col("item")))
-    return frequent.join(contained.toDF("items").distinct(), "items", "left_anti").select(
-        F.array_join(F.col("items").cast("array<string>"), ",").alias("concepts"),
-        F.size("items").alias("n_concepts"),
-        F.col("freq").alias("n_payslips"),
-        (F.col("freq") / n_baskets).alias("support"),
+    common = [row.concnro for row in items.groupBy("concnro").count().filter(F.col("count") >= needed).collect()]
+    baskets = (
+        items.filter(F.col("concnro").isin(common))
+        .groupBy("cliqnro")
+        .agg(F.sort_array(F.collect_set("concnro")).alias("items"))
     )
+    bundles = [
+        (",".join(map(str, sorted(bundle))), len(bundle), count, count / n_baskets)
+        for bundle, count in maximal_itemsets(baskets.select("items"), common, needed).items()
+    ]
+    schema = "concepts string, n_concepts int, n_payslips bigint, support double"
+    return small_frame(details.sparkSession, bundles, schema)
 
 
 def approx_employees_per_concept(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from payslate.operators.identity import tax_ids
 from payslate.operators.lines import join_run_period
 from payslate.operators.periods import EMPLOYEE_PERIOD, leaves_spanning_periods
 from payslate.operators.pivot import amount_in, pivot_amount_slots
+from payslate.operators.skew import salted_join
 from payslate.plans.batches import EMPLOYEE, Batches
 from payslate.plans.layout import FIELDS, TAXABLE_INCOME, amount_slots
 from payslate.session import checkpoint
@@ -26,14 +27,15 @@ def dropped_payslips(batches: Batches) -> DataFrame:
         .when(F.col("n_tax_ids") == 0, "no_tax_id")
     )
     dropped = checkpoint(
-        batches.hot_employees.join(batches.selected, _tax_id_counts(batches), ["ternro"], "left")
+        salted_join(batches.selected, _tax_id_counts(batches), ["ternro"], batches.hot_in_payslips, how="left")
         .join(batches.runs.select("pronro", F.lit(True).alias("run_on_record")), "pronro", "left")
         .select("cliqnro", "pronro", F.col("ternro").alias("empleado"), reason.alias("reason"))
         .filter(F.isnotnull("reason"))
     )
     feeds = batches.feeds([TAXABLE_INCOME])
-    facts = semi_join_facts(union_amount_sources(tables.details, tables.accumulators, feeds), dropped)
-    taxable = feed_slots(facts, feeds).groupBy("cliqnro", "repnro").agg(F.sum("value").alias("taxable"))
+    facts = union_amount_sources(tables.details, tables.accumulators, feeds)
+    fed = feed_slots(semi_join_facts(facts, dropped.select("cliqnro")), feeds)
+    taxable = fed.groupBy("cliqnro", "repnro").agg(F.sum("value").alias("taxable"))
     return (
         dropped.join(batches.listed, "pronro")
         .join(taxable, ["cliqnro", "repnro"], "left")
@@ -55,7 +57,7 @@ def missed_leaves(batches: Batches) -> DataFrame:
     payslips = join_run_period(batches.selected, batches.runs)
     period_days = days_covered("profecini", "profecfin").alias("period_days")
     return (
-        batches.hot_employees.join(payslips, missed, EMPLOYEE_PERIOD)
+        salted_join(payslips, missed, EMPLOYEE_PERIOD, batches.hot_in_payslips)
         .join(batches.listed, "pronro")
         .select("bpronro", "cliqnro", "ternro", "n_leaves", "n_open", "first_start", period_days)
     )

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payslate.operators.lookups import small_frame
 from payslate.sources.tables import PayrollTables, scan_payroll_tables
 
 # (referring table, column) -> (target table, column)
@@ -31,7 +32,7 @@ def broken_links(tables: PayrollTables) -> DataFrame:
     targets = list(dict.fromkeys(LINKS.values()))
 
     def ids(table: str, column: str, **tags: int) -> DataFrame:
-        return tables[table].selectExpr(f"CAST({column} AS bigint) AS id", *(f"{n} AS {tag}" for tag, n in tags.items()))
+        return tables[table].selectExpr(f"{column} AS id", *(f"{number} AS {tag}" for tag, number in tags.items()))
 
     used = (ids(*source, link=link, target=targets.index(LINKS[source])) for link, source in enumerate(LINKS))
     known = (ids(*target, target=number) for number, target in enumerate(targets))
@@ -49,8 +50,8 @@ def broken_links(tables: PayrollTables) -> DataFrame:
             F.count_if(is_orphan).alias("n_orphan_ids"),
         )
     )
-    rows = ", ".join(f"({link}, '{table}', '{column}')" for link, (table, column) in enumerate(LINKS))
-    links = counts.sparkSession.sql(f"SELECT * FROM VALUES {rows} AS links(link, table_name, column_name)")
+    names = [(link, *source) for link, source in enumerate(LINKS)]
+    links = small_frame(counts.sparkSession, names, "link int, table_name string, column_name string")
     return links.join(counts, "link", "left").drop("link").fillna(0)
 
 

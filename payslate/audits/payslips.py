@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payslate.functions.money import GRAND_TOTAL, MONEY
+from payslate.operators.amounts import semi_join_facts
 from payslate.operators.lookups import broadcast_if_small
 from payslate.operators.ordered import running_total, weighted_median
-from payslate.operators.skew import HotKeys
+from payslate.operators.skew import HotKeys, salted_join
 from payslate.plans.layout import TAXABLE_INCOME
 from payslate.plans.payroll import Payroll
 from payslate.session import checkpoint
@@ -33,17 +34,17 @@ def duplicate_payslips(payslips: DataFrame, details: DataFrame) -> DataFrame:
         F.sum(_detail_hash()).alias("content"),
     )
     group = ["ternro", "pronro", "n_details", "content"]
-    summarised = payslips.dropna().join(summaries, "cliqnro")
+    summarised = checkpoint(payslips.dropna().join(summaries, "cliqnro"))
     hot = HotKeys.find(payslips, "ternro", spread_by=["cliqnro"])
     shared = summarised.groupBy(*group).count().filter("count > 1").drop("count")
-    suspects = checkpoint(hot.join(summarised, shared, group))
-    contents = details.join(suspects, "cliqnro", "left_semi").groupBy("cliqnro", *_DETAIL).count()
+    suspects = checkpoint(salted_join(summarised, shared, group, hot))
+    contents = semi_join_facts(details, suspects.select("cliqnro")).groupBy("cliqnro", *_DETAIL).count()
     contents = checkpoint(contents.select("cliqnro", F.struct(*_DETAIL, "count").alias("entry")))
 
     duplicates = None
     while duplicates is None or not suspects.isEmpty():
         originals = suspects.groupBy(*group).agg(F.min("cliqnro").alias("original_cliqnro"))
-        copies = hot.join(suspects, originals, group).filter("cliqnro > original_cliqnro")
+        copies = salted_join(suspects, originals, group, hot).filter("cliqnro > original_cliqnro")
         differing = checkpoint(
             contents.join(copies.select("cliqnro", "original_cliqnro"), "cliqnro")
             .join(contents.withColumnRenamed("cliqnro", "original_cliqnro"), ["original_cliqnro", "entry"], "left_anti")

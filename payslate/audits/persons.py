@@ -7,7 +7,7 @@ from payslate.functions.identity import MAX_TAX_ID_DIGITS, check_character, spli
 from payslate.operators.components import connected_components
 from payslate.operators.identity import tax_ids
 from payslate.operators.similarity import pairs_one_edit_apart
-from payslate.operators.skew import HotKeys
+from payslate.operators.skew import HotKeys, salted_join
 from payslate.session import checkpoint
 from payslate.sources.tables import scan_payroll_tables
 
@@ -50,9 +50,9 @@ def similar_persons(persons: DataFrame) -> DataFrame:
     near = pairs_one_edit_apart(names.select("id", "text")).withColumn("distance", F.lit(1))
 
     common = HotKeys.find(named, "text", spread_by=["ternro"])
-    halves = common.join(named, equal.unionByName(near), ["text"])
+    halves = salted_join(named, equal.unionByName(near), ["text"], common)
     return (
-        common.join(named, halves.selectExpr("ternro AS partner", "other_text AS text", "distance"), ["text"])
+        salted_join(named, halves.selectExpr("ternro AS partner", "other_text AS text", "distance"), ["text"], common)
         .filter("distance = 1 OR ternro < partner")
         .selectExpr("least(ternro, partner) AS ternro_a", "greatest(ternro, partner) AS ternro_b", "distance")
     )
@@ -74,11 +74,11 @@ def identity_clusters(documents: DataFrame) -> DataFrame:
         .agg(F.min("ternro").alias("first_holder"), F.max("ternro").alias("last_holder"))
         .filter("first_holder < last_holder")
     )
-    links = HotKeys.find(holdings, "document", spread_by=["ternro"]).join(holdings, shared, ["document"])
+    links = salted_join(holdings, shared, ["document"], HotKeys.find(holdings, "document", spread_by=["ternro"]))
     members = connected_components(links.select("ternro", "first_holder")).toDF("ternro", "cluster_id")
 
     sizes = members.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    linked = HotKeys.find(members, "cluster_id", spread_by=["ternro"]).join(members, sizes, ["cluster_id"])
+    linked = salted_join(members, sizes, ["cluster_id"], HotKeys.find(members, "cluster_id", spread_by=["ternro"]))
     return (
         documents.select("ternro")
         .distinct()

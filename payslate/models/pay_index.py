@@ -3,16 +3,14 @@
 from datetime import date
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from payslate.operators.lookups import small_frame
 from payslate.plans.payroll import Payroll
 
-_SCHEMA = pa.schema({"month": pa.date32(), "n_employees": pa.int64(), "pay_index": pa.float64()})
-
 
 def fit_pay_index(incomes: DataFrame, months: list[date]) -> DataFrame:
     """Fit log income as employee effect plus month effect by least squares; index the months on the earliest.
@@ -49,10 +47,10 @@ def fit_pay_index(incomes: DataFrame, months: list[date]) -> DataFrame:
         overlap = np.array([row.overlap for row in equations])[:, [months.index(row.month) for row in equations]]
         effects = _month_effects(overlap, np.array([row.deviation for row in equations]))
         rows = [
-            {**row.asDict(), "pay_index": None if np.isnan(effect) else 100 * np.exp(effect)}
+            (row.month, row.n_employees, None if np.isnan(effect) else 100 * np.exp(effect))
             for row, effect in zip(equations, effects)
         ]
-    return incomes.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _SCHEMA))
+    return small_frame(incomes.sparkSession, rows, "month date, n_employees bigint, pay_index double")
 
 
 def _month_effects(overlap: np.ndarray, deviations: np.ndarray) -> np.ndarray:

@@ -11,10 +11,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payslate.operators.pivot import amount_in, pivot_amount_slots
+from payslate.operators.pivot import amounts_as_doubles, pivot_amount_slots
 from payslate.plans.layout import AMOUNT_SLOTS
 from payslate.plans.payroll import Payroll
 from payslate.session import checkpoint
@@ -39,13 +39,13 @@ class PayslipModel:
         def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             products = np.zeros((size, size))
             for batch in batches:
-                totals = np.nan_to_num(batch["totals"].flatten().to_numpy(False)).reshape(batch.num_rows, -1)
+                totals = batch["totals"].flatten().to_numpy().reshape(batch.num_rows, -1)
                 features = np.column_stack([np.ones(len(totals)), totals > 0, np.log1p(totals)])
                 products += features.T @ features
             yield pa.record_batch({"cell": np.arange(products.size), "product": products.ravel()})
 
-        partial_sums = payslips.select(_totals(slots)).mapInArrow(sum_products, "cell bigint, product double")
-        cells = partial_sums.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
+        sums = payslips.select(amounts_as_doubles(slots)).mapInArrow(sum_products, "cell bigint, product double")
+        cells = sums.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
         moments = np.zeros((size, size))
         moments.flat[cells["cell"].to_numpy()] = cells["product"].to_numpy()
         moments /= max(moments[0, 0], 1)
@@ -60,21 +60,17 @@ class PayslipModel:
 
         @F.arrow_udf("score double, oddest_slot int")
         def assess(rows: pa.Array) -> pa.Array:
-            totals = np.nan_to_num(rows.flatten().to_numpy(False)).reshape(len(rows), -1)
+            totals = rows.flatten().to_numpy().reshape(len(rows), -1)
             offsets = np.column_stack([totals > 0, np.log1p(totals)]) - mean
             pulls = offsets @ precision
             oddest = np.argmax(pulls**2 / np.diag(precision), axis=1)
             distance = np.sqrt(np.abs(np.sum(offsets * pulls, axis=1)))
             return pa.StructArray.from_arrays([distance, slots[oddest]], ["score", "oddest_slot"])
 
-        assessed = payslips.withColumn("assessment", assess(_totals(self.slots)))
+        assessed = payslips.withColumn("assessment", assess(amounts_as_doubles(self.slots)))
         return assessed.select(*payslips.columns, "assessment.*")
 
 
-def _totals(slots: Sequence[int]) -> Column:
-    return F.array(*map(amount_in, slots)).cast("array<double>").alias("totals")
-
-
 def _noise(mean: np.ndarray) -> np.ndarray:
     """Covariance of harmless variation: a slot coming or going with its usual amount, or its amount drifting."""
     share_fed, mean_log = np.split(mean, 2)

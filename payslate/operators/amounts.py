@@ -5,42 +5,44 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payslate.functions.money import MONEY, slot_total
+from payslate.functions.money import slot_total
+from payslate.operators import lookups
 from payslate.operators.lookups import keep_ids
 from payslate.operators.rules import CONCEPT_QUANTITY
+from payslate.operators.skew import HotKeys, salted_join
 
 SOURCE = ["is_detail", "source_id"]
 
+_BYTES_PER_ID = 8
+_FACTS_COUNTED = 0.01
 
-def union_amount_sources(details: DataFrame, accumulators: DataFrame, feeds: DataFrame) -> DataFrame:
+
+def union_amount_sources(details: DataFrame, accumulators: DataFrame, feeds: DataFrame | None = None) -> DataFrame:
     """Both fact tables in one shape: ``cliqnro, is_detail, source_id, amount, quantity``.
 
-    Only the concepts and accumulators that ``feeds`` mention are read.
+    Given ``feeds``, only the concepts and accumulators that they mention are read.
     """
-    concepts = feeds.filter("is_detail").selectExpr("source_id AS concnro")
-    subtotals = feeds.filter("NOT is_detail").selectExpr("source_id AS acunro")
-    from_details = keep_ids(details, concepts, "concnro").selectExpr(
-        "cliqnro", "true AS is_detail", "concnro AS source_id", "dlimonto AS amount", "dlicant AS quantity"
-    )
-    from_accumulators = keep_ids(accumulators, subtotals, "acunro").selectExpr(
-        "cliqnro",
-        "false AS is_detail",
-        "CAST(acunro AS bigint) AS source_id",
-        "almonto AS amount",
-        f"CAST(NULL AS {MONEY}) AS quantity",
-    )
-    return from_details.unionByName(from_accumulators)
+    if feeds is not None:
+        details = keep_ids(details, feeds.filter("is_detail").selectExpr("source_id AS concnro"), "concnro")
+        accumulators = keep_ids(accumulators, feeds.filter("NOT is_detail").selectExpr("source_id AS acunro"), "acunro")
+    from_details = details.selectExpr("cliqnro", "true", "concnro", "dlimonto", "dlicant")
+    from_accumulators = accumulators.selectExpr("cliqnro", "false", "acunro", "almonto", "NULL")
+    return from_details.union(from_accumulators).toDF("cliqnro", *SOURCE, "amount", "quantity")
 
 
 def semi_join_facts(facts: DataFrame, payslips: DataFrame) -> DataFrame:
-    """The details or accumulators of ``payslips``, each once, with its payslip's columns.
+    """The details or accumulators of ``payslips``, each once, with its payslip's columns, which must be ids or dates.
 
-    Facts do not name their run, but payslip ids are issued over time. The range of the wanted ids is therefore
-    pushed to the scan, which lets a recent month skip the files of all earlier ones. Both sides reach the join
-    straight from a shuffle, so adaptive execution splits a payslip that has too many facts for one task.
+    This is the largest join there is, so the payslips are measured first. Facts do not name their run, but payslip
+    ids are issued over time: their range is pushed to the scan, which lets a recent month skip the files of all
+    earlier ones. Few enough payslips are broadcast. Otherwise the facts are shuffled, with hot payslips salted.
     """
-    lowest, highest = payslips.agg(F.min("cliqnro"), F.max("cliqnro")).first()
-    return facts.filter(F.col("cliqnro").between(lowest, highest)).join(payslips, "cliqnro")
+    n_payslips, lowest, highest = payslips.agg(F.count("*"), F.min("cliqnro"), F.max("cliqnro")).first()
+    facts = facts.filter(F.col("cliqnro").between(lowest, highest))
+    if n_payslips * len(payslips.columns) * _BYTES_PER_ID <= lookups.MAX_BROADCAST_BYTES:
+        return facts.join(F.broadcast(payslips), "cliqnro")
+    hot = HotKeys.find(facts, "cliqnro", spread_by=[], fraction=_FACTS_COUNTED)
+    return salted_join(facts, payslips, ["cliqnro"], hot)
 
 
 def select_measure(kind: Column, amount: Column, quantity: Column) -> Column:

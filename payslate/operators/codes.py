@@ -9,7 +9,7 @@ from payslate.functions.dates import OPEN_END
 from payslate.functions.text import ranked_code
 from payslate.operators.lookups import broadcast_if_small, keep_ids
 from payslate.operators.rules import constant_feeds, structure_feeds
-from payslate.operators.skew import HotKeys
+from payslate.operators.skew import HotKeys, salted_join
 
 
 def join_structures_as_of(employees: DataFrame, assignments: DataFrame, moment: str) -> DataFrame:
@@ -29,7 +29,8 @@ def join_structures_as_of(employees: DataFrame, assignments: DataFrame, moment:
     )
     probes = employees.withColumn("_at", F.col(moment).cast("timestamp_ntz"))
     hot = HotKeys.find(assignments, "ternro", spread_by=["estrnro", "_from", "_to"])
-    return hot.join(spans, probes, ["ternro"]).filter("_at BETWEEN _from AND _to").drop("_at", "_from", "_to")
+    paired = salted_join(spans, probes, ["ternro"], hot)
+    return paired.filter("_at BETWEEN _from AND _to").drop("_at", "_from", "_to")
 
 
 def join_structure_codes(assigned: DataFrame, structure_codes: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ logarithm of a chain's length, and the number of edges never grows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payslate.operators.skew import HotKeys
+from payslate.operators.skew import HotKeys, salted_join
 from payslate.session import checkpoint
 
 
@@ -34,7 +34,7 @@ def _small_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
 
 
 def _with_lowest(edges: DataFrame, hubs: HotKeys) -> DataFrame:
-    return hubs.join(edges, edges.groupBy("node").agg(F.min("neighbour").alias("lowest")), ["node"])
+    return salted_join(edges, edges.groupBy("node").agg(F.min("neighbour").alias("lowest")), ["node"], hubs)
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from payslate.functions.line_rules import HIRE, LEAVE, PLAIN
 from payslate.operators.ordered import number_rows, restore_order
 from payslate.operators.periods import EMPLOYEE_PERIOD, hires_in_periods, leaves_in_periods, leaves_spanning_periods
-from payslate.operators.skew import NO_HOT_KEYS, HotKeys
+from payslate.operators.skew import NO_HOT_KEYS, HotKeys, salted_join
 
 # Employee, run and movement order a declaration. The other columns only make ties repeatable.
 LINE_ORDER = ["ternro", "pronro", "codmovper", "cliqnro", "fechadesde", "fechahasta", "nrodoc"]
@@ -19,7 +19,7 @@ def join_run_period(payslips: DataFrame, runs: DataFrame) -> DataFrame:
 
 def mark_hires(payslips: DataFrame, hires: DataFrame, calendar: DataFrame, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
     """Add ``altfec``: the employee's earliest hire date in the payslip's period, or null."""
-    return hot.join(payslips, hires_in_periods(hires, calendar), EMPLOYEE_PERIOD, "left")
+    return salted_join(payslips, hires_in_periods(hires, calendar), EMPLOYEE_PERIOD, hot, how="left")
 
 
 def seed_report_lines(marked: DataFrame) -> DataFrame:
@@ -35,15 +35,19 @@ def clip_leave_to_period() -> dict[str, Column]:
 
 
 def join_leave_intervals(
-    payslips: DataFrame, leaves: DataFrame, calendar: DataFrame, hot: HotKeys = NO_HOT_KEYS, spanning: bool = False
+    payslips: DataFrame,
+    leaves: DataFrame,
+    calendar: DataFrame,
+    hot_in_payslips: HotKeys = NO_HOT_KEYS,
+    hot_in_leaves: HotKeys = NO_HOT_KEYS,
+    spanning: bool = False,
 ) -> DataFrame:
     """One leave line per payslip and leave that starts or ends in its period or, if ``spanning``, covers it."""
     matched = leaves_in_periods(leaves, calendar)
     if spanning:
         matched = matched.unionByName(leaves_spanning_periods(leaves, calendar))
-    return hot.join(payslips, matched, EMPLOYEE_PERIOD).withColumns(
-        {"codmovper": F.lit(LEAVE), **clip_leave_to_period()}
-    )
+    clipped = matched.withColumns({"codmovper": F.lit(LEAVE), **clip_leave_to_period()})
+    return salted_join(payslips, clipped, EMPLOYEE_PERIOD, hot_in_payslips, hot_in_leaves)
 
 
 def append_leave_lines(lines: DataFrame, leave_lines: DataFrame) -> DataFrame:

@@ -1,7 +1,12 @@
 """Joins against control data (requests, runs, rules, code lists) that is normally small but never assumed to be."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 << 20
@@ -34,3 +39,10 @@ def keep_ids(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     if len(head) > MAX_BROADCAST_ROWS or len(ids) > MAX_PUSHED_IDS:
         return rows.join(wanted, column, "left_semi")
     return rows.filter(f"{column} IN ({', '.join(map(str, ids))})" if ids else "false")
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few Python rows as a DataFrame. Going through Arrow lets Spark see their size and needs no Python workers."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

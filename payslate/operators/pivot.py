@@ -29,6 +29,12 @@ def amount_in(slot: int) -> Column:
     return F.expr(f"CAST(abs(amounts.a{slot}) * 0.0001 AS {MONEY})")
 
 
+def amounts_as_doubles(slots: Sequence[int]) -> Column:
+    """Several such totals as an array of doubles for numerical work, with 0 where no amount was fed."""
+    units = F.array(*(f"amounts.a{slot}" for slot in slots))
+    return F.transform(units, lambda total: F.abs(F.coalesce(total, F.lit(0))) / 10000).alias("totals")
+
+
 def pivot_code_slots(candidates: DataFrame, keys: Sequence[str], slots: Sequence[int]) -> DataFrame:
     """One row per ``keys`` with the greatest code of each slot, to be read with :func:`code_in`."""
     greatest = (F.expr(f"max(IF(confnrocol = {slot}, code, NULL)).raw AS c{slot}") for slot in slots)

@@ -1,57 +1,91 @@
 """Joins in which a few keys hold much of one side, such as the collective record for casual workers.
 
-Adaptive execution splits a skewed join only if both sides come straight from a shuffle. It cannot when one side
-is an aggregate on the join key, which is the usual shape here: many lines meet one row of totals.
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which is not so when many
+lines meet one aggregated row of totals. It also goes by compressed size, in which a repeated key weighs little.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payslate.session import shuffle_width
 
-MIN_ROWS_PER_PIECE = 2_000
+MIN_HOT_ROWS = 2_000
+# A hot key is cut finer than strictly needed, because several of its pieces may land in one partition.
+_OVERSPLIT = 4
 _SKETCH_SIZE = 10_000
-_SALT = "_salt"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``column`` that are too frequent for one task, and into how many pieces each is split.
+    """The values of ``column``, null included, that are too frequent for one task, and the pieces to cut each into.
 
-    The columns ``spread_by`` tell the rows of one key apart. Rows are dealt to pieces by a hash of them, so a
-    retried task deals them as its first attempt did.
+    Rows are dealt to pieces by a hash of the columns ``spread_by`` and of the partition that they come from. That
+    also parts rows that are exact copies, and a retried task deals its rows as the first attempt did.
     """
 
     column: str = ""
     spread_by: Sequence[str] = ()
-    pieces: Mapping[int | str, int] = field(default_factory=dict)
+    pieces: Mapping[int | str | None, int] = field(default_factory=dict)
 
     @classmethod
-    def find(cls, rows: DataFrame, column: str, spread_by: Sequence[str]) -> "HotKeys":
-        """Find the keys with more than half a task's share of ``rows``, in one pass with a fixed-size sketch."""
+    def find(cls, rows: DataFrame, column: str, spread_by: Sequence[str], fraction: float = 1.0) -> "HotKeys":
+        """Find the keys with more than half a task's share of ``rows``, in one pass with a fixed-size sketch.
+
+        Counting only a ``fraction`` of a large table is enough: the counts decide how a join runs, not its result.
+        """
         total, frequent = (
-            rows.filter(F.isnotnull(column))
+            rows.select(column)
+            .sample(fraction=fraction, seed=0)
             .selectExpr("count(*)", f"approx_top_k({column}, {_SKETCH_SIZE // 10}, {_SKETCH_SIZE})")
             .first()
         )
-        piece = max(total / (2 * shuffle_width(rows.sparkSession)), MIN_ROWS_PER_PIECE)
-        return cls(column, spread_by, {key: math.ceil(count / piece) for key, count in frequent if count > piece})
-
-    def join(self, many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """``many.join(few, on, how)`` with the hot rows of ``many`` salted and their partners in ``few`` repeated."""
-        if how not in ("inner", "left", "left_semi", "left_anti"):
-            raise ValueError(f"a {how} join would keep the repeated rows")
-        if not self.pieces:
-            return many.join(few, list(on), how)
-        pieces_by_key = F.map_from_arrays(F.lit(list(self.pieces)), F.lit(list(self.pieces.values())))
-        pieces = F.coalesce(F.try_element_at(pieces_by_key, F.col(self.column)), F.lit(1))
-        salted = many.withColumn(_SALT, F.pmod(F.hash(*self.spread_by), pieces))
-        repeated = few.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return salted.join(repeated, [*on, _SALT], how).drop(_SALT)
+        limit = max(total / (2 * shuffle_width(rows.sparkSession)), MIN_HOT_ROWS * fraction)
+        pieces = {key: math.ceil(_OVERSPLIT * count / limit) for key, count in frequent if count > limit}
+        return cls(column, spread_by if pieces else (), pieces)
+
+    def __or__(self, other: "HotKeys") -> "HotKeys":
+        """The hot keys of a join whose sides had these two."""
+        pieces = {key: max(count, self.pieces.get(key, 1)) for key, count in other.pieces.items()}
+        return HotKeys(self.column or other.column, (*self.spread_by, *other.spread_by), {**self.pieces, **pieces})
+
+    def split(self, rows: DataFrame, partners: DataFrame, salt: str) -> tuple[DataFrame, DataFrame]:
+        """Give each of ``rows`` a piece in column ``salt``, and repeat ``partners`` once per piece of their key."""
+        pieces = self._pieces_of_key()
+        piece = F.pmod(F.hash(F.spark_partition_id(), *self.spread_by), pieces)
+        return rows.withColumn(salt, piece), partners.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+
+    def _pieces_of_key(self) -> Column:
+        key = F.col(self.column)
+        pieces = F.when(key.isNull(), self.pieces.get(None, 1)).otherwise(1)
+        if named := {value: count for value, count in self.pieces.items() if value is not None}:
+            by_key = F.map_from_arrays(F.lit(list(named)), F.lit(list(named.values())))
+            pieces = F.coalesce(F.try_element_at(by_key, key), pieces)
+        return pieces
 
 
 NO_HOT_KEYS = HotKeys()
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    hot_left: HotKeys,
+    hot_right: HotKeys = NO_HOT_KEYS,
+    how: str = "inner",
+) -> DataFrame:
+    """``left.join(right, on, how)`` with each side's hot keys spread out. Without any, it is exactly that join."""
+    if how != "inner" and (hot_right.pieces or not how.startswith("left")):
+        raise ValueError(f"a {how} join would keep the repeated rows")
+    salts = []
+    if hot_left.pieces:
+        left, right = hot_left.split(left, right, "_left_piece")
+        salts.append("_left_piece")
+    if hot_right.pieces:
+        right, left = hot_right.split(right, left, "_right_piece")
+        salts.append("_right_piece")
+    return left.join(right, [*on, *salts], how).drop(*salts)

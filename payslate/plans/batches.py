@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payslate.operators import amounts, codes, lines, requests
+from payslate.operators.identity import tax_ids
 from payslate.operators.lookups import broadcast_if_small, keep_ids
 from payslate.operators.periods import period_calendar
 from payslate.operators.rules import amount_feeds, for_slots
@@ -83,10 +84,20 @@ class Batches:
         return self.selected.join(self.listed, "pronro")
 
     @cached_property
-    def hot_employees(self) -> HotKeys:
+    def hot_in_payslips(self) -> HotKeys:
         """The employees with so many payslips that joins have to spread them."""
         return HotKeys.find(self.selected, "ternro", spread_by=["cliqnro"])
 
+    @cached_property
+    def hot_in_leaves(self) -> HotKeys:
+        """The same for leaves."""
+        return HotKeys.find(self.tables.leaves, "ternro", spread_by=["fechadesde", "fechahasta"])
+
+    @cached_property
+    def hot_in_tax_ids(self) -> HotKeys:
+        """The same for tax id rows."""
+        return HotKeys.find(tax_ids(self.tables.documents), "ternro", spread_by=["nrodoc"])
+
     @cached_property
     def employees(self) -> DataFrame:
         """Each request's distinct employees: ``bpronro, ternro``."""
@@ -132,12 +143,12 @@ class Batches:
     def lines(self, spanning_leaves: bool = False) -> DataFrame:
         """Plain, hire and leave lines of every payslip whose run is on record, before persons are looked up."""
         payslips = lines.join_run_period(self.selected, self.runs)
-        own = lines.seed_report_lines(lines.mark_hires(payslips, self.tables.hires, self.calendar, self.hot_employees))
+        marked = lines.mark_hires(payslips, self.tables.hires, self.calendar, self.hot_in_payslips)
         on_leave = lines.join_leave_intervals(
-            payslips, self.tables.leaves, self.calendar, self.hot_employees, spanning_leaves
+            payslips, self.tables.leaves, self.calendar, self.hot_in_payslips, self.hot_in_leaves, spanning_leaves
         )
         return (
-            lines.append_leave_lines(own, on_leave)
+            lines.append_leave_lines(lines.seed_report_lines(marked), on_leave)
             .join(self.listed, "pronro")
             .select("bpronro", "ternro", "cliqnro", "codmovper", "pronro", "empnro", "fechadesde", "fechahasta")
         )

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from payslate.operators.identity import join_health_document, join_nationality, join_person_identity
 from payslate.operators.lines import number_report_lines, sort_report_lines
 from payslate.operators.pivot import pivot_amount_slots, pivot_code_slots
+from payslate.operators.skew import salted_join
 from payslate.plans.batches import EMPLOYEE, Batches
 from payslate.plans.layout import Field, amount_slots, code_slots, project_report_layout, report_fields
 from payslate.plans.options import ESTABLISHED, DeclarationOptions
 from payslate.session import run_together
+from payslate.sources.tables import PayrollTables
 
 LINE = ["bpronro", "ternro", "cliqnro", "codmovper"]
 
@@ -20,7 +22,7 @@ def build_declaration(batches: Batches, options: DeclarationOptions = ESTABLISHE
     """All 114 columns of every valid request in ``batches``, ordered by batch and line number.
 
     Lines are numbered while they are narrow and laid out last. The partitions of the result are evenly sized
-    stretches of consecutive lines, so it can be written by batch without another shuffle and with few files.
+    stretches of consecutive lines, so it can be written by batch with few files and no further shuffle or sort.
     """
     return declaration_with_payslips(batches, options).drop("cliqnro")
 
@@ -29,7 +31,7 @@ def declaration_with_payslips(batches: Batches, options: DeclarationOptions = ES
     """The declaration with one more column, ``cliqnro``, that traces each row to its payslip."""
     fields = report_fields(options)
     filled = _with_slots(lambda: number_report_lines(declared_lines(batches, options)), batches, options, fields)
-    return project_report_layout(_with_heading(sort_report_lines(filled), batches), fields, options, keep=["cliqnro"])
+    return project_report_layout(sort_report_lines(_with_heading(filled, batches)), fields, options, keep=["cliqnro"])
 
 
 def build_section(batches: Batches, names: Sequence[str], options: DeclarationOptions = ESTABLISHED) -> DataFrame:
@@ -44,12 +46,21 @@ def build_section(batches: Batches, names: Sequence[str], options: DeclarationOp
 
 def declared_lines(batches: Batches, options: DeclarationOptions = ESTABLISHED) -> DataFrame:
     """The declaration's rows without their slots: one per line and tax id row of a person on record."""
-    tables = batches.tables
+    steps = [
+        lambda: batches.lines(options.full_leave_overlap),
+        lambda: _persons(batches.tables, options),
+        lambda: batches.hot_in_payslips | batches.hot_in_leaves,
+        lambda: batches.hot_in_tax_ids,
+    ]
+    lines, persons, hot_in_lines, hot_in_persons = run_together(batches.selected.sparkSession, steps)
+    return salted_join(lines, persons, ["ternro"], hot_in_lines, hot_in_persons)
+
+
+def _persons(tables: PayrollTables, options: DeclarationOptions) -> DataFrame:
     persons = join_nationality(tables.persons, tables.nationalities)
     if options.match_health_document:
         persons = join_health_document(persons, tables.documents, tables.document_types)
-    persons = join_person_identity(persons, tables.documents)
-    return batches.hot_employees.join(batches.lines(options.full_leave_overlap), persons, ["ternro"])
+    return join_person_identity(persons, tables.documents)
 
 
 def _with_slots(
@@ -63,9 +74,10 @@ def _with_slots(
         total_by = [*EMPLOYEE, "pronro"] if options.totals_per_run else EMPLOYEE
         steps.append(lambda: pivot_amount_slots(batches.fed_amounts(amounts), total_by, amounts))
     lines, *pivots = run_together(batches.selected.sparkSession, steps)
+    hot = batches.hot_in_payslips | batches.hot_in_leaves | batches.hot_in_tax_ids
     for pivot in pivots:
         *keys, _slots = pivot.columns
-        lines = batches.hot_employees.join(lines, pivot, keys, "left")
+        lines = salted_join(lines, pivot, keys, hot, how="left")
     return lines
 
 

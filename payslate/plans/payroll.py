@@ -14,7 +14,7 @@ from payslate.operators.codes import resolve_code_slots, union_code_sources
 from payslate.operators.lookups import broadcast_if_small
 from payslate.operators.requests import STANDARD_RULE_SET
 from payslate.operators.rules import amount_feeds, for_slots
-from payslate.operators.skew import HotKeys
+from payslate.operators.skew import HotKeys, salted_join
 from payslate.plans.layout import TAXABLE_INCOME
 from payslate.sources.tables import PayrollTables, scan_payroll_tables
 
@@ -57,9 +57,13 @@ class Payroll:
         """The earliest and the latest month in which an employee has a payslip."""
         return tuple(self.dated_payslips.agg(F.min("month"), F.max("month")).first())
 
+    def feeds(self, slots: Collection[int] | None = None) -> DataFrame:
+        """What feeds these amount slots, or all of them, under the rule set."""
+        return broadcast_if_small(amount_feeds(self._rules(slots), self.tables.concepts))
+
     def fed_amounts(self, slots: Collection[int] | None = None) -> DataFrame:
         """Every signed ``value`` that the rule set feeds to these slots, or to any, by ``cliqnro``."""
-        feeds = broadcast_if_small(amount_feeds(self._rules(slots), self.tables.concepts))
+        feeds = self.feeds(slots)
         return feed_slots(union_amount_sources(self.tables.details, self.tables.accumulators, feeds), feeds)
 
     def with_sums(self, payslips: DataFrame, measures: Mapping[str, Collection[int]]) -> DataFrame:
@@ -75,7 +79,8 @@ class Payroll:
             employees, tables.assignments, tables.structure_codes, self._rules([slot]), "profecfin"
         )
         codes = resolve_code_slots(candidates, keys).select(*keys, F.col("valor").alias(name))
-        return HotKeys.find(tables.payslips, "ternro", spread_by=["cliqnro"]).join(payslips, codes, keys, "left")
+        hot = HotKeys.find(tables.payslips, "ternro", spread_by=["cliqnro"])
+        return salted_join(payslips, codes, keys, hot, how="left")
 
     def incomes(self, keys: Sequence[str]) -> DataFrame:
         """Positive taxable ``income`` per ``keys``, which may name ``ternro``, ``empnro``, ``month`` and ``year``."""

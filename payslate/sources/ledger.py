@@ -10,13 +10,13 @@ Stored files are never changed or removed. Appends and replacements may run side
 writer, because each one starts from the rows that it finds.
 """
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from payslate.operators.lookups import broadcast_if_small, keep_ids
+from payslate.operators.lookups import broadcast_if_small, keep_ids, small_frame
 from payslate.session import checkpoint
 from payslate.sources.files import loads_in, next_load
 
@@ -64,11 +64,11 @@ class LedgerTable:
     def read(self) -> DataFrame:
         """The current rows."""
         current, superseded = self._partition_versions()
-        rows = self._read_loads("rows", sorted({entry.load for entry in current}), self.schema)
-        if superseded:
-            names = ", ".join(f"'{entry.load}/{entry.id}'" for entry in superseded)
-            rows = rows.filter(f"concat(load, '/', {self.part}) NOT IN ({names})")
-        return rows.select(*self._no_rows(self.schema).columns)
+        loads = {entry.load for entry in current}
+        rows = self._read_loads("rows", sorted(loads), self.schema)
+        if hidden := [f"'{entry.load}/{entry.id}'" for entry in superseded if entry.load in loads]:
+            rows = rows.filter(f"concat(load, '/', {self.part}) NOT IN ({', '.join(hidden)})")
+        return rows.select(*StructType.fromDDL(self.schema).names)
 
     def written_parts(self) -> DataFrame:
         """Every partition that a finished load has named, as one column ``part``."""
@@ -84,7 +84,7 @@ class LedgerTable:
 
     def _load(self, rows: DataFrame, entries: DataFrame) -> None:
         load = "load=" + next_load(self.spark, f"{self.path}/rows")
-        rows.to(self._no_rows(self.schema).schema).write.partitionBy(self.part).parquet(f"{self.path}/rows/{load}")
+        rows.to(StructType.fromDDL(self.schema)).write.partitionBy(self.part).parquet(f"{self.path}/rows/{load}")
         # A single file, so that the entry appears all at once.
         entries.coalesce(1).write.option("maxRecordsPerFile", 0).parquet(f"{self.path}/ledger/{load}")
 
@@ -103,13 +103,10 @@ class LedgerTable:
     def _read_loads(self, folder: str, loads: list[str], schema: str) -> DataFrame:
         base, schema = f"{self.path}/{folder}", f"{schema}, load string"
         if not loads:
-            return self._no_rows(schema)
+            return small_frame(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", base)
         return reader.parquet(*(f"{base}/load={load}" for load in loads))
 
-    def _no_rows(self, schema: str) -> DataFrame:
-        return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>))").limit(0)
-
     @staticmethod
     def _entries(action: str, ids: DataFrame) -> DataFrame:
         return ids.toDF("id").select(F.lit(action).alias("action"), F.col("id").cast("bigint"))

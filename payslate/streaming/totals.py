@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from payslate.functions.money import GRAND_TOTAL, MONEY, grand_total, grand_total_or_zero
-from payslate.operators.amounts import semi_join_facts
+from payslate.operators.amounts import feed_slots, semi_join_facts, union_amount_sources
 from payslate.plans.payroll import Payroll
 from payslate.session import new_workspace
 from payslate.sources.ledger import LedgerTable
@@ -28,16 +28,15 @@ class SlotTotals(StreamingJob):
         return LedgerTable(self.spark, f"{self.target}/totals", schema, part="pronro")
 
     def writer(self) -> DataStreamWriter:
-        facts = self.arriving("detliq").unionByName(self.arriving("acu_liq"), allowMissingColumns=True)
+        facts = union_amount_sources(self.arriving("detliq"), self.arriving("acu_liq"))
         return facts.writeStream.foreachBatch(self.add)
 
     def add(self, facts: DataFrame, epoch: int) -> None:
         """Add a micro-batch of details and accumulators to the totals, unless they already include it."""
         if not self.table.receipts("epoch").filter(F.col("epoch") == epoch).isEmpty():
             return
-        # A detail has no accumulator id and the reverse, so the mixed rows can stand in for both tables.
-        tables = self.tables().replacing(detliq=facts, acu_liq=facts)
-        fed = semi_join_facts(Payroll(tables).fed_amounts(), tables.payslips.dropna())
+        tables = self.tables()
+        fed = feed_slots(semi_join_facts(facts, tables.payslips.dropna()), Payroll(tables).feeds())
         changes = self._add_up(fed.withColumnsRenamed({"copies": "n_values", "value": "signed_total"}))
         self.table.merge(changes, self._add_up, receipts=self.epoch_id(epoch))
 

@@ -11,6 +11,7 @@ import pytest
 
 from payslate.analytics import concepts
 from payslate.analytics.pay import top_earners
+from payslate.operators import itemsets
 from payslate.sources.schemas import SCHEMAS
 from tests.support import frame, plan_of, rows_of, run_sql
 
@@ -59,7 +60,8 @@ def bundles_of(spark, baskets, min_support=concepts.MIN_SUPPORT):
 
 
 @pytest.mark.parametrize("min_support", [Fraction(1, 5), Fraction(1, 20)])
-def test_bundles_agree_with_enumerating_all_subsets(spark, min_support):
+def test_bundles_agree_with_enumerating_all_subsets(spark, monkeypatch, min_support):
+    monkeypatch.setattr(itemsets, "_BRANCHES_PER_PASS", 25)
     rng = random.Random(2)
     baskets = [rng.choices(range(5, 15), weights=range(1, 11), k=rng.randint(1, 14)) for _ in range(290)]
     baskets += [[100 + number] for number in range(10)]
@@ -72,6 +74,12 @@ def test_bundles_agree_with_enumerating_all_subsets(spark, min_support):
     assert bundles_of(spark, baskets, min_support) == sorted(expected)
 
 
+def test_long_bundles_are_found_without_listing_their_subsets(spark):
+    one, other = list(range(70)), list(range(40, 100))
+    bundles = bundles_of(spark, [one] * 5 + [other] * 4 + [one[1:], other[:-1]])
+    assert [bundle[1:3] for bundle in bundles] == [(70, 5), (60, 4)]
+
+
 def test_a_bundle_exactly_at_the_threshold_is_frequent(spark):
     assert bundles_of(spark, [[9, 10]] * 3 + [[100 + number] * 4 for number in range(12)]) == [("9,10", 2, 3, 0.2)]
 

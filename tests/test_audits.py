@@ -23,7 +23,7 @@ def edit_distance(one: str, other: str) -> int:
 
 
 def test_similar_names_agree_with_comparing_everyone(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MIN_ROWS_PER_PIECE", 3)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 3)
     rng = random.Random(1)
 
     def made_up_name():
@@ -40,7 +40,7 @@ def test_similar_names_agree_with_comparing_everyone(spark, monkeypatch):
 
 
 def test_identity_clusters_follow_chains_but_not_fillers(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MIN_ROWS_PER_PIECE", 3)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 3)
     # All document numbers are made up.
     chain = [(3, 1, "1.234-k"), (2, 1, "1234K "), (2, 2, "p9"), (1, 2, "P-9")]
     unlinked = [(4, 3, "P9"), (5, 1, "0-0"), (6, 1, "00"), (7, None, "Z"), (8, None, "Z"), (9, 1, None), (None, 2, "P9")]

@@ -96,9 +96,10 @@ def test_every_field_reads_the_slot_of_its_position(spark, tmp_path):
     assert {slot: leave[slot] for slot in expected} == expected | masked | switched
 
 
-def test_a_hot_employee_and_oversized_control_tables_change_nothing(spark, tmp_path, monkeypatch, settings):
-    monkeypatch.setattr(skew, "MIN_ROWS_PER_PIECE", 5)
+def test_hot_employees_and_oversized_control_tables_change_nothing(spark, tmp_path, monkeypatch, settings):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 5)
     monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     more = range(100, 200)
     tables = extended(
@@ -106,11 +107,13 @@ def test_a_hot_employee_and_oversized_control_tables_change_nothing(spark, tmp_p
         batch_proceso=[(30, "Hot@10,11@1@01/03/2024@31/03/2024@1")],
         cabliq=[(payslip, 10 + payslip % 2, 3) for payslip in more],
         acu_liq=[(payslip, 1, payslip) for payslip in more],
+        emp_lic=[(1, f"2024-03-{1 + number % 28:02d}", None) for number in more],
+        ter_doc=[(2, 1, f"{number}-0") for number in more],
         his_estructura=[(3, 50, 1 + year % 2, f"{1900 + year}-01-01", None) for year in more],
     )
     folder = deliver(tmp_path, **tables)
     batch = Batches.of(scan_payroll_tables(spark, folder), [30])
-    assert list(batch.hot_employees.pieces) == [3]
+    assert [*batch.hot_in_payslips.pieces, *batch.hot_in_leaves.pieces, *batch.hot_in_tax_ids.pieces] == [3, 1, 2]
     assert_matches_sql(build_declaration(batch), folder, "contribution_report")
 
 

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from payslate import Batches, Payroll, ReportStore, declare_batch, scan_payroll_tables
@@ -49,6 +50,14 @@ def test_a_rerun_appends_the_batch_again_and_reports_unusable_values_once(spark,
     ]
 
 
+def test_stored_files_hold_their_lines_in_order(spark, tmp_path, store):
+    tables = extended(march_payroll(), cabliq=[(payslip, 10, 1 + payslip % 5) for payslip in range(100, 400)])
+    store.append(Batches.in_folder(spark, deliver(tmp_path / "source", **tables)))
+    files = sorted(Path(store.report.path).glob("rows/*/bpronro=7/*.parquet"))
+    numbers = [number for file in files for number in pq.ParquetFile(file).read()["num_linea"].to_pylist()]
+    assert numbers == list(range(1, 368))
+
+
 def test_a_malformed_request_fails_before_anything_is_written(spark, march, store):
     with pytest.raises(MalformedRequestError, match="bad_date"):
         declare_batch(spark, 20, march, store.path)

@@ -73,35 +73,41 @@ def test_medians_on_either_side_of_a_slice_boundary(spark):
     assert rows_of(weighted_median(rows, ["key"], "value")) == [(1, 8, 3, 4)]
 
 
+@pytest.fixture
+def hot(grouped, monkeypatch, settings):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
+    settings({"spark.sql.shuffle.partitions": "16"})
+    return skew.HotKeys.find(grouped, "key", spread_by=["value"])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(spark, grouped, monkeypatch, how):
-    monkeypatch.setattr(skew, "MIN_ROWS_PER_PIECE", 10)
-    hot = skew.HotKeys.find(grouped, "key", spread_by=["value"])
+def test_a_salted_join_equals_a_plain_one(spark, grouped, hot, how):
     partners = frame(spark, "key int, label string", [(1, "a"), (1, "b"), (2, "c"), (None, "d"), (9, "e")])
-    assert set(hot.pieces) == {1, 4}
-    assert rows_of(hot.join(grouped, partners, ["key"], how)) == rows_of(grouped.join(partners, "key", how))
+    assert set(hot.pieces) == {None, 1, 4}
+    salted = skew.salted_join(grouped, partners, ["key"], hot, how=how)
+    assert rows_of(salted) == rows_of(grouped.join(partners, "key", how))
+
+
+def test_both_sides_of_an_inner_join_can_be_hot(grouped, hot):
+    partners = grouped.toDF("key", "value", "other_weight")
+    salted = skew.salted_join(grouped, partners, ["key", "value"], hot, hot)
+    assert rows_of(salted) == rows_of(grouped.join(partners, ["key", "value"]))
 
 
-def test_a_salted_join_refuses_to_keep_the_repeated_side(grouped):
-    with pytest.raises(ValueError, match="full join"):
-        skew.NO_HOT_KEYS.join(grouped, grouped, ["key"], "full")
+@pytest.mark.parametrize("how", ["left", "full"])
+def test_a_salted_join_refuses_to_keep_a_repeated_side(grouped, hot, how):
+    with pytest.raises(ValueError, match="would keep the repeated rows"):
+        skew.salted_join(grouped, grouped, ["key"], hot, hot, how)
 
 
-def test_a_hot_payslip_is_split_at_run_time(spark, settings):
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-            "spark.sql.shuffle.partitions": "32",
-        }
-    )
-    facts = spark.range(30_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 5, id) AS cliqnro", "xxhash64(id) AS amount")
-    payslips = spark.range(30_000).selectExpr("id AS cliqnro", "id % 7 AS pronro")
-    totals = semi_join_facts(facts, payslips).groupBy("pronro").agg(F.count("*"), F.max("amount"))
-    assert sum(count for _, count, _ in totals.collect()) == 30_000
-    assert "skew=true" in plan_of(totals)
+def test_a_payslip_with_a_third_of_the_facts_is_spread_even_if_they_are_copies(spark, settings, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    facts = spark.range(300_000, numPartitions=64).selectExpr("IF(id % 3 = 0, 5, id) AS cliqnro")
+    joined = semi_join_facts(facts, spark.range(300_000).toDF("cliqnro"))
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 300_000
+    assert max(sizes) < 2 * 300_000 / len(sizes)
 
 
 @pytest.mark.parametrize(
@@ -179,7 +185,7 @@ def test_a_range_as_long_as_the_calendar_resumes(spark):
 
 
 def test_components_of_long_chains_a_hub_and_a_cycle(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MIN_ROWS_PER_PIECE", 10)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
     ordered, shuffled = range(100), random.Random(5).sample(range(100, 200), 100)
     edges = [*zip(ordered, ordered[1:]), *zip(shuffled, shuffled[1:]), *((299, node) for node in range(200, 299))]
     edges += [(-1, -2), (-2, -3), (-3, -1), (-1, -2), (500, 500), (501, None)]
