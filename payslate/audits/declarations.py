@@ -1,5 +1,7 @@
 """What the declaration leaves out, counts twice or had to choose."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,10 @@ from payslate.operators.periods import EMPLOYEE_PERIOD, leaves_spanning_periods
 from payslate.operators.pivot import amount_in, pivot_amount_slots
 from payslate.operators.skew import salted_join
 from payslate.plans.batches import EMPLOYEE, Batches
+from payslate.plans.declaration import build_section
+from payslate.plans.issues import find_input_issues
 from payslate.plans.layout import FIELDS, TAXABLE_INCOME, amount_slots
+from payslate.plans.options import CORRECTED, ESTABLISHED, DeclarationOptions
 from payslate.session import checkpoint
 
 
@@ -117,6 +122,16 @@ def code_conflicts(batches: Batches) -> DataFrame:
     )
 
 
+def compare_options(batches: Batches, options: DeclarationOptions, names: Sequence[str]) -> DataFrame:
+    """Per batch, its rows and the totals of the money fields ``names``, as established and under ``options``."""
+
+    def totals(chosen: DeclarationOptions, suffix: str) -> DataFrame:
+        figures = F.count("*").alias("n_rows" + suffix), *(grand_total(name).alias(name + suffix) for name in names)
+        return build_section(batches, names, chosen).groupBy("bpronro").agg(*figures)
+
+    return totals(ESTABLISHED, "").join(totals(options, "_corrected"), "bpronro")
+
+
 def _tax_id_counts(batches: Batches) -> DataFrame:
     """Every person on record with the number of their tax id rows."""
     counts = tax_ids(batches.tables.documents).groupBy("ternro").agg(F.count("*").alias("n_tax_ids"))
@@ -141,3 +156,13 @@ def audit_declared_totals(spark: SparkSession, folder: str) -> DataFrame:
 def audit_code_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The employees whose fund, insurer or cost centre was picked from competing codes."""
     return code_conflicts(Batches.in_folder(spark, folder))
+
+
+def audit_input_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """The tax ids, concept codes and fund codes that each batch cannot use as they stand."""
+    return find_input_issues(Batches.in_folder(spark, folder))
+
+
+def correction_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What turning on all corrections would do to each batch's rows, income, pension contribution and indemnity."""
+    return compare_options(Batches.in_folder(spark, folder), CORRECTED, ["renta_imp", "cotizobligafp", "aportindem"])

@@ -92,6 +92,14 @@ amount_slot AS (
     FROM request_amount
     GROUP BY ALL
 ),
+run_total AS (
+    SELECT bpronro, ternro, pronro,
+           abs(sum(amount) FILTER (confnrocol = 10)) AS income,
+           abs(sum(amount) FILTER (confnrocol = 33)) AS indemnity,
+           abs(sum(amount) FILTER (confnrocol = 28)) AS pension
+    FROM request_amount
+    GROUP BY ALL
+),
 assigned_code AS (
     SELECT repnro, confnrocol, ternro, htetdesde, last_day, nrocod AS code
     FROM assignment JOIN structure_code USING (estrnro) JOIN mapping ON confval = tenro

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -19,14 +20,14 @@ _STATE_SETTINGS = {
 }
 
 
+@dataclass
 class StreamingJob(ABC):
     """A job that follows the Parquet tables in ``source`` and keeps its results and progress in ``target``."""
 
-    def __init__(self, spark: SparkSession, source: str, target: str, max_files_per_trigger: int | None = None):
-        self.spark = spark
-        self.source = source
-        self.target = target
-        self.max_files_per_trigger = max_files_per_trigger
+    spark: SparkSession
+    source: str
+    target: str
+    max_files_per_trigger: int | None = None
 
     @abstractmethod
     def writer(self) -> DataStreamWriter:

@@ -1,5 +1,7 @@
 """Serving the queue of report requests."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,10 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from payslate.functions.money import grand_total
 from payslate.jobs.report_store import ReportStore
 from payslate.plans.batches import Batches
+from payslate.plans.options import ESTABLISHED, DeclarationOptions
 from payslate.session import new_workspace
 from payslate.streaming.job import StreamingJob
 
 
+@dataclass
 class RequestQueue(StreamingJob):
     """Declares each request as it arrives, into the report store at ``target``.
 
@@ -18,12 +22,15 @@ class RequestQueue(StreamingJob):
     run again after a stop does not double them.
     """
 
+    options: DeclarationOptions = ESTABLISHED
+
     def writer(self) -> DataStreamWriter:
         return self.arriving("batch_proceso").writeStream.foreachBatch(self.declare)
 
     def declare(self, requests: DataFrame, _epoch: int) -> None:
         """Declare the valid ``requests`` and set the others aside."""
-        ReportStore(self.spark, self.target).replace(Batches.of(self.tables().replacing(batch_proceso=requests)))
+        batches = Batches.of(self.tables().replacing(batch_proceso=requests))
+        ReportStore(self.spark, self.target).replace(batches, self.options)
 
     def result(self) -> DataFrame:
         """The stored rows, their employees and their pension base, per batch and movement."""

@@ -51,7 +51,8 @@ def march_payroll() -> dict[str, list[tuple]]:
 def catalogue(concepts=(), structures=(), document_types=(), nationalities=()) -> list[tuple]:
     """The four code lists as rows of ``catalogo``."""
     lists = (concepts, structures, document_types, nationalities)
-    return [(None, None) * place + pair + (None, None) * (3 - place) for place, pairs in enumerate(lists) for pair in pairs]
+    blank = (None, None)
+    return [blank * place + pair + blank * (3 - place) for place, pairs in enumerate(lists) for pair in pairs]
 
 
 def extended(tables: dict[str, list[tuple]], **more_rows) -> dict[str, list[tuple]]:

@@ -77,7 +77,7 @@ def assert_matches_sql(result: DataFrame, folder: Path | str, name: str, stateme
     """Assert that ``result`` has the columns and the rows, repeats included, of the cross-check statement ``name``."""
     actual, expected = result.toArrow(), run_sql(folder, (statements or crosscheck_sql())[name])
     assert [column.lower() for column in actual.column_names] == expected.column_names
-    actual_rows, expected_rows = (Counter(tuple(map(_comparable, row)) for row in _tuples(t)) for t in (actual, expected))
+    actual_rows, expected_rows = _bag(actual), _bag(expected)
     assert list(actual_rows - expected_rows)[:3] == list(expected_rows - actual_rows)[:3] == []
 
 
@@ -101,6 +101,10 @@ def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def _bag(table: pa.Table) -> Counter:
+    return Counter(tuple(map(_comparable, row)) for row in _tuples(table))
+
+
 def _comparable(value):
     if isinstance(value, float):
         return f"{value:.9e}"

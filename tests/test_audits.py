@@ -43,9 +43,9 @@ def test_identity_clusters_follow_chains_but_not_fillers(spark, monkeypatch):
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 3)
     # All document numbers are made up.
     chain = [(3, 1, "1.234-k"), (2, 1, "1234K "), (2, 2, "p9"), (1, 2, "P-9")]
-    unlinked = [(4, 3, "P9"), (5, 1, "0-0"), (6, 1, "00"), (7, None, "Z"), (8, None, "Z"), (9, 1, None), (None, 2, "P9")]
+    alone = [(4, 3, "P9"), (5, 1, "0-0"), (6, 1, "00"), (7, None, "Z"), (8, None, "Z"), (9, 1, None), (None, 2, "P9")]
     crowd = [(person, 1, "77-7") for person in range(100, 160)]
-    assert rows_of(identity_clusters(frame(spark, SCHEMAS["ter_doc"], chain * 2 + unlinked + crowd))) == [
+    assert rows_of(identity_clusters(frame(spark, SCHEMAS["ter_doc"], chain * 2 + alone + crowd))) == [
         *((person, 1, 3) for person in (1, 2, 3)),
         *((person, person, 1) for person in range(4, 10)),
         *((person, 100, 60) for person in range(100, 160)),

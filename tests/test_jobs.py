@@ -131,7 +131,7 @@ def test_loading_again_replaces_the_tables_unless_a_key_is_broken(spark, tmp_pat
 def test_yearly_totals_count_each_run_once_whatever_happens_to_the_deliveries(spark, tmp_path):
     source = deliver(
         tmp_path / "source",
-        proceso=[(1, 1, None, "2023-12-31"), (2, 1, None, "2024-01-31"), (3, 1, None, "2024-02-29"), (4, 1, None, None)],
+        proceso=[(run, 1, None, end) for run, end in enumerate(["2023-12-31", "2024-01-31", "2024-02-29", None], 1)],
         confrep=[(186, 10, "AC", 1, None), (256, 10, "AC", 1, None)],
         cabliq=[(1, 1, 7), (2, 2, 7), (3, 3, 7), (4, 4, 7), (5, 3, 8), (6, 3, None)],
         acu_liq=[(1, 1, 5), (2, 1, 100), (3, 1, -130), (4, 1, 1000), (5, 1, None), (6, 1, 1)],
