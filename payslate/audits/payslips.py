@@ -31,7 +31,7 @@ def duplicate_payslips(payslips: DataFrame, details: DataFrame) -> DataFrame:
     summaries = details.groupBy("cliqnro").agg(
         F.count("*").alias("n_details"),
         F.sum("dlimonto").cast(MONEY).alias("amount"),
-        F.sum(_detail_hash()).alias("content"),
+        _content_hash().alias("content"),
     )
     group = ["ternro", "pronro", "n_details", "content"]
     summarised = checkpoint(payslips.dropna().join(summaries, "cliqnro"))
@@ -56,9 +56,10 @@ def duplicate_payslips(payslips: DataFrame, details: DataFrame) -> DataFrame:
     return duplicates.selectExpr("cliqnro", "original_cliqnro", "pronro", "ternro AS empleado", "n_details", "amount")
 
 
-def _detail_hash() -> Column:
-    """24 bits per detail, so that the sum over a payslip of any size fits a long."""
-    return F.shiftright(F.xxhash64(*_DETAIL), 40)
+def _content_hash() -> Column:
+    """Aggregate: the sum of the details' hashes, in three parts that are too narrow to overflow on any payslip."""
+    detail = F.xxhash64(*_DETAIL, *map(F.isnull, _DETAIL))
+    return F.struct(*(F.sum(F.shiftright(detail, shift) % (1 << 22)) for shift in (0, 21, 42)))
 
 
 def amount_outliers(details: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:

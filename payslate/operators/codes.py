@@ -10,6 +10,16 @@ from payslate.functions.text import ranked_code
 from payslate.operators.lookups import broadcast_if_small, keep_ids
 from payslate.operators.rules import constant_feeds, structure_feeds
 from payslate.operators.skew import HotKeys, salted_join
+from payslate.session import shuffle_width
+
+
+def by_person(employees: DataFrame) -> DataFrame:
+    """Partition for the join with the assignments, which the aggregation after it can then reuse.
+
+    The number of partitions is fixed because adaptive execution would size them for these narrow rows, not for
+    the dozen assignments that each is about to meet.
+    """
+    return employees.repartition(shuffle_width(employees.sparkSession), "ternro")
 
 
 def join_structures_as_of(employees: DataFrame, assignments: DataFrame, moment: str) -> DataFrame:

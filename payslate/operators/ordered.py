@@ -15,34 +15,43 @@ from payslate.session import checkpoint, shuffle_width
 
 _SLICE = "_slice"
 _GROUP = "_group"
+_STRETCH = "_stretch"
+_ROWS_PER_STRETCH = 250_000
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add ``name``, running from 1 without gaps within each group of ``keys``, ascending by ``order``.
 
-    Each row also keeps its slice in ``_slice``, for :func:`restore_order`.
+    Each row also gets the number of its ``_stretch``, for :func:`restore_order`. A stretch is one slice, or
+    several neighbouring ones where the session's shuffles are much wider than these rows need.
     """
+    spark = rows.sparkSession
     in_order = _slice(rows, keys, order).sortWithinPartitions(*keys, *order)
     positioned = checkpoint(in_order.withColumn("_position", F.monotonically_increasing_id()))
-    slices = _summarise(positioned, keys, F.count("*"), F.min("_position").alias("_first"))
-    shifts = slices.select(_SLICE, _GROUP, (F.col("_before") - F.col("_first") + 1).alias("_shift"))
-    number = F.col("_position") + F.col("_shift")
-    return _attach(positioned, shifts, keys).select(*rows.columns, number.alias(name), _SLICE)
+    slices = broadcast_if_small(_summarise(positioned, keys, F.count("*"), F.min("_position").alias("_first")))
+
+    width, n_rows = shuffle_width(spark), slices.agg(F.sum("_held")).first()[0] or 0
+    n_stretches = min(width, max(spark.sparkContext.defaultParallelism, n_rows // _ROWS_PER_STRETCH))
+    return _attach(positioned, slices, keys).select(
+        *rows.columns,
+        (F.col("_before") + F.col("_position") - F.col("_first") + 1).alias(name),
+        (F.col(_SLICE) * (n_stretches / width)).cast("int").alias(_STRETCH),
+    )
 
 
 def restore_order(numbered: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Sort rows from :func:`number_rows` by group and number.
 
-    Sending each row back to its slice saves the sampling pass of ``orderBy``, which would run the joins twice.
+    Sending each row to its stretch saves the sampling pass of ``orderBy``, which would run the joins twice.
     """
-    by_slice = numbered.repartitionById(shuffle_width(numbered.sparkSession), F.col(_SLICE))
-    return by_slice.sortWithinPartitions(*keys, name).drop(_SLICE)
+    by_stretch = numbered.repartitionById(shuffle_width(numbered.sparkSession), F.col(_STRETCH))
+    return by_stretch.sortWithinPartitions(*keys, name).drop(_STRETCH)
 
 
 def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the group's rows up to this one in ``order``, ties included."""
     sliced = checkpoint(_slice(rows, keys, order))
-    slices = _summarise(sliced, keys, F.sum(value))
+    slices = broadcast_if_small(_summarise(sliced, keys, F.sum(value)))
     return _attach(sliced, slices, keys).select(*rows.columns, _total_so_far(keys, order, value).alias(name))
 
 
@@ -60,7 +69,7 @@ def weighted_median(rows: DataFrame, keys: Sequence[str], value: str, weight: Co
     )
     sliced = checkpoint(_slice(histogram, keys, [value]))
     whole_group = Window.partitionBy(_GROUP)
-    middle_slices = (
+    middle_slices = broadcast_if_small(
         _summarise(sliced, keys, F.sum("_weight"), F.sum("_count").alias("n_values"))
         .withColumns({"_total": F.sum("_held").over(whole_group), "n_values": F.sum("n_values").over(whole_group)})
         .filter("2 * _before <= _total AND 2 * (_before + _held) >= _total")
@@ -95,7 +104,7 @@ def _summarise(sliced: DataFrame, keys: Sequence[str], held: Column, *more: Colu
 
 def _attach(sliced: DataFrame, slices: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join rows to their slice's summary. Keys are compared as a struct, in which nulls are equal."""
-    return sliced.withColumn(_GROUP, F.struct(*keys)).join(broadcast_if_small(slices), [_SLICE, _GROUP])
+    return sliced.withColumn(_GROUP, F.struct(*keys)).join(slices, [_SLICE, _GROUP])
 
 
 def _total_so_far(keys: Sequence[str], order: Sequence[str], value: str) -> Column:

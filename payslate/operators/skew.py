@@ -16,7 +16,7 @@ from payslate.session import shuffle_width
 MIN_HOT_ROWS = 2_000
 # A hot key is cut finer than strictly needed, because several of its pieces may land in one partition.
 _OVERSPLIT = 4
-_SKETCH_SIZE = 10_000
+_MAX_HOT_KEYS = 1_000
 
 
 @dataclass(frozen=True)
@@ -33,18 +33,16 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, column: str, spread_by: Sequence[str], fraction: float = 1.0) -> "HotKeys":
-        """Find the keys with more than half a task's share of ``rows``, in one pass with a fixed-size sketch.
+        """Find the keys with more than half a task's share of ``rows``.
 
-        Counting only a ``fraction`` of a large table is enough: the counts decide how a join runs, not its result.
+        The counts decide how a join runs, not what it returns, so a ``fraction`` of a large table is enough. Only
+        the hottest thousand keys are salted; any other holds under a thousandth of the rows and joins as it is.
         """
-        total, frequent = (
-            rows.select(column)
-            .sample(fraction=fraction, seed=0)
-            .selectExpr("count(*)", f"approx_top_k({column}, {_SKETCH_SIZE // 10}, {_SKETCH_SIZE})")
-            .first()
-        )
-        limit = max(total / (2 * shuffle_width(rows.sparkSession)), MIN_HOT_ROWS * fraction)
-        pieces = {key: math.ceil(_OVERSPLIT * count / limit) for key, count in frequent if count > limit}
+        counts = rows.select(column).sample(fraction=fraction, seed=0).groupBy(column).count()
+        half_share = counts.agg(F.sum("count")).scalar() / (2 * shuffle_width(rows.sparkSession))
+        excess = F.col("count") / F.greatest(half_share, F.lit(MIN_HOT_ROWS * fraction))
+        hottest = counts.select(column, excess.alias("excess")).filter("excess > 1").orderBy(F.desc("excess"))
+        pieces = {key: math.ceil(_OVERSPLIT * times) for key, times in hottest.take(_MAX_HOT_KEYS)}
         return cls(column, spread_by if pieces else (), pieces)
 
     def __or__(self, other: "HotKeys") -> "HotKeys":

@@ -106,7 +106,7 @@ class Batches:
     @cached_property
     def employees_at_end(self) -> DataFrame:
         """Those employees with the request's rule set and end, ``repnro`` and ``fecha_hasta``."""
-        return self.employees.join(self.requests.select("bpronro", "repnro", "fecha_hasta"), "bpronro")
+        return codes.by_person(self.employees).join(self.requests.select("bpronro", "repnro", "fecha_hasta"), "bpronro")
 
     def feeds(self, slots: Collection[int] | None = None) -> DataFrame:
         """What feeds these amount slots, or all of them, under each rule set in use."""

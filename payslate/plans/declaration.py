@@ -46,14 +46,16 @@ def build_section(batches: Batches, names: Sequence[str], options: DeclarationOp
 
 def declared_lines(batches: Batches, options: DeclarationOptions = ESTABLISHED) -> DataFrame:
     """The declaration's rows without their slots: one per line and tax id row of a person on record."""
-    steps = [
-        lambda: batches.lines(options.full_leave_overlap),
+    measurements = [
         lambda: _persons(batches.tables, options),
-        lambda: batches.hot_in_payslips | batches.hot_in_leaves,
+        lambda: batches.hot_in_payslips,
+        lambda: batches.hot_in_leaves,
         lambda: batches.hot_in_tax_ids,
+        lambda: batches.calendar,
     ]
-    lines, persons, hot_in_lines, hot_in_persons = run_together(batches.selected.sparkSession, steps)
-    return salted_join(lines, persons, ["ternro"], hot_in_lines, hot_in_persons)
+    persons, in_payslips, in_leaves, in_tax_ids, _ = run_together(batches.selected.sparkSession, measurements)
+    lines = batches.lines(options.full_leave_overlap)
+    return salted_join(lines, persons, ["ternro"], in_payslips | in_leaves, in_tax_ids)
 
 
 def _persons(tables: PayrollTables, options: DeclarationOptions) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from payslate.functions.dates import month_of
 from payslate.functions.money import slot_total
 from payslate.operators.amounts import feed_slots, signed_slot_sums, union_amount_sources
-from payslate.operators.codes import resolve_code_slots, union_code_sources
+from payslate.operators.codes import by_person, resolve_code_slots, union_code_sources
 from payslate.operators.lookups import broadcast_if_small
 from payslate.operators.requests import STANDARD_RULE_SET
 from payslate.operators.rules import amount_feeds, for_slots
@@ -74,7 +74,7 @@ class Payroll:
     def with_code(self, payslips: DataFrame, slot: int, name: str) -> DataFrame:
         """Add ``name``: the employee's code in ``slot`` on the last day of the payslip's run, or null."""
         tables, keys = self.tables, ["ternro", "profecfin"]
-        employees = self.dated_payslips.select(*keys).distinct().withColumn("repnro", F.lit(self.rule_set))
+        employees = by_person(self.dated_payslips.select(*keys).distinct()).withColumn("repnro", F.lit(self.rule_set))
         candidates = union_code_sources(
             employees, tables.assignments, tables.structure_codes, self._rules([slot]), "profecfin"
         )

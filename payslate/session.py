@@ -20,12 +20,16 @@ RECOMMENDED_SETTINGS = {
     # Recording the call site of every column expression dominates the planning of a 114-column projection.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_HINT_LOGGER = "org.apache.spark.sql.catalyst.analysis.HintErrorLogger"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("payslate").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # Control tables carry a broadcast hint wherever they go, and Spark warns each time one is used outside a join.
+    spark._jvm.org.apache.logging.log4j.core.config.Configurator.setLevel(_HINT_LOGGER, "ERROR")
+    return spark
 
 
 def shuffle_width(spark: SparkSession) -> int:

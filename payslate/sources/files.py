@@ -13,8 +13,8 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def loads_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the subfolders ``load=<name>`` of ``folder``, oldest first."""
-    return [path.rpartition("load=")[2] for path in matching_paths(spark, f"{folder}/load=*")]
+    """The names of the subfolders ``load=<name>`` of ``folder``, which may be a glob, oldest first."""
+    return sorted(path.rpartition("load=")[2] for path in matching_paths(spark, f"{folder}/load=*"))
 
 
 def next_load(spark: SparkSession, folder: str) -> str:

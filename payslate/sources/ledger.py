@@ -12,7 +12,7 @@ writer, because each one starts from the rows that it finds.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -62,11 +62,16 @@ class LedgerTable:
         self.replace(merged.hint("rebalance", self.part), parts, receipts)
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        current, superseded = self._partition_versions()
-        loads = {entry.load for entry in current}
-        rows = self._read_loads("rows", sorted(loads), self.schema)
-        if hidden := [f"'{entry.load}/{entry.id}'" for entry in superseded if entry.load in loads]:
+        """The current rows. Only loads that still hold some are listed, and their replaced partitions are pruned."""
+        live = (
+            self._partition_versions()
+            .groupBy("load")
+            .agg(F.count("*").alias("n_parts"), F.collect_list(F.when(F.col("superseded"), F.col("id"))).alias("gone"))
+            .filter("size(gone) < n_parts")
+            .collect()
+        )
+        rows = self._read_loads("rows", sorted(entry.load for entry in live), self.schema)
+        if hidden := [f"'{entry.load}/{part}'" for entry in live for part in entry.gone]:
             rows = rows.filter(f"concat(load, '/', {self.part}) NOT IN ({', '.join(hidden)})")
         return rows.select(*StructType.fromDDL(self.schema).names)
 
@@ -80,22 +85,19 @@ class LedgerTable:
 
     def superseded_folders(self) -> list[str]:
         """The partition folders that later loads have replaced, for a retention policy to dispose of."""
-        return [f"{self.path}/rows/load={old.load}/{self.part}={old.id}" for old in self._partition_versions()[1]]
+        old = self._partition_versions().filter("superseded").collect()
+        return [f"{self.path}/rows/load={entry.load}/{self.part}={entry.id}" for entry in old]
 
     def _load(self, rows: DataFrame, entries: DataFrame) -> None:
-        load = "load=" + next_load(self.spark, f"{self.path}/rows")
+        load = "load=" + next_load(self.spark, f"{self.path}/{{rows,ledger}}")
         rows.to(StructType.fromDDL(self.schema)).write.partitionBy(self.part).parquet(f"{self.path}/rows/{load}")
         # A single file, so that the entry appears all at once.
         entries.coalesce(1).write.option("maxRecordsPerFile", 0).parquet(f"{self.path}/ledger/{load}")
 
-    def _partition_versions(self) -> tuple[list[Row], list[Row]]:
-        """The current and the superseded ledger entries. There is one per partition folder, as in a file listing."""
-        entries = self._ledger().filter(F.col("action") != _RECEIPT).collect()
-        entries.sort(key=lambda entry: entry.load)
-        replaced_in = {entry.id: entry.load for entry in entries if entry.action == _REPLACE}
-        current = [entry for entry in entries if entry.load >= replaced_in.get(entry.id, "")]
-        superseded = [entry for entry in entries if entry.load < replaced_in.get(entry.id, "")]
-        return current, superseded
+    def _partition_versions(self) -> DataFrame:
+        """One row per ``load`` and partition ``id`` that it wrote; ``superseded`` if a later load has replaced it."""
+        replaced_in = F.max(F.when(F.col("action") == _REPLACE, F.col("load"))).over(Window.partitionBy("id"))
+        return self._ledger().filter(F.col("action") != _RECEIPT).withColumn("superseded", F.col("load") < replaced_in)
 
     def _ledger(self) -> DataFrame:
         return self._read_loads("ledger", loads_in(self.spark, f"{self.path}/ledger"), _LEDGER_SCHEMA)

@@ -55,7 +55,7 @@ def test_identity_clusters_follow_chains_but_not_fillers(spark, monkeypatch):
 @pytest.mark.parametrize("all_hashes_collide", [False, True])
 def test_duplicate_payslips_are_exact(spark, monkeypatch, all_hashes_collide):
     if all_hashes_collide:
-        monkeypatch.setattr(payslip_audits, "_detail_hash", lambda: F.lit(0))
+        monkeypatch.setattr(payslip_audits, "_content_hash", lambda: F.lit(0))
     a, b, blank = (1, 5, None), (1, None, 5), (None, None, None)
     contents = {
         **{1: [a, a, b], 2: [a, b, b], 3: [b, a, a], 4: [b, b, a], 5: [a, b, a]},

@@ -96,6 +96,22 @@ def test_every_field_reads_the_slot_of_its_position(spark, tmp_path):
     assert {slot: leave[slot] for slot in expected} == expected | masked | switched
 
 
+def test_signs_partitioning_and_other_batches_change_nothing(march, declaration):
+    details, accumulators = march.tables.details, march.tables.accumulators
+    negated = march.tables.replacing(
+        detliq=details.withColumns({"dlimonto": -details.dlimonto, "dlicant": -details.dlicant}).repartition(5),
+        acu_liq=accumulators.withColumn("almonto", -accumulators.almonto),
+        cabliq=march.tables["cabliq"].repartition(3),
+    )
+    assert rows_of(build_declaration(Batches.of(negated)).filter("bpronro = 7")) == rows_of(declaration)
+
+
+def test_leaves_change_no_amount_on_the_other_lines(march, declaration):
+    no_leaves = Batches(march.tables.replacing(emp_lic=march.tables["emp_lic"].limit(0)), march.decoded)
+    others = declaration.filter("CodmovPer != 3")
+    assert rows_of(build_declaration(no_leaves).drop("num_linea")) == rows_of(others.drop("num_linea"))
+
+
 def test_hot_employees_and_oversized_control_tables_change_nothing(spark, tmp_path, monkeypatch, settings):
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 5)
     monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 0)

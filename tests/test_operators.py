@@ -35,10 +35,14 @@ def grouped(spark, groups):
     return frame(spark, "key int, value int, weight int", random.Random(2).sample(rows, len(rows)))
 
 
-def test_number_rows(grouped, groups):
+@pytest.mark.parametrize("width", [1, 8, 150])
+def test_number_rows(spark, grouped, groups, settings, width):
+    settings({"spark.sql.shuffle.partitions": width})
     numbered = number_rows(grouped, ["key"], ["value", "weight"], "n")
     expected = [(key, *pair, n) for key, pairs in groups.items() for n, pair in enumerate(pairs, start=1)]
-    assert restore_order(numbered.repartition(3), ["key"], "n").collect() == expected
+    restored = restore_order(numbered.repartition(3), ["key"], "n")
+    assert restored.collect() == expected
+    assert restored.select(F.spark_partition_id()).distinct().count() <= spark.sparkContext.defaultParallelism
 
 
 def test_numbering_spreads_a_hot_group(grouped):
