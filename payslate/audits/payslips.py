@@ -1,6 +1,7 @@
 """Payslips and amounts that deserve a second look before they are declared."""
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ OUTLIER_FACTOR = 20
 SAMPLING_INTERVAL = 50_000_000
 
 _DETAIL = ["concnro", "dlimonto", "dlicant"]
+_GROUP = ["signature", "ternro", "pronro", "n_details"]
+_ORIGINAL = "original_cliqnro"
 
 
 def duplicate_payslips(payslips: DataFrame, details: DataFrame) -> DataFrame:
@@ -31,29 +34,34 @@ def duplicate_payslips(payslips: DataFrame, details: DataFrame) -> DataFrame:
     summaries = details.groupBy("cliqnro").agg(
         F.count("*").alias("n_details"),
         F.sum("dlimonto").cast(MONEY).alias("amount"),
-        _content_hash().alias("content"),
+        _content_hash().alias("signature"),
     )
-    group = ["ternro", "pronro", "n_details", "content"]
-    summarised = checkpoint(payslips.dropna().join(summaries, "cliqnro"))
-    hot = HotKeys.find(payslips, "ternro", spread_by=["cliqnro"])
-    shared = summarised.groupBy(*group).count().filter("count > 1").drop("count")
-    suspects = checkpoint(salted_join(summarised, shared, group, hot))
-    contents = semi_join_facts(details, suspects.select("cliqnro")).groupBy("cliqnro", *_DETAIL).count()
-    contents = checkpoint(contents.select("cliqnro", F.struct(*_DETAIL, "count").alias("entry")))
-
-    duplicates = None
-    while duplicates is None or not suspects.isEmpty():
-        originals = suspects.groupBy(*group).agg(F.min("cliqnro").alias("original_cliqnro"))
-        copies = salted_join(suspects, originals, group, hot).filter("cliqnro > original_cliqnro")
-        differing = checkpoint(
-            contents.join(copies.select("cliqnro", "original_cliqnro"), "cliqnro")
-            .join(contents.withColumnRenamed("cliqnro", "original_cliqnro"), ["original_cliqnro", "entry"], "left_anti")
-            .select("cliqnro")
-        )
-        confirmed = copies.join(differing, "cliqnro", "left_anti")
-        duplicates = confirmed if duplicates is None else duplicates.unionByName(confirmed)
-        suspects = suspects.join(differing, "cliqnro", "left_semi")
-    return duplicates.selectExpr("cliqnro", "original_cliqnro", "pronro", "ternro AS empleado", "n_details", "amount")
+    signed = payslips.dropna().join(summaries, "cliqnro").withColumn("signature", F.xxhash64(*_GROUP))
+    unsettled, found = checkpoint(signed), []
+    while not found or not unsettled.isEmpty():
+        suspects = checkpoint(_beside_original(unsettled))
+        unsettled = checkpoint(suspects.join(_differing(suspects, details), "cliqnro", "left_semi").drop(_ORIGINAL))
+        found.append(suspects.join(unsettled, "cliqnro", "left_anti"))
+    duplicates = reduce(DataFrame.unionByName, found)
+    return duplicates.selectExpr("cliqnro", _ORIGINAL, "pronro", "ternro AS empleado", "n_details", "amount")
+
+
+def _beside_original(payslips: DataFrame) -> DataFrame:
+    """The payslips that share their signature with a lower id, and the lowest such id."""
+    groups = payslips.groupBy(*_GROUP).agg(F.min("cliqnro").alias(_ORIGINAL), F.count("*").alias("size"))
+    hot = HotKeys.find(payslips, "signature", spread_by=["cliqnro"])
+    return salted_join(payslips, groups.filter("size > 1").drop("size"), _GROUP, hot).filter(f"cliqnro > {_ORIGINAL}")
+
+
+def _differing(suspects: DataFrame, details: DataFrame) -> DataFrame:
+    """The suspects with a detail that their original does not have equally often. Both have as many details."""
+    pairs = suspects.select("cliqnro", _ORIGINAL)
+    involved = pairs.select(F.explode(F.array(*pairs.columns)).alias("cliqnro")).distinct()
+    entries = semi_join_facts(details, involved).groupBy("cliqnro", *_DETAIL).count()
+    entries = checkpoint(entries.select("cliqnro", F.struct(*_DETAIL, "count").alias("entry")))
+    hot = HotKeys.find(pairs, _ORIGINAL, spread_by=["cliqnro"])
+    originals = entries.withColumnRenamed("cliqnro", _ORIGINAL).join(pairs.select(_ORIGINAL).distinct(), _ORIGINAL)
+    return salted_join(entries.join(pairs, "cliqnro"), originals, [_ORIGINAL, "entry"], hot, how="left_anti")
 
 
 def _content_hash() -> Column:

@@ -1,4 +1,4 @@
-"""Exact money arithmetic. Amounts stay decimal from the scan to the result."""
+"""Exact money arithmetic. No amount passes through a floating-point number."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

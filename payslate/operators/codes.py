@@ -25,20 +25,21 @@ def by_person(employees: DataFrame) -> DataFrame:
 def join_structures_as_of(employees: DataFrame, assignments: DataFrame, moment: str) -> DataFrame:
     """Pair each row of ``employees`` with every assignment of that person in force at its ``moment``.
 
-    Equal assignments are merged first and counted in ``n_assignments``. A date stands for its midnight, so an
-    assignment is not in force in the evening of its last day.
+    A date stands for its midnight, so an assignment is not in force in the evening of its last day. A result row
+    stands for ``n_assignments`` equal ones: where someone has very many, copies are merged before the join.
     """
-    spans = assignments.groupBy("ternro", "tenro", "estrnro", "htetdesde", "htethasta").agg(
-        F.count("*").alias("n_assignments")
-    )
-    spans = spans.withColumns(
+    hot = HotKeys.find(assignments, "ternro", spread_by=["estrnro", "_from", "_to"])
+    if hot.pieces:
+        counted = assignments.groupBy(*assignments.columns).agg(F.count("*").alias("n_assignments"))
+    else:
+        counted = assignments.withColumn("n_assignments", F.lit(1))
+    spans = counted.withColumns(
         {
             "_from": F.col("htetdesde").cast("timestamp_ntz"),
             "_to": F.coalesce("htethasta", F.lit(OPEN_END)).cast("timestamp_ntz"),
         }
     )
     probes = employees.withColumn("_at", F.col(moment).cast("timestamp_ntz"))
-    hot = HotKeys.find(assignments, "ternro", spread_by=["estrnro", "_from", "_to"])
     paired = salted_join(spans, probes, ["ternro"], hot)
     return paired.filter("_at BETWEEN _from AND _to").drop("_at", "_from", "_to")
 

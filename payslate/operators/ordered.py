@@ -5,6 +5,7 @@ group spreads over consecutive *slices*, and add to each slice what the slices b
 come from a sample, so the sliced rows are checkpointed: later passes and retried tasks all see the same slices.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,12 +31,13 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     positioned = checkpoint(in_order.withColumn("_position", F.monotonically_increasing_id()))
     slices = broadcast_if_small(_summarise(positioned, keys, F.count("*"), F.min("_position").alias("_first")))
 
-    width, n_rows = shuffle_width(spark), slices.agg(F.sum("_held")).first()[0] or 0
-    n_stretches = min(width, max(spark.sparkContext.defaultParallelism, n_rows // _ROWS_PER_STRETCH))
+    n_rows = slices.agg(F.sum("_held")).first()[0] or 0
+    stretches_needed = max(spark.sparkContext.defaultParallelism, n_rows // _ROWS_PER_STRETCH)
+    slices_per_stretch = math.ceil(shuffle_width(spark) / stretches_needed)
     return _attach(positioned, slices, keys).select(
         *rows.columns,
         (F.col("_before") + F.col("_position") - F.col("_first") + 1).alias(name),
-        (F.col(_SLICE) * (n_stretches / width)).cast("int").alias(_STRETCH),
+        (F.col(_SLICE) / slices_per_stretch).cast("int").alias(_STRETCH),
     )
 
 

@@ -42,19 +42,20 @@ def pivot_code_slots(spark: SparkSession, folder: str) -> DataFrame:
 def trace_slot_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Each batch's slot amounts broken down by the concept or accumulator that feeds them.
 
-    Facts are reduced to one row per batch and source first; the rules are applied to that summary.
+    Facts are reduced to one row per batch and source first; the rules are applied to that summary. Employees are
+    counted exactly, as bits in words of 64 neighbouring ids, which leaves far fewer groups than one per employee.
     """
     batches = Batches.in_folder(spark, folder)
     feeds = batches.feeds()
+    source = ["bpronro", "repnro", *SOURCE]
+    sums = [F.sum(name).alias(name) for name in ("n_facts", "amount", "quantity")]
     per_source = (
         batches.facts(feeds)
-        .groupBy("bpronro", "repnro", *SOURCE)
-        .agg(
-            F.count("*").alias("n_facts"),
-            F.count_distinct("ternro").alias("n_employees"),
-            F.sum("amount").alias("amount"),
-            F.sum("quantity").alias("quantity"),
-        )
+        .withColumn("n_facts", F.lit(1))
+        .groupBy(F.shiftright("ternro", 6), *source)
+        .agg(F.expr("bit_or(shiftleft(1L, pmod(ternro, 64))) AS employees"), *sums)
+        .groupBy(*source)
+        .agg(F.sum(F.bit_count("employees")).alias("n_employees"), *sums)
     )
     return feed_slots(per_source, feeds, on=["repnro"]).select(
         "bpronro",

@@ -54,6 +54,7 @@ def test_identity_clusters_follow_chains_but_not_fillers(spark, monkeypatch):
 
 @pytest.mark.parametrize("all_hashes_collide", [False, True])
 def test_duplicate_payslips_are_exact(spark, monkeypatch, all_hashes_collide):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
     if all_hashes_collide:
         monkeypatch.setattr(payslip_audits, "_content_hash", lambda: F.lit(0))
     a, b, blank = (1, 5, None), (1, None, 5), (None, None, None)
