@@ -28,7 +28,8 @@ def load_tables(spark: SparkSession, tables: PayrollTables, target: str) -> str:
     check_keys(tables)
     folder = f"{target}/load={next_load(spark, target)}"
     run_together(spark, [partial(rows.write.parquet, table_path(folder, table)) for table, rows in frames.items()])
-    profile_tables(scan_payroll_tables(spark, folder)).coalesce(1).write.parquet(table_path(folder, _PROFILE))
+    stored = PayrollTables(lambda table: spark.read.schema(frames[table].schema).parquet(table_path(folder, table)))
+    profile_tables(stored).coalesce(1).write.parquet(table_path(folder, _PROFILE))
     return folder
 
 

@@ -18,6 +18,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# By default a stream ignores a file that is a week older than the newest one it has seen.
+_ANY_AGE = "36500d"
 
 
 @dataclass
@@ -51,7 +53,7 @@ class StreamingJob(ABC):
 
     def arriving(self, table: str) -> DataFrame:
         """The rows of ``table`` as a stream, in its declared schema."""
-        reader = self.spark.readStream.schema(SCHEMAS[table])
+        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", _ANY_AGE)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
         # A stream cannot follow a single file by name, but a glob matches a file and a folder alike.

@@ -12,7 +12,7 @@ from payslate.jobs.declare import MalformedRequestError, line_counts
 from payslate.jobs.load import KeyViolationError, current_load, load_tables
 from payslate.jobs.yearly_totals import YearlySlotTotals
 from tests.payrolls import catalogue, extended, march_payroll
-from tests.support import Stopped, assert_matches_sql, deliver, rows_of, stopped_before_commit
+from tests.support import Stopped, assert_matches_sql, deliver, frame, rows_of, stopped_before_commit
 
 
 @pytest.fixture
@@ -128,6 +128,12 @@ def test_loading_again_replaces_the_tables_unless_a_key_is_broken(spark, tmp_pat
     assert rows_of(scan_payroll_tables(spark, current_load(spark, target)).hires, "ternro") == [(None,), (None,), (2,)]
 
 
+def test_loading_keeps_timestamps(spark, tmp_path, march):
+    hires = frame(spark, "empleado bigint, altfec timestamp_ntz", [(1, "2024-03-31 09:00")])
+    stored = load_tables(spark, scan_payroll_tables(spark, march).replacing(fases=hires), str(tmp_path / "tables"))
+    assert rows_of(scan_payroll_tables(spark, stored, verify=True)["fases"]) == rows_of(hires)
+
+
 def test_yearly_totals_count_each_run_once_whatever_happens_to_the_deliveries(spark, tmp_path):
     source = deliver(
         tmp_path / "source",

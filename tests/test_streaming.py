@@ -1,6 +1,9 @@
 """Each streaming job ends with the batch result, whatever the order of its input and wherever it was stopped."""
 
+import os
 import random
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -91,6 +94,17 @@ def test_the_request_queue_declares_each_request_once(spark, tmp_path):
     assert rows_of(ReportStore(spark, str(target)).quarantined(), "bpronro") == [(20,), (21,), (22,)]
 
 
+def test_a_file_that_is_months_old_when_it_arrives_still_counts(spark, tmp_path):
+    source = deliver(tmp_path / "source", **march_payroll())
+    job = LeaveWindows(spark, source, str(tmp_path / "target"))
+    job.catch_up()
+    before = set(Path(source).glob("emp_lic.parquet/*"))
+    deliver(source, emp_lic=[(1, "2023-01-02", "2023-01-03")])
+    (late,) = set(Path(source).glob("emp_lic.parquet/*")) - before
+    os.utime(late, (0, late.stat().st_mtime - timedelta(days=200).total_seconds()))
+    assert_matches_sql(job.catch_up(), source, "stream_leave_windows")
+
+
 def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, tmp_path):
     source = deliver(tmp_path / "source", **march_payroll())
     stream = LeaveWindows(spark, source, str(tmp_path / "target")).start(every="1 second")
