@@ -10,7 +10,8 @@ def pairs_one_edit_apart(texts: DataFrame) -> DataFrame:
     Every text is listed once per character with that character cut out. Two texts differ by a replacement if
     their cuts at the same place agree, and by an insertion if a cut of one is the other. A cut is shared by at
     most one text per character of the alphabet, all of which are results. Cuts travel as hashes, and the
-    candidates are checked against the whole texts.
+    candidates are checked against the whole texts. Hashing all cuts takes time quadratic in a text's length, which
+    suits names and not documents.
     """
     text, place = F.col("text"), F.col("place")
     rest = F.xxhash64(F.overlay(text, F.lit(""), place, 1)).alias("rest")

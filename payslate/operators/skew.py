@@ -39,10 +39,11 @@ class HotKeys:
         the hottest thousand keys are salted; any other holds under a thousandth of the rows and joins as it is.
         """
         counts = rows.select(column).sample(fraction=fraction, seed=0).groupBy(column).count()
-        half_share = counts.agg(F.sum("count")).scalar() / (2 * shuffle_width(rows.sparkSession))
-        excess = F.col("count") / F.greatest(half_share, F.lit(MIN_HOT_ROWS * fraction))
-        hottest = counts.select(column, excess.alias("excess")).filter("excess > 1").orderBy(F.desc("excess"))
-        pieces = {key: math.ceil(_OVERSPLIT * times) for key, times in hottest.take(_MAX_HOT_KEYS)}
+        hottest = counts.filter(F.col("count") > MIN_HOT_ROWS * fraction).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+        if not hottest:
+            return cls(column)
+        half_share = rows.count() * fraction / (2 * shuffle_width(rows.sparkSession))
+        pieces = {key: math.ceil(_OVERSPLIT * count / half_share) for key, count in hottest if count > half_share}
         return cls(column, spread_by if pieces else (), pieces)
 
     def __or__(self, other: "HotKeys") -> "HotKeys":
