@@ -6,11 +6,12 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from payslate import Payroll
 from payslate.audits import payslips as payslip_audits
 from payslate.audits.persons import identity_clusters, similar_persons
 from payslate.operators import skew
 from payslate.sources.schemas import SCHEMAS
-from tests.support import frame, rows_of
+from tests.support import deliver, frame, rows_of
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -73,3 +74,23 @@ def test_duplicate_payslips_are_exact(spark, monkeypatch, all_hashes_collide):
         (5, 1, 3, 10),
         (8, 6, 1, None),
     ]
+
+
+def test_the_sample_counts_a_multiple_for_the_payslip_that_reaches_it(spark, tmp_path):
+    incomes = {1: "99.9999", 2: "0.0001", 3: 0, 4: -350, 5: None, 6: 49, 7: 1}
+    folder = deliver(
+        tmp_path,
+        proceso=[(1, 5, None, None), (2, None, None, None)],
+        confrep=[(186, 10, "AC", 1, None)],
+        cabliq=[*((payslip, 1, None) for payslip in incomes), (8, 2, 1)],
+        acu_liq=[*((payslip, 1, income) for payslip, income in incomes.items()), (8, 1, 1000)],
+    )
+    sample = payslip_audits.monetary_unit_sample(Payroll.in_folder(spark, folder), interval=100)
+    assert rows_of(sample, "cliqnro", "running_total", "hits") == [(2, 100, 1), (4, 450, 3), (7, 500, 1)]
+
+
+def test_an_outlier_must_exceed_the_limit_and_needs_some_spread(spark):
+    amounts = {1: [*[9, 10, 11] * 5, 30, 31, 31, -11], 2: [7, 7, 7, 7000]}
+    details = [(None, concept, amount, None) for concept, values in amounts.items() for amount in values]
+    outliers = payslip_audits.amount_outliers(frame(spark, SCHEMAS["detliq"], details))
+    assert rows_of(outliers) == [(None, 1, amount, 10, 1) for amount in (-11, 31, 31)]
