@@ -7,12 +7,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import payslate
+_PACKAGES = ("analytics", "audits", "jobs", "models", "plans", "streaming")
 
 
 def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every ready-made query by name."""
-    modules = (importlib.import_module(found.name) for found in pkgutil.walk_packages(payslate.__path__, "payslate."))
+    """Every ready-made payroll query by name."""
+    packages = (importlib.import_module(f"payslate.{name}") for name in _PACKAGES)
+    modules = (
+        importlib.import_module(f"{package.__name__}.{found.name}")
+        for package in packages
+        for found in pkgutil.iter_modules(package.__path__)
+    )
     return {
         name: function
         for module in modules
