@@ -29,7 +29,6 @@ GRADE_FLOORS = np.array([0.001, 0.002, 0.005, *(percent / 100 for percent in ran
 
 _ALPHABETS = np.array([[chr(byte) in "".join(classes) for byte in range(256)] for classes in ENCODINGS.values()])
 _AS_BASE64 = np.frombuffer(bytes.maketrans(b"-_", b"+/"), np.uint8)
-_upper_tail = np.vectorize(lambda z: math.erfc(z / math.sqrt(2)) / 2, otypes=[float])
 
 
 class Candidates:
@@ -75,10 +74,10 @@ def lowest_key_grade(counts: Mapping[int, int], false_discovery_rate: float) ->
 
 
 def _infer_encodings(characters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The narrowest encoding that holds each candidate. Letters alone are no evidence of one below base62."""
+    """The narrowest encoding that holds each candidate. It takes digits and letters to tell one below base62."""
     fits = np.logical_and.reduceat(_ALPHABETS[:, characters], offsets[:-1], axis=1)
-    has_digit = np.logical_or.reduceat(np.isin(characters, list(digits.encode())), offsets[:-1])
-    fits[: list(ENCODINGS).index("base62")] &= has_digit
+    n_digits = np.add.reduceat(np.isin(characters, list(digits.encode())), offsets[:-1])
+    fits[: list(ENCODINGS).index("base62")] &= (n_digits > 0) & (n_digits < np.diff(offsets))
     return fits.argmax(axis=0)
 
 
@@ -99,6 +98,10 @@ def _battery(characters: np.ndarray, lengths: np.ndarray, classes: tuple[str, ..
     return 1 - (1 - np.min(p_values, axis=0)) ** len(p_values)
 
 
+def _upper_tail(z_scores: np.ndarray) -> np.ndarray:
+    return np.array([math.erfc(z / math.sqrt(2)) / 2 for z in z_scores.tolist()])
+
+
 def _tally(owners: np.ndarray, values: np.ndarray, n_values: int) -> np.ndarray:
     cells = np.bincount(owners * n_values + values, minlength=(owners[-1] + 1) * n_values)
     return cells.reshape(-1, n_values).astype(float)
