@@ -62,6 +62,15 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def unite(lowest: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Merge the classes of each pair of items. ``lowest`` holds the lowest item of every item's class."""
+    while (apart := lowest[left] != lowest[right]).any():
+        left, right = lowest[left[apart]], lowest[right[apart]]
+        np.minimum.at(lowest, np.maximum(left, right), np.minimum(left, right))
+        while (lowest != lowest[lowest]).any():
+            lowest[:] = lowest[lowest]
+
+
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings or binaries, and their offsets."""
     texts = texts.cast(pa.large_binary())
@@ -86,10 +95,11 @@ def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Cut texts or lists into runs of rows of about :data:`SLICE_BYTES`. A longer row stays whole."""
+def slices(values: pa.Array, item_bytes: int = 1) -> Iterator[slice]:
+    """Cut texts, lists, or structs that begin with either, into runs of about :data:`SLICE_BYTES`. Rows stay whole."""
+    values = values.field(0) if pa.types.is_struct(values.type) else values
     sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
-    filled = np.cumsum(sizes.fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES) // SLICE_BYTES
+    filled = np.cumsum(sizes.fill_null(0).to_numpy().astype(np.int64) * item_bytes + _ROW_BYTES) // SLICE_BYTES
     return (slice(start, end) for start, end in pairwise(run_offsets(filled).tolist()))
 
 

@@ -4,11 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payslate.llm.bpe import Tokeniser
-from payslate.llm.frames import read_table
+from payslate.llm.frames import read_table, words_of
+from payslate.llm.jaccard_join import link_near_duplicates
 from payslate.llm.mixing import mix_sources
 from payslate.llm.quality import assess_quality
 from payslate.llm.secret_scan import KNOWN_FORMS, SecretScanner
+from payslate.llm.shards import read_shards, write_shards
+from payslate.llm.substring_dedup import remove_repeats
 from payslate.llm.toxicity import fit_toxicity_model
+from payslate.session import new_workspace
 
 _FOLDS = 5
 
@@ -53,11 +57,30 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates, and with how many documents it shares 0.8 of its five-word shingles."""
+    return link_near_duplicates(read_table(spark, folder, "documents"))
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The draws of a mix as large as the corpus in which its sources weigh more evenly."""
     return mix_sources(read_table(spark, folder, "documents"), keep=["doc_id", "source"])
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat an earlier passage of 20 words, and a digest of the words that stay."""
+    cleaned = remove_repeats(read_table(spark, folder, "documents"), keep=["doc_id"])
+    kept = F.sha2(F.array_join(words_of("text"), " "), 256)
+    return cleaned.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures, its probability of being good, and whether it is kept."""
     return assess_quality(read_table(spark, folder, "documents"), keep=["doc_id"])
+
+
+def training_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corpus as token shards, and read back where each sequence lies and a digest of its tokens."""
+    target = new_workspace(spark, "shards")
+    write_shards(read_table(spark, folder, "documents"), target, Tokeniser.load())
+    return read_shards(spark, target).withColumn("tokens_sha256", F.sha2("tokens", 256)).drop("tokens")
