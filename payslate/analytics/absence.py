@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payslate.functions.dates import days_covered
+from payslate.functions.dates import days_covered, month_of
 from payslate.plans.payroll import Payroll
 from payslate.sources.tables import scan_payroll_tables
 
@@ -43,18 +43,24 @@ def merge_leaves(leaves: DataFrame) -> DataFrame:
 
 def absence_rates(payroll: Payroll) -> DataFrame:
     """Per company and month, the calendar days that its staff spent on leave and their share of all staff days."""
+    first_month, last_month = (F.lit(month).cast("date") for month in payroll.month_span)
+    since, until = F.greatest(month_of("episode_start"), first_month), F.least(month_of("episode_end"), last_month)
     month_end = F.last_day("month")
-    days_in_month = days_covered(F.greatest("episode_start", "month"), F.least("episode_end", month_end))
-    days = F.when(F.isnotnull("episode_start") & (days_in_month > 0), days_in_month).otherwise(0)
-    return (
-        payroll.staff.join(merge_leaves(payroll.tables.leaves), "ternro", "left")
-        .groupBy("ternro", "empnro", "month")
+    days = days_covered(F.greatest("episode_start", "month"), F.least("episode_end", month_end))
+    absent = (
+        merge_leaves(payroll.tables.leaves)
+        .filter(since <= until)
+        .withColumn("month", F.explode(F.sequence(since, until, F.expr("INTERVAL 1 MONTH"))))
+        .groupBy("ternro", "month")
         .agg(F.sum(days).alias("days"))
+    )
+    return (
+        payroll.staff.join(absent, ["ternro", "month"], "left")
         .groupBy("empnro", "month")
         .agg(
             F.count("*").alias("n_staff"),
-            F.count_if(F.col("days") > 0).alias("n_absent"),
-            F.sum("days").alias("leave_days"),
+            F.count("days").alias("n_absent"),
+            F.coalesce(F.sum("days"), F.lit(0)).alias("leave_days"),
         )
         .withColumn("absence_rate", F.col("leave_days") / (F.col("n_staff") * F.dayofmonth(month_end)))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from payslate.functions.dates import months_apart
 from payslate.functions.money import MONEY, grand_total, money_or_zero, slot_total
 from payslate.functions.text import canonical_code
-from payslate.operators.pivot import amount_in, code_in, pivot_amount_slots, pivot_code_slots
+from payslate.operators.pivot import amount_in, code_in, pivot_amount_slots
 from payslate.plans.batches import EMPLOYEE, Batches
 from payslate.plans.layout import PENSION_CONTRIBUTION, STATE_PENSION_CONTRIBUTION, TAXABLE_INCOME
 from payslate.plans.payroll import Payroll
@@ -33,8 +33,8 @@ def remittances(batches: Batches) -> DataFrame:
         for kind, (code, slots) in REMITTANCES.items()
     )
     return (
-        pivot_amount_slots(batches.fed_amounts(amount_slots), EMPLOYEE, amount_slots)
-        .join(pivot_code_slots(batches.fed_codes(code_slots), EMPLOYEE, code_slots), EMPLOYEE, "left")
+        pivot_amount_slots(batches.fed_amounts(amount_slots), EMPLOYEE)
+        .join(batches.wide_codes(code_slots), EMPLOYEE, "left")
         .select("bpronro", F.inline(F.array(*payments)))
         .filter("payment != 0")
         .groupBy("bpronro", "kind", "institution")

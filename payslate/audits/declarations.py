@@ -17,7 +17,7 @@ from payslate.operators.skew import salted_join
 from payslate.plans.batches import EMPLOYEE, Batches
 from payslate.plans.declaration import build_section
 from payslate.plans.issues import find_input_issues
-from payslate.plans.layout import FIELDS, TAXABLE_INCOME, amount_slots
+from payslate.plans.layout import FIELDS, TAXABLE_INCOME, amount_slots, report_fields
 from payslate.plans.options import CORRECTED, ESTABLISHED, DeclarationOptions
 from payslate.session import checkpoint
 
@@ -91,7 +91,7 @@ def reconcile_totals(batches: Batches) -> DataFrame:
     )
     due, times_shown = F.col("due"), F.col("times_shown")
     return (
-        batches.employees.join(pivot_amount_slots(batches.fed_amounts(slots), EMPLOYEE, slots), EMPLOYEE, "left")
+        batches.employees.join(pivot_amount_slots(batches.fed_amounts(slots), EMPLOYEE), EMPLOYEE, "left")
         .join(lines, EMPLOYEE, "left")
         .join(_tax_id_counts(batches), "ternro", "left")
         .select("bpronro", F.inline(F.array(*per_slot)))
@@ -124,6 +124,7 @@ def code_conflicts(batches: Batches) -> DataFrame:
 
 def compare_options(batches: Batches, options: DeclarationOptions, names: Sequence[str]) -> DataFrame:
     """Per batch, its rows and the totals of the money fields ``names``, as established and under ``options``."""
+    batches = batches.summed_once(amount_slots([*report_fields(ESTABLISHED, names), *report_fields(options, names)]))
 
     def totals(chosen: DeclarationOptions, suffix: str) -> DataFrame:
         figures = F.count("*").alias("n_rows" + suffix), *(grand_total(name).alias(name + suffix) for name in names)

@@ -20,6 +20,7 @@ LINKS = {
     ("his_estructura", "ternro"): ("tercero", "ternro"),
     ("detliq", "concnro"): ("catalogo", "concnro"),
     ("his_estructura", "estrnro"): ("catalogo", "estrnro"),
+    ("ter_doc", "tidnro"): ("catalogo", "tidnro"),
     ("tercero", "nacionalnro"): ("catalogo", "nacionalnro"),
 }
 

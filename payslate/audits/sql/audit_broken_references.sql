@@ -9,6 +9,7 @@ WITH link AS (
     UNION ALL SELECT 'his_estructura.ternro', ternro, ternro IN (SELECT ternro FROM tercero) FROM his_estructura
     UNION ALL SELECT 'detliq.concnro', concnro, concnro IN (SELECT concnro FROM catalogo) FROM detliq
     UNION ALL SELECT 'his_estructura.estrnro', estrnro, estrnro IN (SELECT estrnro FROM catalogo) FROM his_estructura
+    UNION ALL SELECT 'ter_doc.tidnro', tidnro, tidnro IN (SELECT tidnro FROM catalogo) FROM ter_doc
     UNION ALL SELECT 'tercero.nacionalnro', nacionalnro, nacionalnro IN (SELECT nacionalnro FROM catalogo) FROM tercero
 )
 SELECT split_part(listed, '.', 1) AS table_name, split_part(listed, '.', 2) AS column_name,
@@ -16,6 +17,6 @@ SELECT split_part(listed, '.', 1) AS table_name, split_part(listed, '.', 2) AS c
        count(id) FILTER (found IS NOT TRUE) AS n_orphans, count(DISTINCT id) FILTER (found IS NOT TRUE) AS n_orphan_ids
 FROM unnest(['cabliq.pronro', 'detliq.cliqnro', 'acu_liq.cliqnro', 'cabliq.empleado', 'fases.empleado',
              'emp_lic.empleado', 'ter_doc.ternro', 'his_estructura.ternro', 'detliq.concnro', 'his_estructura.estrnro',
-             'tercero.nacionalnro']) AS names(listed)
+             'ter_doc.tidnro', 'tercero.nacionalnro']) AS names(listed)
 LEFT JOIN link ON name = listed
 GROUP BY listed

@@ -4,8 +4,10 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from pathlib import Path
 
 from payslate.jobs.backfill import BATCHES_PER_STEP, backfill
+from payslate.jobs.database import declare_in_database
 from payslate.jobs.declare import MalformedRequestError, declare_batch
 from payslate.jobs.export import export_declarations
 from payslate.jobs.load import KeyViolationError, load_tables
@@ -14,16 +16,19 @@ from payslate.plans.batches import Batches
 from payslate.plans.options import DeclarationOptions
 from payslate.queries import find_queries
 from payslate.session import build_session
+from payslate.sources.jdbc import Database
 from payslate.sources.schemas import SchemaError
-from payslate.sources.tables import PayrollTables, scan_payroll_tables
+from payslate.sources.tables import PayrollTables, scan_catalog_tables, scan_payroll_tables
 from payslate.streaming.assignments import CurrentAssignments
 from payslate.streaming.leaves import LeaveLines, LeaveWindows
+from payslate.streaming.refresh import DeclarationRefresh
 from payslate.streaming.requests import RequestQueue
 from payslate.streaming.totals import RunControlTotals, SlotTotals
 
 _CORRECTIONS = [option.name for option in fields(DeclarationOptions) if option.type is bool]
+_DECLARING_STREAMS = {"requests": RequestQueue, "refresh": DeclarationRefresh}
 _STREAMS = {
-    "requests": RequestQueue,
+    **_DECLARING_STREAMS,
     "slot-totals": SlotTotals,
     "control-totals": RunControlTotals,
     "leave-lines": LeaveLines,
@@ -45,30 +50,40 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="payslate", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    source, target, corrections = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    source, layout, target, corrections = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     source.add_argument("--source", required=True, help="folder that holds <table>.parquet for each payroll table")
+    layout.add_argument("--sixteen-tables", action="store_true", help="the source has the payroll system's own tables")
+    tables = argparse.ArgumentParser(add_help=False, parents=[source, layout])
+    tables.add_argument("--catalog", action="store_true", help="the source is a database in Spark's catalog")
     target.add_argument("--target", required=True, help="folder to write to")
     corrections.add_argument("--correct", nargs="+", choices=_CORRECTIONS, default=[], help="corrections to apply")
+    corrections.add_argument("--month-first", dest="day_first", action="store_false", help="requests write M/d/yyyy")
 
     def command(name: str, run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         return added
 
-    declare = command("declare", _declare, source, target, corrections)
+    declare = command("declare", _declare, tables, target, corrections)
     declare.add_argument("batch", type=int, help="id of the request")
     declare.add_argument("--replace", action="store_true", help="replace the batch's stored rows instead of appending")
 
-    history = command("backfill", _backfill, source, target, corrections)
+    database = command("declare-in-database", _declare_in_database, layout, corrections)
+    database.add_argument("batch", type=int, help="id of the request")
+    database.add_argument("--url", required=True, help="JDBC address of the payroll database")
+    database.add_argument("--table", required=True, help="report table to append to")
+    database.add_argument("--properties", type=Path, help="file of key=value lines, such as user and password")
+
+    history = command("backfill", _backfill, tables, target, corrections)
     history.add_argument("--batches-per-step", type=int, default=BATCHES_PER_STEP)
     history.add_argument("--max-steps", type=int)
 
-    export = command("export", _export, source, target, corrections)
+    export = command("export", _export, tables, target, corrections)
     export.add_argument("batches", type=int, nargs="*", help="ids of the requests; all if none is given")
 
-    command("load", _load, source, target)
+    command("load", _load, tables, target)
 
-    stream = command("stream", _stream, source, target)
+    stream = command("stream", _stream, source, target, corrections)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--every", help="keep polling at this interval, such as '1 minute'")
 
@@ -82,18 +97,27 @@ def _parser() -> argparse.ArgumentParser:
 
 def _declare(args: argparse.Namespace) -> None:
     """Declare one request into a report store."""
-    declare_batch(build_session(), args.batch, args.source, args.target, _options(args), args.replace)
+    declare_batch(build_session(), args.batch, _tables(args), args.target, _options(args), args.replace, args.day_first)
+
+
+def _declare_in_database(args: argparse.Namespace) -> None:
+    """Declare one request from a payroll database into its report table."""
+    lines = args.properties.read_text(encoding="utf-8").splitlines() if args.properties else []
+    database = Database(args.url, dict(line.split("=", 1) for line in lines if "=" in line))
+    declare_in_database(
+        build_session(), args.batch, database, args.table, _options(args), args.sixteen_tables, args.day_first
+    )
 
 
 def _backfill(args: argparse.Namespace) -> None:
     """Declare every request that a report store does not hold yet."""
-    store = ReportStore(build_session(), args.target)
-    backfill(Batches.of(_tables(args)), store, _options(args), args.batches_per_step, args.max_steps)
+    batches, store = Batches.of(_tables(args), day_first=args.day_first), ReportStore(build_session(), args.target)
+    backfill(batches, store, _options(args), args.batches_per_step, args.max_steps)
 
 
 def _export(args: argparse.Namespace) -> None:
     """Write declarations as semicolon-separated text."""
-    export_declarations(Batches.of(_tables(args), args.batches or None), args.target, _options(args))
+    export_declarations(Batches.of(_tables(args), args.batches or None, args.day_first), args.target, _options(args))
 
 
 def _load(args: argparse.Namespace) -> None:
@@ -103,7 +127,8 @@ def _load(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     """Start or resume a streaming job."""
-    _STREAMS[args.job](build_session(), args.source, args.target).start(args.every).awaitTermination()
+    choices = {"options": _options(args), "day_first": args.day_first} if args.job in _DECLARING_STREAMS else {}
+    _STREAMS[args.job](build_session(), args.source, args.target, **choices).start(args.every).awaitTermination()
 
 
 def _query(args: argparse.Namespace) -> None:
@@ -122,7 +147,8 @@ def _queries(_: argparse.Namespace) -> None:
 
 
 def _tables(args: argparse.Namespace) -> PayrollTables:
-    return scan_payroll_tables(build_session(), args.source, verify=True)
+    scan = scan_catalog_tables if args.catalog else scan_payroll_tables
+    return scan(build_session(), args.source, args.sixteen_tables)
 
 
 def _options(args: argparse.Namespace) -> DeclarationOptions:

@@ -1,7 +1,8 @@
 """Plain SQL statements of what the queries return, for checking them in DuckDB.
 
 Each package keeps them in ``sql/<query>.sql``. They favour being obviously right over being fast, and share no
-code with the Spark jobs. They read the twelve payroll tables by name.
+code with the Spark jobs. They read the payroll tables by name. Where one says ``{amended_terms}``, the shared
+definitions are made again over the tables as the late filings amend them.
 """
 
 from pathlib import Path
@@ -12,7 +13,9 @@ _PACKAGE = Path(__file__).parent
 def crosscheck_sql(root: Path = _PACKAGE) -> dict[str, str]:
     """Every statement under ``root`` by query name, complete with the shared definitions of ``payroll_terms.sql``."""
     terms = (_PACKAGE / "payroll_terms.sql").read_text(encoding="utf-8")
+    amended_terms = terms.replace("\nWITH\n", "\n" + (_PACKAGE / "amended_tables.sql").read_text(encoding="utf-8"))
+    statements = {path.stem: path.read_text(encoding="utf-8") for path in sorted(root.glob("*/sql/*.sql"))}
     return {
-        path.stem: f"{terms}\nSELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for path in sorted(root.glob("*/sql/*.sql"))
+        name: f"{terms}\nSELECT * FROM (\n{statement.replace('{amended_terms}', amended_terms)})"
+        for name, statement in statements.items()
     }

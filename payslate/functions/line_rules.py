@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from payslate.functions.text import canonical_code, integer_text
 
-# Movement codes: an ordinary payslip, one whose employee was hired in the period, and a leave of absence.
-PLAIN, HIRE, LEAVE = 0, 1, 3
+# Movement codes: an ordinary payslip, one whose employee was hired in the period, an exit, and a leave of absence.
+PLAIN, HIRE, EXIT, LEAVE = 0, 1, 2, 3
 
 JOB_TITLE_LENGTH = 40
 
 
 def is_first_line(movement: Column, hire_is_first_line: bool = False) -> Column:
     """Whether a line is its payslip's main one. By default a payslip with a hire has none."""
-    return movement != LEAVE if hire_is_first_line else movement == PLAIN
+    return movement.isin(PLAIN, HIRE) if hire_is_first_line else movement == PLAIN
 
 
 def classify_line(movement: Column, hire_is_first_line: bool = False) -> Column:

@@ -71,5 +71,5 @@ def profile_tables(tables: PayrollTables) -> DataFrame:
 
 def load_payroll_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Check the schemas and keys of all inputs, store copies of them and return the profile of what was stored."""
-    stored = load_tables(spark, scan_payroll_tables(spark, folder, verify=True), new_workspace(spark, "tables"))
+    stored = load_tables(spark, scan_payroll_tables(spark, folder), new_workspace(spark, "tables"))
     return spark.read.parquet(table_path(stored, _PROFILE))

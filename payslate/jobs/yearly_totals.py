@@ -7,17 +7,17 @@ from payslate.functions.money import GRAND_TOTAL, MONEY, grand_total
 from payslate.operators.amounts import semi_join_facts
 from payslate.operators.lookups import broadcast_if_small, keep_ids
 from payslate.plans.payroll import Payroll
-from payslate.sources.ledger import LedgerTable
+from payslate.sources.ledger import UpsertTable
 
 _KEY = ["ternro", "year", "confnrocol"]
 _SCHEMA = f"ternro bigint, year int, confnrocol int, signed_total {GRAND_TOTAL}"
 
 
 class YearlySlotTotals:
-    """A stored table of signed totals, partitioned by year, that counts every run exactly once."""
+    """A stored table of signed totals that counts every run exactly once. A delivery writes only its own keys."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = LedgerTable(spark, path, _SCHEMA, part="year")
+        self._table = UpsertTable(spark, path, _SCHEMA, _add_up)
 
     def merge_runs(self, payroll: Payroll, closed_runs: DataFrame) -> None:
         """Add the runs in ``closed_runs`` (``pronro, profecfin``) that have not been merged before.
@@ -31,8 +31,7 @@ class YearlySlotTotals:
             return
         payslips = keep_ids(payroll.tables.payslips, new_runs, "pronro").filter(F.isnotnull("ternro"))
         fed = semi_join_facts(payroll.fed_amounts(), payslips).join(new_runs, "pronro")
-        changes = _add_up(fed.withColumnRenamed("value", "signed_total"))
-        self._table.merge(changes, _add_up, receipts=new_runs.select("pronro"))
+        self._table.merge(fed.select(*_KEY, F.col("value").alias("signed_total")), receipts=new_runs.select("pronro"))
 
     def merged_runs(self) -> DataFrame:
         """The ``pronro`` of every run that the totals include."""

@@ -82,7 +82,7 @@ def _noise(mean: np.ndarray) -> np.ndarray:
 
 def score_payslips(payroll: Payroll) -> DataFrame:
     """Fit the model to the payslips that feed a slot, and score every payslip with it."""
-    wide = pivot_amount_slots(payroll.fed_amounts(AMOUNT_SLOTS), ["cliqnro"], AMOUNT_SLOTS)
+    wide = pivot_amount_slots(payroll.fed_amounts(AMOUNT_SLOTS), ["cliqnro"])
     payslips = checkpoint(payroll.tables.payslips.join(wide, "cliqnro", "left"))
     model = PayslipModel.fit(payslips.filter(F.isnotnull("amounts")), AMOUNT_SLOTS)
     scored = model.score(payslips).join(payroll.runs, "pronro", "left")

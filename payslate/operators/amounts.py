@@ -15,19 +15,23 @@ SOURCE = ["is_detail", "source_id"]
 
 _BYTES_PER_ID = 8
 _FACTS_COUNTED = 0.01
+# The range of payslip ids is cut into at most about two to this power buckets, which bounds their broadcast.
+_ID_BUCKET_BITS = 21
 
 
-def union_amount_sources(details: DataFrame, accumulators: DataFrame, feeds: DataFrame | None = None) -> DataFrame:
-    """Both fact tables in one shape: ``cliqnro, is_detail, source_id, amount, quantity``.
+def union_amount_sources(
+    details: DataFrame, accumulators: DataFrame, feeds: DataFrame | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Both fact tables in one shape: ``cliqnro, is_detail, source_id, amount, quantity`` and the columns ``keep``.
 
     Given ``feeds``, only the concepts and accumulators that they mention are read.
     """
     if feeds is not None:
         details = keep_ids(details, feeds.filter("is_detail").selectExpr("source_id AS concnro"), "concnro")
         accumulators = keep_ids(accumulators, feeds.filter("NOT is_detail").selectExpr("source_id AS acunro"), "acunro")
-    from_details = details.selectExpr("cliqnro", "true", "concnro", "dlimonto", "dlicant")
-    from_accumulators = accumulators.selectExpr("cliqnro", "false", "acunro", "almonto", "NULL")
-    return from_details.union(from_accumulators).toDF("cliqnro", *SOURCE, "amount", "quantity")
+    from_details = details.selectExpr("cliqnro", "true", "concnro", "dlimonto", "dlicant", *keep)
+    from_accumulators = accumulators.selectExpr("cliqnro", "false", "acunro", "almonto", "NULL", *keep)
+    return from_details.union(from_accumulators).toDF("cliqnro", *SOURCE, "amount", "quantity", *keep)
 
 
 def semi_join_facts(facts: DataFrame, payslips: DataFrame) -> DataFrame:
@@ -35,12 +39,16 @@ def semi_join_facts(facts: DataFrame, payslips: DataFrame) -> DataFrame:
 
     This is the largest join there is, so the payslips are measured first. Facts do not name their run, but payslip
     ids are issued over time: their range is pushed to the scan, which lets a recent month skip the files of all
-    earlier ones. Few enough payslips are broadcast. Otherwise the facts are shuffled, with hot payslips salted.
+    earlier ones. Few enough payslips are broadcast. Otherwise only the facts in buckets of ids that hold one of the
+    payslips are shuffled, with hot payslips salted.
     """
     n_payslips, lowest, highest = payslips.agg(F.count("*"), F.min("cliqnro"), F.max("cliqnro")).first()
     facts = facts.filter(F.col("cliqnro").between(lowest, highest))
     if n_payslips * len(payslips.columns) * _BYTES_PER_ID <= lookups.MAX_BROADCAST_BYTES:
         return facts.join(F.broadcast(payslips), "cliqnro")
+    bucket = F.shiftright("cliqnro", max((highest - lowest).bit_length() - _ID_BUCKET_BITS, 0))
+    occupied = F.broadcast(payslips.select(bucket.alias("_bucket")).distinct())
+    facts = facts.join(occupied, bucket == F.col("_bucket"), "left_semi")
     hot = HotKeys.find(facts, "cliqnro", spread_by=[], fraction=_FACTS_COUNTED)
     return salted_join(facts, payslips, ["cliqnro"], hot)
 

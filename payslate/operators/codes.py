@@ -8,32 +8,40 @@ from pyspark.sql import functions as F
 from payslate.functions.dates import OPEN_END
 from payslate.functions.text import ranked_code
 from payslate.operators.lookups import broadcast_if_small, keep_ids
-from payslate.operators.rules import constant_feeds, structure_feeds
-from payslate.operators.skew import HotKeys, salted_join
-from payslate.session import shuffle_width
+from payslate.operators.rules import constant_feeds
+from payslate.operators.skew import SAMPLED, HotKeys, salted_join
 
 
-def by_person(employees: DataFrame) -> DataFrame:
-    """Partition for the join with the assignments, which the aggregation after it can then reuse.
+def code_book(structure_codes: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every ``code`` (see :func:`ranked_code`) that can be fed, with its ``rank`` among them all, from 0.
 
-    The number of partitions is fixed because adaptive execution would size them for these narrow rows, not for
-    the dozen assignments that each is about to meet.
+    A structure's code has its ``estrnro``, and a constant its ``repnro`` and ``confnrocol``.
     """
-    return employees.repartition(shuffle_width(employees.sparkSession), "ternro")
+    of_structures = structure_codes.select("estrnro", ranked_code(F.col("nrocod")).alias("code"))
+    codes = of_structures.unionByName(constant_feeds(rules), allowMissingColumns=True)
+    ranks = codes.agg(F.sort_array(F.collect_set("code")).alias("all")).select(F.posexplode("all").alias("rank", "code"))
+    return broadcast_if_small(codes.join(ranks, "code"))
 
 
-def join_structures_as_of(employees: DataFrame, assignments: DataFrame, moment: str) -> DataFrame:
+def distinct_by_person(rows: DataFrame, column: str) -> DataFrame:
+    """The distinct ``ternro`` and non-null ``column``, such as a batch or a period's end, of ``rows``.
+
+    Grouping by the person alone leaves them partitioned as the join with the assignments needs them.
+    """
+    return rows.groupBy("ternro").agg(F.collect_set(column).alias(column)).withColumn(column, F.explode(column))
+
+
+def hot_in_assignments(assignments: DataFrame) -> HotKeys:
+    """The persons with so many assignments that joins have to spread them."""
+    return HotKeys.find(assignments, "ternro", spread_by=["estrnro", "htetdesde", "htethasta"], fraction=SAMPLED)
+
+
+def join_structures_as_of(employees: DataFrame, assignments: DataFrame, moment: str, hot: HotKeys) -> DataFrame:
     """Pair each row of ``employees`` with every assignment of that person in force at its ``moment``.
 
-    A date stands for its midnight, so an assignment is not in force in the evening of its last day. A result row
-    stands for ``n_assignments`` equal ones: where someone has very many, copies are merged before the join.
+    A date stands for its midnight, so an assignment is not in force in the evening of its last day.
     """
-    hot = HotKeys.find(assignments, "ternro", spread_by=["estrnro", "_from", "_to"])
-    if hot.pieces:
-        counted = assignments.groupBy(*assignments.columns).agg(F.count("*").alias("n_assignments"))
-    else:
-        counted = assignments.withColumn("n_assignments", F.lit(1))
-    spans = counted.withColumns(
+    spans = assignments.withColumns(
         {
             "_from": F.col("htetdesde").cast("timestamp_ntz"),
             "_to": F.coalesce("htethasta", F.lit(OPEN_END)).cast("timestamp_ntz"),
@@ -44,33 +52,33 @@ def join_structures_as_of(employees: DataFrame, assignments: DataFrame, moment:
     return paired.filter("_at BETWEEN _from AND _to").drop("_at", "_from", "_to")
 
 
-def join_structure_codes(assigned: DataFrame, structure_codes: DataFrame) -> DataFrame:
-    """One row per row of ``assigned`` and ``code`` of its structure. An unknown structure gives none."""
-    codes = structure_codes.select("estrnro", ranked_code(F.col("nrocod")).alias("code"))
-    return assigned.join(broadcast_if_small(codes), "estrnro")
+def join_structure_codes(assigned: DataFrame, book: DataFrame) -> DataFrame:
+    """One row per row of ``assigned`` and code of its structure. An unknown structure gives none."""
+    return assigned.join(book.select("estrnro", "code", "rank"), "estrnro")
 
 
-def join_constants(employees: DataFrame, rules: DataFrame) -> DataFrame:
+def join_constants(employees: DataFrame, book: DataFrame) -> DataFrame:
     """One row per row of ``employees`` and constant of its rule set."""
-    return employees.join(broadcast_if_small(constant_feeds(rules)), "repnro")
+    return employees.join(book.drop("estrnro"), "repnro")
 
 
 def union_code_sources(
-    employees: DataFrame, assignments: DataFrame, structure_codes: DataFrame, rules: DataFrame, moment: str
+    employees: DataFrame, assignments: DataFrame, feeds: DataFrame, book: DataFrame, moment: str, hot: HotKeys
 ) -> DataFrame:
-    """Every code that the rules feed to ``employees``, which has ``ternro``, ``repnro`` and ``moment``.
+    """Every code that the structure ``feeds`` and the constants give ``employees``: ``ternro, repnro`` and ``moment``.
 
-    Adds ``confnrocol``, ``code`` (see :func:`ranked_code`) and ``assigned``, which is false for a constant.
+    Adds ``confnrocol``, ``code``, ``rank`` and ``assigned``, which is false for a constant.
     """
-    feeds = broadcast_if_small(structure_feeds(rules))
-    in_force = join_structures_as_of(employees, keep_ids(assignments, feeds, "tenro"), moment)
-    assigned = join_structure_codes(in_force.join(feeds, ["repnro", "tenro"]), structure_codes)
-    columns = [*employees.columns, "confnrocol", "code"]
+    in_force = join_structures_as_of(employees, keep_ids(assignments, feeds, "tenro"), moment, hot)
+    assigned = join_structure_codes(in_force.join(feeds, ["repnro", "tenro"]), book)
+    columns = [*employees.columns, "confnrocol", "code", "rank"]
     return assigned.select(*columns, F.lit(True).alias("assigned")).unionByName(
-        join_constants(employees, rules).select(*columns, F.lit(False).alias("assigned"))
+        join_constants(employees, book).select(*columns, F.lit(False).alias("assigned"))
     )
 
 
-def resolve_code_slots(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+def resolve_code_slots(candidates: DataFrame, keys: Sequence[str], book: DataFrame) -> DataFrame:
     """``keys, confnrocol, valor``: each slot's greatest code as raw text. A constant competes like any other code."""
-    return candidates.groupBy(*keys, "confnrocol").agg(F.max("code")["raw"].alias("valor"))
+    texts = book.select("rank", F.col("code.raw").alias("valor")).distinct()
+    winners = candidates.groupBy(*keys, "confnrocol").agg(F.max("rank").alias("rank"))
+    return winners.join(texts, "rank").select(*keys, "confnrocol", "valor")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from payslate.functions.identity import TAX_ID_TYPE
 from payslate.functions.text import canonical_code
 from payslate.operators.lookups import broadcast_if_small, keep_ids
+from payslate.operators.skew import NO_HOT_KEYS, HotKeys, salted_join
 
 # The abbreviation of the document type that holds a private health contract's number.
 HEALTH_CONTRACT = "FUN"
@@ -16,9 +17,9 @@ def tax_ids(documents: DataFrame) -> DataFrame:
     return documents.filter(F.col("tidnro") == TAX_ID_TYPE).select("ternro", "nrodoc")
 
 
-def join_person_identity(persons: DataFrame, documents: DataFrame) -> DataFrame:
+def join_person_identity(persons: DataFrame, documents: DataFrame, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
     """One row per person and tax id row: a person without one cannot be declared, and one with two appears twice."""
-    return persons.join(tax_ids(documents), "ternro")
+    return salted_join(persons, tax_ids(documents), ["ternro"], NO_HOT_KEYS, hot)
 
 
 def join_nationality(persons: DataFrame, nationalities: DataFrame) -> DataFrame:

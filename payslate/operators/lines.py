@@ -1,15 +1,25 @@
-"""The lines of a declaration: one per payslip, and one more per leave of absence."""
+"""The lines of a declaration: one per payslip, and one more per leave of absence or exit."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payslate.functions.line_rules import HIRE, LEAVE, PLAIN
+from payslate.functions.line_rules import EXIT, HIRE, LEAVE, PLAIN
 from payslate.operators.ordered import number_rows, restore_order
-from payslate.operators.periods import EMPLOYEE_PERIOD, hires_in_periods, leaves_in_periods, leaves_spanning_periods
+from payslate.operators.periods import (
+    EMPLOYEE_PERIOD,
+    exits_in_periods,
+    hires_in_periods,
+    leaves_in_periods,
+    leaves_spanning_periods,
+)
 from payslate.operators.skew import NO_HOT_KEYS, HotKeys, salted_join
 
 # Employee, run and movement order a declaration. The other columns only make ties repeatable.
 LINE_ORDER = ["ternro", "pronro", "codmovper", "cliqnro", "fechadesde", "fechahasta", "nrodoc"]
+# Exit lines have only an end, so a declaration that has them orders all lines of a payslip by their end.
+LINE_ORDER_BY_END = ["ternro", "pronro", "codmovper", "cliqnro", "fechahasta", "fechadesde", "nrodoc"]
 
 
 def join_run_period(payslips: DataFrame, runs: DataFrame) -> DataFrame:
@@ -50,14 +60,20 @@ def join_leave_intervals(
     return salted_join(payslips, clipped, EMPLOYEE_PERIOD, hot_in_payslips, hot_in_leaves)
 
 
+def join_exits(payslips: DataFrame, exits: DataFrame, calendar: DataFrame, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
+    """One exit line, which ends on the exit date, per payslip and distinct exit date in its period."""
+    dated = exits_in_periods(exits, calendar).withColumnRenamed("bajfec", "fechahasta")
+    return salted_join(payslips, dated.withColumn("codmovper", F.lit(EXIT)), EMPLOYEE_PERIOD, hot)
+
+
 def append_leave_lines(lines: DataFrame, leave_lines: DataFrame) -> DataFrame:
     """All lines together. A leave line keeps the id of its payslip."""
     return lines.unionByName(leave_lines.select(*lines.columns))
 
 
-def number_report_lines(lines: DataFrame) -> DataFrame:
+def number_report_lines(lines: DataFrame, order: Sequence[str] = LINE_ORDER) -> DataFrame:
     """Add ``num_linea``, from 1 to N in each batch, without putting a batch on one task."""
-    return number_rows(lines, ["bpronro"], [name for name in LINE_ORDER if name in lines.columns], "num_linea")
+    return number_rows(lines, ["bpronro"], [name for name in order if name in lines.columns], "num_linea")
 
 
 def sort_report_lines(numbered: DataFrame) -> DataFrame:

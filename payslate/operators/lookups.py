@@ -31,13 +31,14 @@ def keep_ids(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """The ``rows`` whose integer ``column`` occurs in ``wanted``.
 
     A short list becomes a literal predicate, which prunes partitions and row groups or reaches the source
-    database. A long one is a semi-join.
+    database. A long one is a semi-join, of which only the range of the ids is pushed down.
     """
     wanted = wanted.select(column).filter(F.isnotnull(column))
     head = wanted.take(MAX_BROADCAST_ROWS + 1)
     ids = sorted({int(row[0]) for row in head})
     if len(head) > MAX_BROADCAST_ROWS or len(ids) > MAX_PUSHED_IDS:
-        return rows.join(wanted, column, "left_semi")
+        within_range = F.col(column).between(*wanted.agg(F.min(column), F.max(column)).first())
+        return rows.filter(within_range).join(wanted, column, "left_semi")
     return rows.filter(f"{column} IN ({', '.join(map(str, ids))})" if ids else "false")
 
 

@@ -28,6 +28,18 @@ def hires_in_periods(hires: DataFrame, calendar: DataFrame) -> DataFrame:
     return tagged.filter(_in_period("altfec")).groupBy(*EMPLOYEE_PERIOD).agg(F.min("altfec").alias("altfec"))
 
 
+def is_exit() -> Column:
+    """Whether a row of ``bajas`` names an employee and a last day that is not before the spell's first."""
+    return F.isnotnull("ternro") & F.isnotnull("bajfec") & (F.isnull("altfec") | (F.col("altfec") <= F.col("bajfec")))
+
+
+def exits_in_periods(exits: DataFrame, calendar: DataFrame) -> DataFrame:
+    """One row per employee, distinct exit date ``bajfec`` and period that holds it."""
+    dates = exits.filter(is_exit()).select("ternro", "bajfec").distinct()
+    tagged = dates.withColumn("period_month", month_of("bajfec")).join(calendar, "period_month")
+    return tagged.filter(_in_period("bajfec")).drop("period_month")
+
+
 def leaves_in_periods(leaves: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per leave and period that holds its start or its end. Leaves are neither merged nor repaired."""
     months = F.array_distinct(F.array(month_of("elfechadesde"), month_of("elfechahasta")))

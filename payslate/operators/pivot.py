@@ -1,8 +1,7 @@
 """From fed values to one wide row per employee.
 
-Each pivot is a single aggregation with one column per slot. Values are combined where they are read, only one
-row per employee is shuffled, and the number of joins and shuffles does not depend on the number of slots.
-The columns are wrapped in one struct, which later joins and sorts copy as a block instead of field by field.
+Values are combined where they are read, and the number of joins and shuffles does not depend on the number of slots.
+The slots are wrapped in one column, which later joins and sorts copy as a block instead of field by field.
 """
 
 from collections.abc import Sequence
@@ -10,35 +9,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payslate.functions.money import MONEY
+from payslate.operators.amounts import total_amount_slots
 
 
-def pivot_amount_slots(fed: DataFrame, keys: Sequence[str], slots: Sequence[int]) -> DataFrame:
-    """One row per ``keys`` with the signed sum of each slot, to be read with :func:`amount_in`.
-
-    Totals are summed as whole ten-thousandths. That is as exact as summing decimals and several times faster
-    when every row updates dozens of sums. A total beyond 9.2e14 overflows, as money itself does at 1e15.
-    """
-    totals = (F.expr(f"sum(IF(confnrocol = {slot}, units, NULL)) AS a{slot}") for slot in slots)
-    in_units = fed.withColumn("units", F.expr("CAST(value * 10000 AS bigint)"))
-    return in_units.groupBy(*keys).agg(F.struct(*totals).alias("amounts"))
+def pivot_amount_slots(fed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per ``keys`` with the exact total of each slot that was fed, to be read with :func:`amount_in`."""
+    by_slot = F.map_from_entries(F.collect_list(F.struct("confnrocol", "valor")))
+    return total_amount_slots(fed, keys).groupBy(*keys).agg(by_slot.alias("amounts"))
 
 
 def amount_in(slot: int) -> Column:
     """A slot's unsigned total in the result of :func:`pivot_amount_slots`; null if no amount was fed."""
-    return F.expr(f"CAST(abs(amounts.a{slot}) * 0.0001 AS {MONEY})")
+    return F.expr(f"amounts[{slot}]")
 
 
 def amounts_as_doubles(slots: Sequence[int]) -> Column:
     """Several such totals as an array of doubles for numerical work, with 0 where no amount was fed."""
-    units = F.array(*(f"amounts.a{slot}" for slot in slots))
-    return F.transform(units, lambda total: F.abs(F.coalesce(total, F.lit(0))) / 10000).alias("totals")
+    return F.array(*(F.expr(f"coalesce(double(amounts[{slot}]), 0D)") for slot in slots)).alias("totals")
 
 
-def pivot_code_slots(candidates: DataFrame, keys: Sequence[str], slots: Sequence[int]) -> DataFrame:
-    """One row per ``keys`` with the greatest code of each slot, to be read with :func:`code_in`."""
-    greatest = (F.expr(f"max(IF(confnrocol = {slot}, code, NULL)).raw AS c{slot}") for slot in slots)
-    return candidates.groupBy(*keys).agg(F.struct(*greatest).alias("codes"))
+def pivot_code_slots(candidates: DataFrame, keys: Sequence[str], slots: Sequence[int], book: DataFrame) -> DataFrame:
+    """One row per ``keys`` with the greatest code of each slot, to be read with :func:`code_in`.
+
+    The aggregation takes the greatest rank, which needs no sort, and only the winners are looked up in ``book``.
+    """
+    ranks = (F.expr(f"max(IF(confnrocol = {slot}, rank, NULL)) AS c{slot}") for slot in slots)
+    by_rank = book.agg(F.sort_array(F.collect_set("code"))["raw"]).scalar()
+    winners = candidates.groupBy(*keys).agg(*ranks).withColumn("by_rank", by_rank)
+    return winners.select(*keys, F.struct(*(F.expr(f"by_rank[c{slot}] AS c{slot}") for slot in slots)).alias("codes"))
 
 
 def code_in(slot: int) -> Column:

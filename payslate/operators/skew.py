@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from payslate.session import shuffle_width
 
 MIN_HOT_ROWS = 2_000
+# The share of a whole table that is counted when a job needs only part of it.
+SAMPLED = 0.05
 # A hot key is cut finer than strictly needed, because several of its pieces may land in one partition.
 _OVERSPLIT = 4
 _MAX_HOT_KEYS = 1_000

@@ -1,21 +1,23 @@
 """A set of report requests bound to the payroll tables: what they select, and the slots that it feeds."""
 
 from collections.abc import Collection, Sequence
-from functools import cached_property
+from copy import copy
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payslate.operators import amounts, codes, lines, requests
+from payslate.operators import amounts, codes, lines, pivot, requests
 from payslate.operators.identity import tax_ids
 from payslate.operators.lookups import broadcast_if_small, keep_ids
 from payslate.operators.periods import period_calendar
-from payslate.operators.rules import amount_feeds, for_slots
-from payslate.operators.skew import HotKeys
+from payslate.operators.rules import amount_feeds, for_slots, structure_feeds
+from payslate.operators.skew import SAMPLED, HotKeys
+from payslate.session import checkpoint, shared_property
 from payslate.sources.tables import PayrollTables, scan_payroll_tables
 
 # The person comes first because sorts compare a prefix of the first key, and batch ids are few.
 EMPLOYEE = ["ternro", "bpronro"]
+_END = "fecha_hasta"
 
 
 class Batches:
@@ -28,6 +30,7 @@ class Batches:
     def __init__(self, tables: PayrollTables, decoded: DataFrame):
         self.tables = tables
         self.decoded = decoded
+        self._run_sums: DataFrame | None = None
 
     @classmethod
     def of(cls, tables: PayrollTables, batch_ids: Sequence[int] | None = None, day_first: bool = True) -> "Batches":
@@ -44,69 +47,98 @@ class Batches:
         """The requests whose decoded fields meet ``condition``."""
         return Batches(self.tables, self.decoded.filter(condition))
 
+    def of_employees(self, employees: DataFrame) -> "Batches":
+        """The same requests over the payslips of just the ``ternro`` of ``employees``, whose rows come out the same."""
+        payslips = keep_ids(self.tables["cabliq"], employees.selectExpr("ternro AS empleado").distinct(), "empleado")
+        return Batches(self.tables.replacing(cabliq=checkpoint(payslips)), self.decoded)
+
+    def summed_once(self, slots: Collection[int]) -> "Batches":
+        """The same requests for several uses of just these amount slots, whose facts are summed per run right now."""
+        sums = self.fed_amounts(slots).groupBy(*EMPLOYEE, "pronro", "confnrocol").agg(F.sum("value").alias("value"))
+        summed = copy(self)
+        summed._run_sums = checkpoint(sums)
+        return summed
+
     def latest_id(self) -> int | None:
         """The highest id of a valid request, if there is one."""
-        return self.requests.agg(F.max("bpronro")).first()[0]
+        latest = self.requests.select("bpronro").orderBy(F.desc("bpronro")).first()
+        return latest and latest.bpronro
 
-    @cached_property
+    @shared_property
     def requests(self) -> DataFrame:
         """The valid requests, decoded."""
         return requests.valid_requests(self.decoded)
 
-    @cached_property
+    @shared_property
     def listed(self) -> DataFrame:
         """The runs that each request lists: ``bpronro, repnro, pronro``."""
         return broadcast_if_small(requests.listed_runs(self.requests))
 
-    @cached_property
+    @shared_property
     def rules(self) -> DataFrame:
         """The mapping rules of the rule sets in use."""
         return keep_ids(self.tables.rules, self.requests, "repnro")
 
-    @cached_property
+    @shared_property
     def runs(self) -> DataFrame:
         """The listed runs that are on record, with company and period."""
         return broadcast_if_small(keep_ids(self.tables.runs, self.listed, "pronro"))
 
-    @cached_property
+    @shared_property
     def calendar(self) -> DataFrame:
         """The periods of those runs by calendar month."""
         return period_calendar(self.runs)
 
-    @cached_property
+    @shared_property
     def selected(self) -> DataFrame:
         """The payslips that any request selects, each once: ``cliqnro, pronro, ternro``."""
         return requests.filter_run_list(self.tables.payslips, self.listed)
 
-    @cached_property
+    @shared_property
     def payslips(self) -> DataFrame:
         """The selected payslips, once per request: ``bpronro, repnro, cliqnro, pronro, ternro``."""
         return self.selected.join(self.listed, "pronro")
 
-    @cached_property
+    @shared_property
     def hot_in_payslips(self) -> HotKeys:
         """The employees with so many payslips that joins have to spread them."""
         return HotKeys.find(self.selected, "ternro", spread_by=["cliqnro"])
 
-    @cached_property
+    @shared_property
     def hot_in_leaves(self) -> HotKeys:
         """The same for leaves."""
-        return HotKeys.find(self.tables.leaves, "ternro", spread_by=["fechadesde", "fechahasta"])
+        return HotKeys.find(self.tables.leaves, "ternro", spread_by=["fechadesde", "fechahasta"], fraction=SAMPLED)
 
-    @cached_property
+    @shared_property
     def hot_in_tax_ids(self) -> HotKeys:
         """The same for tax id rows."""
-        return HotKeys.find(tax_ids(self.tables.documents), "ternro", spread_by=["nrodoc"])
+        return HotKeys.find(tax_ids(self.tables.documents), "ternro", spread_by=["nrodoc"], fraction=SAMPLED)
+
+    @shared_property
+    def hot_in_assignments(self) -> HotKeys:
+        """The same for assignments."""
+        return codes.hot_in_assignments(self.tables.assignments)
+
+    @shared_property
+    def code_book(self) -> DataFrame:
+        """Every code that the rule sets in use can feed, with its rank."""
+        return codes.code_book(self.tables.structure_codes, self.rules)
 
-    @cached_property
+    @shared_property
+    def structure_feeds(self) -> DataFrame:
+        """Which structure types feed the code slots under each rule set in use."""
+        return broadcast_if_small(structure_feeds(self.rules))
+
+    @shared_property
     def employees(self) -> DataFrame:
         """Each request's distinct employees: ``bpronro, ternro``."""
         return self.payslips.filter(F.isnotnull("ternro")).select(*EMPLOYEE).distinct()
 
-    @cached_property
+    @shared_property
     def employees_at_end(self) -> DataFrame:
         """Those employees with the request's rule set and end, ``repnro`` and ``fecha_hasta``."""
-        return codes.by_person(self.employees).join(self.requests.select("bpronro", "repnro", "fecha_hasta"), "bpronro")
+        employees = codes.distinct_by_person(self.payslips.filter(F.isnotnull("ternro")), "bpronro")
+        return employees.join(self.requests.select("bpronro", "repnro", _END), "bpronro")
 
     def feeds(self, slots: Collection[int] | None = None) -> DataFrame:
         """What feeds these amount slots, or all of them, under each rule set in use."""
@@ -122,6 +154,8 @@ class Batches:
 
     def fed_amounts(self, slots: Collection[int] | None = None) -> DataFrame:
         """Every signed ``value`` that a request's rule set feeds to these slots."""
+        if self._run_sums is not None:
+            return for_slots(self._run_sums, slots)
         feeds = self.feeds(slots)
         return amounts.feed_slots(self.facts(feeds), feeds, on=["repnro"])
 
@@ -131,24 +165,28 @@ class Batches:
 
     def fed_codes(self, slots: Collection[int] | None = None) -> DataFrame:
         """Every ``code`` that a request's rule set feeds to these slots at the request's end."""
-        tables, rules = self.tables, for_slots(self.rules, slots)
-        return codes.union_code_sources(
-            self.employees_at_end, tables.assignments, tables.structure_codes, rules, "fecha_hasta"
-        )
+        feeds, hot = for_slots(self.structure_feeds, slots), self.hot_in_assignments
+        employees, assignments = self.employees_at_end, self.tables.assignments
+        return for_slots(codes.union_code_sources(employees, assignments, feeds, self.code_book, _END, hot), slots)
 
     def codes(self, slots: Collection[int] | None = None) -> DataFrame:
         """The winning code per request, employee and slot."""
-        return codes.resolve_code_slots(self.fed_codes(slots), EMPLOYEE)
+        return codes.resolve_code_slots(self.fed_codes(slots), EMPLOYEE, self.code_book)
 
-    def lines(self, spanning_leaves: bool = False) -> DataFrame:
-        """Plain, hire and leave lines of every payslip whose run is on record, before persons are looked up."""
+    def wide_codes(self, slots: Sequence[int]) -> DataFrame:
+        """The winning codes of these slots in one row per request and employee."""
+        return pivot.pivot_code_slots(self.fed_codes(slots), EMPLOYEE, slots, self.code_book)
+
+    def lines(self, spanning_leaves: bool = False, exits: bool = False) -> DataFrame:
+        """Plain, hire, leave and, if wanted, exit lines of every payslip whose run is on record, without persons."""
         payslips = lines.join_run_period(self.selected, self.runs)
         marked = lines.mark_hires(payslips, self.tables.hires, self.calendar, self.hot_in_payslips)
         on_leave = lines.join_leave_intervals(
             payslips, self.tables.leaves, self.calendar, self.hot_in_payslips, self.hot_in_leaves, spanning_leaves
         )
-        return (
-            lines.append_leave_lines(lines.seed_report_lines(marked), on_leave)
-            .join(self.listed, "pronro")
-            .select("bpronro", "ternro", "cliqnro", "codmovper", "pronro", "empnro", "fechadesde", "fechahasta")
-        )
+        found = lines.append_leave_lines(lines.seed_report_lines(marked), on_leave)
+        if exits:
+            leaving = lines.join_exits(payslips, self.tables.exits, self.calendar, self.hot_in_payslips)
+            found = found.unionByName(leaving, allowMissingColumns=True)
+        columns = ["bpronro", "ternro", "cliqnro", "codmovper", "pronro", "empnro", "fechadesde", "fechahasta"]
+        return found.join(self.listed, "pronro").select(*columns)

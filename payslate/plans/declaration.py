@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payslate.operators.identity import join_health_document, join_nationality, join_person_identity
-from payslate.operators.lines import number_report_lines, sort_report_lines
-from payslate.operators.pivot import pivot_amount_slots, pivot_code_slots
+from payslate.operators.lines import LINE_ORDER, LINE_ORDER_BY_END, number_report_lines, sort_report_lines
+from payslate.operators.pivot import pivot_amount_slots
 from payslate.operators.skew import salted_join
 from payslate.plans.batches import EMPLOYEE, Batches
 from payslate.plans.layout import Field, amount_slots, code_slots, project_report_layout, report_fields
@@ -29,11 +29,18 @@ def build_declaration(batches: Batches, options: DeclarationOptions = ESTABLISHE
 
 def declaration_with_payslips(batches: Batches, options: DeclarationOptions = ESTABLISHED) -> DataFrame:
     """The declaration with one more column, ``cliqnro``, that traces each row to its payslip."""
-    fields = report_fields(options)
-    filled = _with_slots(lambda: number_report_lines(declared_lines(batches, options)), batches, options, fields)
+    fields, order = report_fields(options), LINE_ORDER_BY_END if options.exit_lines else LINE_ORDER
+    filled = _with_slots(lambda: number_report_lines(declared_lines(batches, options), order), batches, options, fields)
     return project_report_layout(sort_report_lines(_with_heading(filled, batches)), fields, options, keep=["cliqnro"])
 
 
+def unnumbered_declaration(batches: Batches, options: DeclarationOptions = ESTABLISHED) -> DataFrame:
+    """All columns but the line number, in no order, which saves sorting the lines."""
+    fields = [field for field in report_fields(options) if field.name != "num_linea"]
+    filled = _with_slots(lambda: declared_lines(batches, options), batches, options, fields)
+    return project_report_layout(_with_heading(filled, batches), fields, options)
+
+
 def build_section(batches: Batches, names: Sequence[str], options: DeclarationOptions = ESTABLISHED) -> DataFrame:
     """Some fields of the declaration beside each line's batch, employee, payslip and movement.
 
@@ -54,15 +61,16 @@ def declared_lines(batches: Batches, options: DeclarationOptions = ESTABLISHED)
         lambda: batches.calendar,
     ]
     persons, in_payslips, in_leaves, in_tax_ids, _ = run_together(batches.selected.sparkSession, measurements)
-    lines = batches.lines(options.full_leave_overlap)
-    return salted_join(lines, persons, ["ternro"], in_payslips | in_leaves, in_tax_ids)
+    lines = batches.lines(options.full_leave_overlap, options.exit_lines)
+    identified = join_person_identity(persons, batches.tables.documents, in_tax_ids)
+    return salted_join(lines, identified, ["ternro"], in_payslips | in_leaves, in_tax_ids)
 
 
 def _persons(tables: PayrollTables, options: DeclarationOptions) -> DataFrame:
     persons = join_nationality(tables.persons, tables.nationalities)
     if options.match_health_document:
         persons = join_health_document(persons, tables.documents, tables.document_types)
-    return join_person_identity(persons, tables.documents)
+    return persons
 
 
 def _with_slots(
@@ -71,10 +79,10 @@ def _with_slots(
     """Join lines to the slots that ``fields`` read. Lines, codes and amounts are prepared side by side."""
     steps = [make_lines]
     if codes := code_slots(fields):
-        steps.append(lambda: pivot_code_slots(batches.fed_codes(codes), EMPLOYEE, codes))
+        steps.append(lambda: batches.wide_codes(codes))
     if amounts := amount_slots(fields):
         total_by = [*EMPLOYEE, "pronro"] if options.totals_per_run else EMPLOYEE
-        steps.append(lambda: pivot_amount_slots(batches.fed_amounts(amounts), total_by, amounts))
+        steps.append(lambda: pivot_amount_slots(batches.fed_amounts(amounts), total_by))
     lines, *pivots = run_together(batches.selected.sparkSession, steps)
     hot = batches.hot_in_payslips | batches.hot_in_leaves | batches.hot_in_tax_ids
     for pivot in pivots:

@@ -43,6 +43,7 @@ class Field:
     amounts: tuple[int, ...] = ()
     codes: tuple[int, ...] = ()
     first_line_only: bool = False
+    keeps_time: bool = False
 
 
 def _movement() -> Column:
@@ -57,6 +58,11 @@ def _copied(name: str, type: str, column: str) -> Field:
     return Field(name, type, lambda _: F.col(column))
 
 
+def _movement_date(name: str) -> Field:
+    """A date of the line's movement. It keeps its time of day where the source has one."""
+    return Field(name, "date", lambda _: F.col(name), keeps_time=True)
+
+
 def _constant(name: str, type: str, value: int | str | None) -> Field:
     return Field(name, type, lambda _: F.lit(value))
 
@@ -135,8 +141,8 @@ FIELDS = (
     _amount("DiasTrab", 13),
     Field("TipoDeLinea", "int", lambda options: line_rules.classify_line(_movement(), options.hire_is_first_line)),
     _copied("CodmovPer", "int", "codmovper"),
-    _copied("fechadesde", "date", "fechadesde"),
-    _copied("fechahasta", "date", "fechahasta"),
+    _movement_date("fechadesde"),
+    _movement_date("fechahasta"),
     Field("TramoAsigFam", "string", lambda _: line_rules.decode_allowance_bracket(amount_in(18)), amounts=(18,)),
     _amount("NumCargasSim", 19),
     _amount("NumCargasMat", 20),
@@ -237,6 +243,8 @@ FIELDS = (
 _OWN_INDEMNITY = _amount("AportIndem", 33)
 
 REPORT_SCHEMA = ", ".join(f"{field.name} {field.type}" for field in FIELDS)
+# A store takes declarations from sources with and without times of day, so it keeps movement dates as timestamps.
+STORED_SCHEMA = ", ".join(f"{field.name} {'timestamp_ntz' if field.keeps_time else field.type}" for field in FIELDS)
 AMOUNT_SLOTS = sorted({slot for field in (*FIELDS, _OWN_INDEMNITY) for slot in field.amounts})
 CODE_SLOTS = sorted({slot for field in FIELDS for slot in field.codes})
 
@@ -268,4 +276,5 @@ def project_report_layout(
 
 @cache
 def _column(field: Field, options: DeclarationOptions) -> Column:
-    return line_rules.default_missing_slots(field.value(options), field.default).cast(field.type).alias(field.name)
+    value = line_rules.default_missing_slots(field.value(options), field.default)
+    return (value if field.keeps_time else value.cast(field.type)).alias(field.name)

@@ -16,6 +16,7 @@ class DeclarationOptions:
         hire_is_first_line: Let a hire line be its payslip's main line, so that it keeps the main-line amounts.
         totals_per_run: Total each run on its own instead of showing the batch's total on every payslip.
         pad_period: Write periods with a two-digit month.
+        exit_lines: Add a line of movement 2 for each exit in a payslip's period, from the table ``bajas``.
         insured_regime: The pension regime whose members' unemployment insurance is declared.
     """
 
@@ -25,6 +26,7 @@ class DeclarationOptions:
     hire_is_first_line: bool = False
     totals_per_run: bool = False
     pad_period: bool = False
+    exit_lines: bool = False
     insured_regime: str = "IPS"
 
 

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from payslate.functions.dates import month_of
 from payslate.functions.money import slot_total
+from payslate.operators import codes
 from payslate.operators.amounts import feed_slots, signed_slot_sums, union_amount_sources
-from payslate.operators.codes import by_person, resolve_code_slots, union_code_sources
 from payslate.operators.lookups import broadcast_if_small
 from payslate.operators.requests import STANDARD_RULE_SET
-from payslate.operators.rules import amount_feeds, for_slots
+from payslate.operators.rules import amount_feeds, for_slots, structure_feeds
 from payslate.operators.skew import HotKeys, salted_join
 from payslate.plans.layout import TAXABLE_INCOME
 from payslate.sources.tables import PayrollTables, scan_payroll_tables
@@ -73,14 +73,15 @@ class Payroll:
 
     def with_code(self, payslips: DataFrame, slot: int, name: str) -> DataFrame:
         """Add ``name``: the employee's code in ``slot`` on the last day of the payslip's run, or null."""
-        tables, keys = self.tables, ["ternro", "profecfin"]
-        employees = by_person(self.dated_payslips.select(*keys).distinct()).withColumn("repnro", F.lit(self.rule_set))
-        candidates = union_code_sources(
-            employees, tables.assignments, tables.structure_codes, self._rules([slot]), "profecfin"
+        keys, rules, assignments = ["ternro", "profecfin"], self._rules([slot]), self.tables.assignments
+        employees = codes.distinct_by_person(self.dated_payslips, "profecfin").withColumn("repnro", F.lit(self.rule_set))
+        feeds, book = broadcast_if_small(structure_feeds(rules)), codes.code_book(self.tables.structure_codes, rules)
+        candidates = codes.union_code_sources(
+            employees, assignments, feeds, book, "profecfin", codes.hot_in_assignments(assignments)
         )
-        codes = resolve_code_slots(candidates, keys).select(*keys, F.col("valor").alias(name))
-        hot = HotKeys.find(tables.payslips, "ternro", spread_by=["cliqnro"])
-        return salted_join(payslips, codes, keys, hot, how="left")
+        winners = codes.resolve_code_slots(candidates, keys, book).select(*keys, F.col("valor").alias(name))
+        hot = HotKeys.find(self.tables.payslips, "ternro", spread_by=["cliqnro"])
+        return salted_join(payslips, winners, keys, hot, how="left")
 
     def incomes(self, keys: Sequence[str]) -> DataFrame:
         """Positive taxable ``income`` per ``keys``, which may name ``ternro``, ``empnro``, ``month`` and ``year``."""

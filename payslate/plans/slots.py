@@ -26,7 +26,7 @@ def resolve_code_slots(spark: SparkSession, folder: str) -> DataFrame:
 def pivot_amount_slots(spark: SparkSession, folder: str) -> DataFrame:
     """One row per request and employee with the declaration's 58 amount slots, before line rules and defaults."""
     batches = Batches.in_folder(spark, folder)
-    wide = pivot.pivot_amount_slots(batches.fed_amounts(AMOUNT_SLOTS), EMPLOYEE, AMOUNT_SLOTS)
+    wide = pivot.pivot_amount_slots(batches.fed_amounts(AMOUNT_SLOTS), EMPLOYEE)
     columns = (pivot.amount_in(slot).alias(f"a{slot}") for slot in AMOUNT_SLOTS)
     return batches.employees.join(wide, EMPLOYEE, "left").select("bpronro", "ternro", *columns)
 
@@ -34,7 +34,7 @@ def pivot_amount_slots(spark: SparkSession, folder: str) -> DataFrame:
 def pivot_code_slots(spark: SparkSession, folder: str) -> DataFrame:
     """One row per request and employee with the declaration's 12 code slots, before defaults."""
     batches = Batches.in_folder(spark, folder)
-    wide = pivot.pivot_code_slots(batches.fed_codes(CODE_SLOTS), EMPLOYEE, CODE_SLOTS)
+    wide = batches.wide_codes(CODE_SLOTS)
     columns = (pivot.code_in(slot).alias(f"c{slot}") for slot in CODE_SLOTS)
     return batches.employees.join(wide, EMPLOYEE, "left").select("bpronro", "ternro", *columns)
 
@@ -77,10 +77,10 @@ def structures_as_of(spark: SparkSession, folder: str) -> DataFrame:
     codes = tables.structure_codes.groupBy("estrnro").agg(F.sort_array(F.collect_set("nrocod")).alias("codes"))
     key = ["bpronro", "ternro", "tenro", "estrnro"]
     return (
-        join_structures_as_of(batches.employees_at_end, assignments, "fecha_hasta")
+        join_structures_as_of(batches.employees_at_end, assignments, "fecha_hasta", batches.hot_in_assignments)
         .join(types, ["repnro", "tenro"])
         .groupBy(*key)
-        .agg(F.sum("n_assignments").alias("n_assignments"), F.min("htetdesde").alias("since"))
+        .agg(F.count("*").alias("n_assignments"), F.min("htetdesde").alias("since"))
         .join(broadcast_if_small(codes), "estrnro", "left")
         .select(*key, "n_assignments", "since", F.coalesce("codes", F.array()).alias("codes"))
     )

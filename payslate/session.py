@@ -4,6 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -68,3 +70,13 @@ def run_together(spark: SparkSession, steps: Sequence[Callable]) -> list:
     with ThreadPoolExecutor(len(steps)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in started]
+
+
+class shared_property(cached_property):
+    """A cached property that is computed once even where steps that run together ask for it at the same time."""
+
+    def __get__(self, instance, owner=None):
+        if instance is None:
+            return self
+        with vars(instance).setdefault(f"_{self.attrname}_lock", Lock()):
+            return super().__get__(instance, owner)

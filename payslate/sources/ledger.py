@@ -4,10 +4,10 @@ Overwriting partitions in place can fail halfway, and cannot empty a partition.
 a folder of its own, and it counts only once the ledger, a small Parquet table beside the rows, has its entry::
 
     rows/load=00000002-9f1c0b7e/bpronro=7008/part-....parquet
-    ledger/load=00000002-9f1c0b7e/part-....parquet
+    ledger/load=00000002-51d2a8c0/part-....parquet
 
-Stored files are never changed or removed. Appends and replacements may run side by side; merges need a single
-writer, because each one starts from the rows that it finds.
+Now and then, what still holds of the older entries is copied to one file under ``summary``, so that a read opens only
+a few. Stored files are never changed or removed. Appends and replacements may run side by side.
 """
 
 from collections.abc import Callable
@@ -16,12 +16,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from payslate.operators.lookups import broadcast_if_small, keep_ids, small_frame
-from payslate.session import checkpoint
-from payslate.sources.files import loads_in, next_load
+from payslate.operators.lookups import MAX_PUSHED_IDS, broadcast_if_small, small_frame
+from payslate.sources.files import loads_in, matching_paths, next_load
 
 _APPEND, _REPLACE, _RECEIPT = "append", "replace", "receipt"
-_LEDGER_SCHEMA = "action string, id bigint"
+_ENTRY_SCHEMA = "action string, id bigint, folder string, committed string"
+# So many of the latest entries are never summarised, as some may still be being written. Twice as many start a summary.
+_RECENT_ENTRIES = 16
+# So many loads of one level of an upsert table are folded into one of the next.
+_LOADS_PER_FOLD = 8
 
 
 class LedgerTable:
@@ -35,72 +38,81 @@ class LedgerTable:
 
     def append(self, rows: DataFrame, parts: DataFrame) -> None:
         """Add ``rows`` and record the partitions in ``parts`` as written, even those without rows."""
-        self._load(rows, self._entries(_APPEND, parts.select(self.part)))
+        self.load(rows, append=parts.select(self.part))
 
     def replace(self, rows: DataFrame, parts: DataFrame, receipts: DataFrame | None = None) -> None:
-        """Make ``rows`` the content of the partitions in ``parts``. A partition without rows becomes empty.
+        """Make ``rows`` the content of the partitions in ``parts``. A partition without rows becomes empty."""
+        self.load(rows, replace=parts.select(self.part), receipt=receipts)
 
-        ``receipts`` is one column of ids of the inputs that this load has consumed. They are recorded in the
-        same step as the rows, which lets a job skip what it has already counted.
-        """
-        entries = self._entries(_REPLACE, parts.select(self.part))
-        self._load(rows, entries if receipts is None else entries.union(self._entries(_RECEIPT, receipts)))
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], receipts: DataFrame | None = None
-    ) -> None:
-        """Upsert ``changes``, which hold one row per key, rewriting only the partitions that they touch.
+    def load(self, rows: DataFrame, **ids: DataFrame | None) -> None:
+        """Write ``rows`` with one column of ids each for the partitions to ``append`` to and to ``replace``.
 
-        ``combine`` reduces the stored rows and the changes together to one row per key.
+        ``receipt`` has the ids of the inputs that this load has consumed. They are recorded in the same step as the
+        rows, which lets a job skip what it has already counted.
         """
-        changes = checkpoint(changes)
-        parts = broadcast_if_small(changes.select(self.part).distinct())
-        stored = keep_ids(self.read(), parts, self.part)
-        # The stored rows lead the union so that it runs in this session: a stream's own has no adaptive execution.
-        together = stored.unionByName(changes)
-        merged = together if stored.isEmpty() else combine(together)
-        self.replace(merged.hint("rebalance", self.part), parts, receipts)
+        self._summarise_if_due()
+        folder = next_load(self.spark, f"{self.path}/rows")
+        rows.to(StructType.fromDDL(self.schema)).write.partitionBy(self.part).parquet(f"{self.path}/rows/load={folder}")
+
+        committed, entries = next_load(self.spark, f"{self.path}/ledger"), small_frame(self.spark, [], _ENTRY_SCHEMA)
+        for action, named in ids.items():
+            if named is not None:
+                entries = entries.union(named.select(F.lit(action), named[0], F.lit(folder), F.lit(committed)))
+        self._write_entries(entries, f"ledger/load={committed}")
 
     def read(self) -> DataFrame:
-        """The current rows. Only loads that still hold some are listed, and their replaced partitions are pruned."""
-        live = (
-            self._partition_versions()
-            .groupBy("load")
-            .agg(F.count("*").alias("n_parts"), F.collect_list(F.when(F.col("superseded"), F.col("id"))).alias("gone"))
-            .filter("size(gone) < n_parts")
-            .collect()
-        )
-        rows = self._read_loads("rows", sorted(entry.load for entry in live), self.schema)
-        if hidden := [f"'{entry.load}/{part}'" for entry in live for part in entry.gone]:
-            rows = rows.filter(f"concat(load, '/', {self.part}) NOT IN ({', '.join(hidden)})")
+        """The current rows. Only loads that still hold some are listed, and their replaced partitions are left out."""
+        versions = broadcast_if_small(_mark_superseded(self._entries()).filter(F.col("action") != _RECEIPT))
+        live = sorted(entry.folder for entry in versions.filter("NOT superseded").select("folder").distinct().collect())
+        rows = self._read_loads("rows", live, self.schema)
+
+        gone = versions.filter(F.col("superseded") & F.col("folder").isin(live)).selectExpr("concat(folder, '/', id)")
+        version, few = F.concat_ws("/", "load", self.part), gone.take(MAX_PUSHED_IDS + 1)
+        if len(few) > MAX_PUSHED_IDS:
+            rows = rows.join(gone, version == gone[0], "left_anti")
+        elif few:
+            rows = rows.filter(~version.isin([entry[0] for entry in few]))
         return rows.select(*StructType.fromDDL(self.schema).names)
 
     def written_parts(self) -> DataFrame:
         """Every partition that a finished load has named, as one column ``part``."""
-        return self._ledger().filter(F.col("action") != _RECEIPT).select(F.col("id").alias(self.part)).distinct()
+        return self._entries().filter(F.col("action") != _RECEIPT).select(F.col("id").alias(self.part)).distinct()
 
     def receipts(self, name: str) -> DataFrame:
         """The ids of all consumed inputs, as one column ``name``."""
-        return self._ledger().filter(F.col("action") == _RECEIPT).select(F.col("id").alias(name))
+        return self._entries().filter(F.col("action") == _RECEIPT).select(F.col("id").alias(name))
 
     def superseded_folders(self) -> list[str]:
         """The partition folders that later loads have replaced, for a retention policy to dispose of."""
-        old = self._partition_versions().filter("superseded").collect()
-        return [f"{self.path}/rows/load={entry.load}/{self.part}={entry.id}" for entry in old]
-
-    def _load(self, rows: DataFrame, entries: DataFrame) -> None:
-        load = "load=" + next_load(self.spark, f"{self.path}/{{rows,ledger}}")
-        rows.to(StructType.fromDDL(self.schema)).write.partitionBy(self.part).parquet(f"{self.path}/rows/{load}")
-        # A single file, so that the entry appears all at once.
-        entries.coalesce(1).write.option("maxRecordsPerFile", 0).parquet(f"{self.path}/ledger/{load}")
-
-    def _partition_versions(self) -> DataFrame:
-        """One row per ``load`` and partition ``id`` that it wrote; ``superseded`` if a later load has replaced it."""
-        replaced_in = F.max(F.when(F.col("action") == _REPLACE, F.col("load"))).over(Window.partitionBy("id"))
-        return self._ledger().filter(F.col("action") != _RECEIPT).withColumn("superseded", F.col("load") < replaced_in)
-
-    def _ledger(self) -> DataFrame:
-        return self._read_loads("ledger", loads_in(self.spark, f"{self.path}/ledger"), _LEDGER_SCHEMA)
+        old = _mark_superseded(self._read_loads("ledger", self.entry_names(), _ENTRY_SCHEMA)).filter("superseded")
+        return [f"{self.path}/rows/load={entry.folder}/{self.part}={entry.id}" for entry in old.toLocalIterator()]
+
+    def entry_names(self) -> list[str]:
+        """The names of the ledger's entries, oldest first."""
+        return loads_in(self.spark, f"{self.path}/ledger")
+
+    def _entries(self) -> DataFrame:
+        summary, recent = self._entry_files()
+        summarised = self._read_loads("summary", summary, _ENTRY_SCHEMA)
+        return summarised.union(self._read_loads("ledger", recent, _ENTRY_SCHEMA)).drop("load")
+
+    def _entry_files(self) -> tuple[list[str], list[str]]:
+        """The latest finished summary, if any, which is named after the last entry in it, and the entries since."""
+        finished = matching_paths(self.spark, f"{self.path}/summary/load=*/*.parquet")
+        summary = [path.split("/")[-2].removeprefix("load=") for path in finished[-1:]]
+        return summary, [name for name in self.entry_names() if [name] > summary]
+
+    def _summarise_if_due(self) -> None:
+        if len(recent := self._entry_files()[1]) >= 2 * _RECENT_ENTRIES:
+            last = recent[-_RECENT_ENTRIES - 1]
+            older = _mark_superseded(self._entries().filter(F.col("committed") <= last))
+            live = F.bool_or((F.col("action") != _RECEIPT) & ~F.col("superseded")).over(Window.partitionBy("folder"))
+            needed = older.withColumn("live", live).filter("live OR NOT superseded")
+            self._write_entries(needed.drop("live", "superseded"), f"summary/load={last}")
+
+    def _write_entries(self, entries: DataFrame, folder: str) -> None:
+        # A single file, so that the entries appear all at once.
+        entries.coalesce(1).write.option("maxRecordsPerFile", 0).parquet(f"{self.path}/{folder}")
 
     def _read_loads(self, folder: str, loads: list[str], schema: str) -> DataFrame:
         base, schema = f"{self.path}/{folder}", f"{schema}, load string"
@@ -109,6 +121,41 @@ class LedgerTable:
         reader = self.spark.read.schema(schema).option("basePath", base)
         return reader.parquet(*(f"{base}/load={load}" for load in loads))
 
-    @staticmethod
-    def _entries(action: str, ids: DataFrame) -> DataFrame:
-        return ids.toDF("id").select(F.lit(action).alias("action"), F.col("id").cast("bigint"))
+
+class UpsertTable:
+    """A keyed table whose writes cost as much as the changes, not as the table. It needs a single writer.
+
+    Changes are appended, and ``combine`` reduces all versions of a key to one when the table is read. Every few loads
+    are folded into one of the next level, so that a read meets few versions and a row is seldom rewritten.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame]):
+        self._levels = LedgerTable(spark, path, f"{schema}, level int", part="level")
+        self._combine = combine
+
+    def merge(self, changes: DataFrame, receipts: DataFrame | None = None) -> None:
+        """Upsert ``changes``, and record with them the ``receipts`` of the inputs that they come from."""
+        spark, number, level = self._levels.spark, len(self._levels.entry_names()) + 1, 0
+        while number % _LOADS_PER_FOLD ** (level + 1) == 0:
+            level += 1
+        stored = self._levels.read() if level else small_frame(spark, [], self._levels.schema)
+        # The stored rows lead the union so that it runs in this session: a stream's own has no adaptive execution.
+        together = stored.filter(F.col("level") < level).drop("level").unionByName(changes)
+        rows = self._combine(together).withColumn("level", F.lit(level))
+        self._levels.load(rows, append=spark.range(level, level + 1), replace=spark.range(level), receipt=receipts)
+
+    def read(self) -> DataFrame:
+        """One row per key."""
+        versions = self._levels.read().drop("level")
+        return self._combine(versions) if len(self._levels.entry_names()) > 1 else versions
+
+    def receipts(self, name: str) -> DataFrame:
+        """The ids of all consumed inputs, as one column ``name``."""
+        return self._levels.receipts(name)
+
+
+def _mark_superseded(entries: DataFrame) -> DataFrame:
+    """Add whether a later load has replaced the entry's partition. A receipt is never superseded."""
+    replaced_in = F.max(F.when(F.col("action") == _REPLACE, F.col("committed"))).over(Window.partitionBy("id"))
+    is_older = F.col("committed") < F.coalesce(replaced_in, F.lit(""))
+    return entries.withColumn("superseded", (F.col("action") != _RECEIPT) & is_older)

@@ -47,12 +47,27 @@ SCHEMAS = {
     "acu_liq": _schema(cliqnro=_ID, acunro=_INT, almonto=_MONEY),
 }
 
+# The tables that late filings change.
+AMENDABLE = ("detliq", "acu_liq", "emp_lic", "his_estructura")
+# Two more tables, which only some jobs read: the ends of employment spells, and late filings.
+FURTHER_SCHEMAS = {
+    "bajas": _schema(empleado=_ID, altfec=_DATE, bajfec=_DATE),
+    "novedad": _schema(
+        novnro=_ID,
+        novfec=TimestampNTZType(),
+        novtabla=_TEXT,
+        novaccion=_TEXT,
+        **{field.name: field.dataType for table in AMENDABLE for field in SCHEMAS[table]},
+    ),
+}
+ALL_SCHEMAS = SCHEMAS | FURTHER_SCHEMAS
+
 # The other tables have no key: their rows may repeat, and each repeat counts.
 KEYS = {"batch_proceso": "bpronro", "proceso": "pronro", "tercero": "ternro", "cabliq": "cliqnro"}
 
 
 class SchemaError(ValueError):
-    """An input lacks a declared column, or holds it in a type that cannot be read without loss."""
+    """An input is missing, lacks a declared column, or holds it in a type that cannot be read without loss."""
 
 
 def conform(frame: DataFrame, table: str) -> DataFrame:
@@ -63,7 +78,7 @@ def conform(frame: DataFrame, table: str) -> DataFrame:
     """
     found = {field.name.lower(): field.dataType for field in frame.schema}
     columns = []
-    for field in SCHEMAS[table]:
+    for field in ALL_SCHEMAS[table]:
         declared, actual = field.dataType, found.get(field.name)
         if actual is None:
             raise SchemaError(f"{table} has no column {field.name}")

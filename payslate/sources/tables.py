@@ -1,12 +1,23 @@
 """The payroll inputs as one object, wherever they are stored."""
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, partial, reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payslate.sources.schemas import SCHEMAS, conform
+from payslate.session import run_together
+from payslate.sources.schemas import ALL_SCHEMAS, SCHEMAS, SchemaError, conform
+
+# The payroll system's own database has sixteen tables: these six hold what ``tercero`` and ``catalogo`` do here.
+PERSON_TABLES = {"empleado": ("ternro", "terape", "terape2", "ternom"), "tercero": ("ternro", "tersex", "nacionalnro")}
+CODE_LISTS = {
+    "concepto": ("concnro", "conccod"),
+    "estr_cod": ("estrnro", "nrocod"),
+    "tipodocu": ("tidnro", "tidsigla"),
+    "nacionalidad": ("nacionalnro", "nacionaldefault"),
+}
 
 
 class PayrollTables:
@@ -22,9 +33,14 @@ class PayrollTables:
     def __getitem__(self, table: str) -> DataFrame:
         return self._read(table)
 
+    def verify(self, *tables: str) -> None:
+        """Open these tables, by default all twelve, so that a job meets any ``SchemaError`` before it writes."""
+        names = tables or tuple(SCHEMAS)
+        run_together(self[names[0]].sparkSession, [partial(self._read, table) for table in names])
+
     def replacing(self, **frames: DataFrame) -> "PayrollTables":
         """The same inputs with some tables swapped, for instance for one delivery of a stream."""
-        if unknown := frames.keys() - SCHEMAS.keys():
+        if unknown := frames.keys() - ALL_SCHEMAS.keys():
             raise KeyError(f"not payroll tables: {sorted(unknown)}")
         return PayrollTables(lambda table: conform(frames[table], table) if table in frames else self[table])
 
@@ -78,6 +94,11 @@ class PayrollTables:
         """Hire dates: ``ternro, altfec``."""
         return self._by_person("fases")
 
+    @property
+    def exits(self) -> DataFrame:
+        """Ends of employment spells, from the further table ``bajas``: ``ternro, altfec, bajfec``."""
+        return self._by_person("bajas")
+
     @property
     def leaves(self) -> DataFrame:
         """Leaves of absence: ``ternro, elfechadesde, elfechahasta``."""
@@ -110,23 +131,56 @@ class PayrollTables:
         return self["catalogo"].filter(F.isnotnull(key)).select(key, value).distinct()
 
 
-def scan_payroll_tables(spark: SparkSession, folder: str, verify: bool = False) -> PayrollTables:
-    """Open ``<folder>/<table>.parquet``, each a file or a folder of files, with the declared schemas.
+def open_tables(stored: Callable[[str], DataFrame], separate_lists: bool = False) -> PayrollTables:
+    """The payroll tables that ``stored`` opens by name. A missing table or column or an unfit type raises.
 
-    With ``verify``, the stored schema is read first and a missing column or unfit type raises ``SchemaError``.
-    Without it Parquet reads a missing column as nulls.
+    With ``separate_lists`` the source has the payroll system's own sixteen tables: names in ``empleado``, and
+    ``concepto``, ``estr_cod``, ``tipodocu`` and ``nacionalidad`` in place of ``catalogo``.
     """
 
+    def existing(table: str) -> DataFrame:
+        try:
+            return stored(table)
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+                raise SchemaError(f"there is no table {table}") from error
+            raise
+
+    def part(table: str, columns: tuple[str, ...]) -> DataFrame:
+        rows = existing(table)
+        if missing := set(columns) - set(map(str.lower, rows.columns)):
+            raise SchemaError(f"{table} has no column {min(missing)}")
+        return rows.select(*columns)
+
     def read(table: str) -> DataFrame:
-        path = table_path(folder, table)
-        return conform(spark.read.parquet(path), table) if verify else spark.read.schema(SCHEMAS[table]).parquet(path)
+        if separate_lists and table == "catalogo":
+            lists = (part(*entry) for entry in CODE_LISTS.items())
+            return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), lists)
+        if separate_lists and table == "tercero":
+            names, persons = (part(*entry) for entry in PERSON_TABLES.items())
+            return names.join(persons, "ternro")
+        return existing(table)
+
+    return PayrollTables(lambda table: conform(read(table), table))
+
+
+def scan_payroll_tables(spark: SparkSession, folder: str, separate_lists: bool = False) -> PayrollTables:
+    """Open ``<folder>/<table>.parquet``, each a file or a folder of files. A folder without files is an empty table."""
+
+    def stored(table: str) -> DataFrame:
+        try:
+            return spark.read.parquet(table_path(folder, table))
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA" and table in ALL_SCHEMAS:
+                return spark.read.schema(ALL_SCHEMAS[table]).parquet(table_path(folder, table))
+            raise
 
-    return PayrollTables(read)
+    return open_tables(stored, separate_lists)
 
 
-def scan_catalog_tables(spark: SparkSession, database: str) -> PayrollTables:
+def scan_catalog_tables(spark: SparkSession, database: str, separate_lists: bool = False) -> PayrollTables:
     """Open the payroll tables of a database in Spark's catalog."""
-    return PayrollTables(lambda table: conform(spark.table(f"{database}.{table}"), table))
+    return open_tables(lambda table: spark.table(f"{database}.{table}"), separate_lists)
 
 
 def table_path(folder: str, table: str) -> str:

@@ -1,19 +1,16 @@
 """Each person's latest structure of every type, kept current from a stream of assignment changes."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from payslate.analytics.assignments import PERSON_AND_TYPE, is_complete_assignment
 from payslate.session import new_workspace
-from payslate.sources.ledger import LedgerTable
+from payslate.sources.ledger import LedgerTable, UpsertTable
 from payslate.streaming.job import StreamingJob
 
-# Persons are spread over this many partitions. The number is part of the stored table's layout.
-BUCKETS = 32
-
-_COLUMNS = "ternro bigint, tenro int, estrnro bigint, htetdesde date, htethasta date"
-
 
 class CurrentAssignments(StreamingJob):
     """Upserts the assignment with the latest start per person and type, and sets incomplete rows aside.
@@ -22,14 +19,18 @@ class CurrentAssignments(StreamingJob):
     """
 
     @property
-    def table(self) -> LedgerTable:
+    def table(self) -> UpsertTable:
         """The stored assignments."""
-        return LedgerTable(self.spark, f"{self.target}/current", f"{_COLUMNS}, bucket int", part="bucket")
+        return UpsertTable(self.spark, f"{self.target}/current", self._columns, _latest)
 
     @property
     def quarantine(self) -> LedgerTable:
         """The rows set aside, by the micro-batch in which they came."""
-        return LedgerTable(self.spark, f"{self.target}/quarantine", f"{_COLUMNS}, epoch bigint", part="epoch")
+        return LedgerTable(self.spark, f"{self.target}/quarantine", f"{self._columns}, epoch bigint", part="epoch")
+
+    @cached_property
+    def _columns(self) -> str:
+        return self.tables().assignments.schema.toDDL()
 
     def writer(self) -> DataStreamWriter:
         return self.arriving("his_estructura").writeStream.foreachBatch(self.apply)
@@ -38,12 +39,11 @@ class CurrentAssignments(StreamingJob):
         """Merge one micro-batch of changes."""
         incomplete = changes.filter(~is_complete_assignment()).withColumn("epoch", F.lit(epoch))
         self.quarantine.replace(incomplete, self.epoch_id(epoch))
-        complete = changes.filter(is_complete_assignment()).withColumn("bucket", F.pmod(F.hash("ternro"), BUCKETS))
-        self.table.merge(_latest(complete), _latest)
+        self.table.merge(changes.filter(is_complete_assignment()))
 
     def result(self) -> DataFrame:
         """One assignment per person and type."""
-        return self.table.read().drop("bucket")
+        return self.table.read()
 
 
 def _latest(assignments: DataFrame) -> DataFrame:

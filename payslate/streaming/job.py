@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from payslate.sources.schemas import SCHEMAS
 from payslate.sources.tables import PayrollTables, scan_payroll_tables, table_path
 
 # State that never expires outgrows the heap, so it is kept in RocksDB unless the session chooses otherwise.
@@ -52,8 +51,8 @@ class StreamingJob(ABC):
         return self.result()
 
     def arriving(self, table: str) -> DataFrame:
-        """The rows of ``table`` as a stream, in its declared schema."""
-        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", _ANY_AGE)
+        """The rows of ``table`` as a stream, in its declared schema, which the files so far have to fit."""
+        reader = self.spark.readStream.schema(self.tables()[table].schema).option("maxFileAge", _ANY_AGE)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
         # A stream cannot follow a single file by name, but a glob matches a file and a folder alike.

@@ -1,52 +1,71 @@
 """Leaves of absence as they are filed. A leave that is sent twice counts once, however long after."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from payslate.functions.dates import days_covered
 from payslate.operators.lines import join_leave_intervals, join_run_period
-from payslate.operators.lookups import broadcast_if_small
-from payslate.operators.periods import period_calendar
+from payslate.operators.lookups import broadcast_if_small, keep_ids
+from payslate.operators.periods import PERIOD, leaves_in_periods, period_calendar
 from payslate.operators.skew import HotKeys
-from payslate.session import new_workspace
-from payslate.sources.ledger import LedgerTable
+from payslate.session import checkpoint, new_workspace
+from payslate.sources.ledger import LedgerTable, UpsertTable
 from payslate.streaming.job import StreamingJob
 
 WINDOW_WEEKS = 4
 
-_LINE_SCHEMA = "cliqnro bigint, empleado bigint, elfechadesde date, elfechahasta date, fechadesde date, fechahasta date"
+_LINE_DATES = ["elfechadesde", "elfechahasta", "fechadesde", "fechahasta"]
 _WINDOW_FIGURES = ["n_leaves", "n_open", "leave_days"]
 
 
 class LeaveLines(StreamingJob):
     """Appends a clipped line for every new leave and payslip whose period holds the leave's start or end."""
 
+    @cached_property
+    def table(self) -> LedgerTable:
+        """The stored lines, by the micro-batch in which they came. They have times of day if the source has any."""
+        types = {kind for table in ("emp_lic", "proceso") for _, kind in self.tables()[table].dtypes}
+        moment = "timestamp_ntz" if "timestamp_ntz" in types else "date"
+        columns = ["cliqnro bigint", "empleado bigint", *(f"{name} {moment}" for name in _LINE_DATES), "epoch bigint"]
+        return LedgerTable(self.spark, f"{self.target}/lines", ", ".join(columns), part="epoch")
+
     def writer(self) -> DataStreamWriter:
+        self.tables().verify("proceso", "cabliq")
+        return self.arriving("emp_lic").dropDuplicates().writeStream.foreachBatch(self.add)
+
+    def add(self, leaves: DataFrame, epoch: int) -> None:
+        """Store the lines of a micro-batch of new leaves, in place of any from an earlier attempt at it."""
+        lines = self.lines_of(checkpoint(leaves.withColumnRenamed("empleado", "ternro")))
+        self.table.replace(lines.withColumn("epoch", F.lit(epoch)), self.epoch_id(epoch))
+
+    def lines_of(self, leaves: DataFrame) -> DataFrame:
+        """The lines of some leaves. Only the payslips of the runs whose periods they touch are read."""
         tables = self.tables()
         runs = broadcast_if_small(tables.runs)
-        leaves = self.arriving("emp_lic").dropDuplicates().withColumnRenamed("empleado", "ternro")
-        hot = HotKeys.find(tables.payslips, "ternro", spread_by=["cliqnro"])
-        return (
-            join_leave_intervals(join_run_period(tables.payslips, runs), leaves, period_calendar(runs), hot)
-            .selectExpr("cliqnro", "ternro AS empleado", "elfechadesde", "elfechahasta", "fechadesde", "fechahasta")
-            .writeStream.format("parquet")
-            .option("path", f"{self.target}/lines")
-        )
+        calendar = period_calendar(runs)
+        touched = runs.join(leaves_in_periods(leaves, calendar).select(*PERIOD).distinct(), PERIOD)
+        payslips = keep_ids(tables.payslips, touched, "pronro")
+        hot = HotKeys.find(payslips, "ternro", spread_by=["cliqnro"])
+        hot_in_leaves = HotKeys.find(leaves, "ternro", spread_by=["elfechadesde", "elfechahasta"])
+        lines = join_leave_intervals(join_run_period(payslips, runs), leaves, calendar, hot, hot_in_leaves)
+        return lines.selectExpr("cliqnro", "ternro AS empleado", *_LINE_DATES)
 
     def result(self) -> DataFrame:
         """The stored lines, with the leave's own dates and the clipped ones."""
-        return self.spark.read.schema(_LINE_SCHEMA).parquet(f"{self.target}/lines")
+        return self.table.read().drop("epoch")
 
 
 class LeaveWindows(StreamingJob):
     """Counts the leaves that start in sliding windows of four weeks, one beginning every Monday."""
 
     @property
-    def table(self) -> LedgerTable:
+    def table(self) -> UpsertTable:
         """The stored windows."""
-        schema = "year int, window_start date, n_leaves bigint, n_open bigint, leave_days bigint"
-        return LedgerTable(self.spark, f"{self.target}/windows", schema, part="year")
+        schema = "window_start date, n_leaves bigint, n_open bigint, leave_days bigint"
+        return UpsertTable(self.spark, f"{self.target}/windows", schema, self._latest)
 
     def writer(self) -> DataStreamWriter:
         # Date arithmetic, because event-time windows over dates would shift with the session's time zone.
@@ -63,9 +82,8 @@ class LeaveWindows(StreamingJob):
                 F.count_if(F.isnull("elfechahasta")).alias("n_open"),
                 F.sum(F.greatest(days_covered("elfechadesde", "elfechahasta"), F.lit(0))).alias("leave_days"),
             )
-            .withColumn("year", F.year("window_start"))
             .writeStream.outputMode("update")
-            .foreachBatch(lambda updates, _epoch: self.table.merge(updates, self._latest))
+            .foreachBatch(lambda updates, _epoch: self.table.merge(updates))
         )
 
     def result(self) -> DataFrame:
@@ -76,7 +94,7 @@ class LeaveWindows(StreamingJob):
     @staticmethod
     def _latest(versions: DataFrame) -> DataFrame:
         """A window's figures only grow, so their maxima are the latest and a repeat changes nothing."""
-        return versions.groupBy("year", "window_start").agg(*(F.max(name).alias(name) for name in _WINDOW_FIGURES))
+        return versions.groupBy("window_start").agg(*(F.max(name).alias(name) for name in _WINDOW_FIGURES))
 
 
 def stream_leave_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,13 +23,15 @@ class RequestQueue(StreamingJob):
     """
 
     options: DeclarationOptions = ESTABLISHED
+    day_first: bool = True
 
     def writer(self) -> DataStreamWriter:
+        self.tables().verify()
         return self.arriving("batch_proceso").writeStream.foreachBatch(self.declare)
 
     def declare(self, requests: DataFrame, _epoch: int) -> None:
         """Declare the valid ``requests`` and set the others aside."""
-        batches = Batches.of(self.tables().replacing(batch_proceso=requests))
+        batches = Batches.of(self.tables().replacing(batch_proceso=requests), day_first=self.day_first)
         ReportStore(self.spark, self.target).replace(batches, self.options)
 
     def result(self) -> DataFrame:

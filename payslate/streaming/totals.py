@@ -6,48 +6,69 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from payslate.functions.money import GRAND_TOTAL, MONEY, grand_total, grand_total_or_zero
 from payslate.operators.amounts import feed_slots, semi_join_facts, union_amount_sources
+from payslate.operators.lookups import keep_ids
 from payslate.plans.payroll import Payroll
-from payslate.session import new_workspace
-from payslate.sources.ledger import LedgerTable
+from payslate.session import checkpoint, new_workspace
+from payslate.sources.ledger import LedgerTable, UpsertTable
 from payslate.streaming.job import StreamingJob
 
 _SLOT = ["pronro", "ternro", "confnrocol"]
+_FIGURES = f"n_values bigint, signed_total {GRAND_TOTAL}"
 
 
 class SlotTotals(StreamingJob):
     """Keeps slot totals per run and employee under the standard rule set.
 
-    The stored table is the only state. It holds signed sums, so a reversal offsets its original whenever it comes,
-    and it is partitioned by run, so a micro-batch rewrites only the runs that it has facts for.
+    The stored table holds signed sums, so a reversal offsets its original whenever it comes. A fact whose payslip is
+    not on record yet waits in a table of its own, and counts in the micro-batch that brings the payslip.
     """
 
     @property
-    def table(self) -> LedgerTable:
+    def table(self) -> UpsertTable:
         """The stored totals."""
-        schema = f"pronro bigint, ternro bigint, confnrocol int, n_values bigint, signed_total {GRAND_TOTAL}"
-        return LedgerTable(self.spark, f"{self.target}/totals", schema, part="pronro")
+        schema = f"pronro bigint, ternro bigint, confnrocol int, {_FIGURES}"
+        return UpsertTable(self.spark, f"{self.target}/totals", schema, lambda rows: _add_up(rows, _SLOT))
+
+    @property
+    def early(self) -> LedgerTable:
+        """The sums of the facts that came before their payslip, by the micro-batch in which they came."""
+        schema = f"cliqnro bigint, confnrocol int, {_FIGURES}, epoch bigint"
+        return LedgerTable(self.spark, f"{self.target}/early", schema, part="epoch")
 
     def writer(self) -> DataStreamWriter:
+        self.tables().verify("confrep", "catalogo")
         facts = union_amount_sources(self.arriving("detliq"), self.arriving("acu_liq"))
-        return facts.writeStream.foreachBatch(self.add)
+        return facts.unionByName(self.arriving("cabliq"), allowMissingColumns=True).writeStream.foreachBatch(self.add)
 
-    def add(self, facts: DataFrame, epoch: int) -> None:
-        """Add a micro-batch of details and accumulators to the totals, unless they already include it."""
+    def add(self, arrivals: DataFrame, epoch: int) -> None:
+        """Add a micro-batch of facts and payslips to the totals, unless they already include it."""
         if not self.table.receipts("epoch").filter(F.col("epoch") == epoch).isEmpty():
             return
-        tables = self.tables()
-        fed = feed_slots(semi_join_facts(facts, tables.payslips.dropna()), Payroll(tables).feeds())
-        changes = self._add_up(fed.withColumnsRenamed({"copies": "n_values", "value": "signed_total"}))
-        self.table.merge(changes, self._add_up, receipts=self.epoch_id(epoch))
+        fed = feed_slots(arrivals.filter("cliqnro IS NOT NULL"), Payroll(self.tables()).feeds())
+        fed = fed.withColumnsRenamed({"copies": "n_values", "value": "signed_total"})
+        sums = checkpoint(_add_up(fed, ["cliqnro", "confnrocol"]))
+        payslips = self.payslips_of(sums)
+        new_payslips = arrivals.filter("is_detail IS NULL").selectExpr("cliqnro", "pronro", "empleado AS ternro")
+        matched = semi_join_facts(sums, payslips)
+        if not (waiting := self.early.read().filter(F.col("epoch") < epoch).drop("epoch")).isEmpty():
+            matched = matched.unionByName(semi_join_facts(waiting, new_payslips))
+
+        unmatched = sums.join(payslips, "cliqnro", "left_anti")
+        self.early.replace(unmatched.withColumn("epoch", F.lit(epoch)), self.epoch_id(epoch))
+        self.table.merge(matched.dropna(subset=_SLOT).drop("cliqnro"), receipts=self.epoch_id(epoch))
+
+    def payslips_of(self, facts: DataFrame) -> DataFrame:
+        """The payslips on record that some facts name. Their ids, or else the range of those, reach the scan."""
+        return keep_ids(self.tables().payslips, facts.select("cliqnro").distinct(), "cliqnro")
 
     def result(self) -> DataFrame:
         """``pronro, ternro, confnrocol``, the number of values fed and their unsigned total ``valor``."""
         return self.table.read().select(*_SLOT, "n_values", F.abs("signed_total").cast(MONEY).alias("valor"))
 
-    @staticmethod
-    def _add_up(rows: DataFrame) -> DataFrame:
-        totals = F.sum("n_values").alias("n_values"), grand_total("signed_total").alias("signed_total")
-        return rows.groupBy(*_SLOT).agg(*totals)
+
+def _add_up(rows: DataFrame, keys: list[str]) -> DataFrame:
+    totals = F.sum("n_values").alias("n_values"), grand_total("signed_total").alias("signed_total")
+    return rows.groupBy(*keys).agg(*totals)
 
 
 class RunControlTotals(StreamingJob):
@@ -58,10 +79,10 @@ class RunControlTotals(StreamingJob):
     """
 
     @property
-    def table(self) -> LedgerTable:
+    def table(self) -> UpsertTable:
         """The stored totals of every matched payslip."""
         schema = f"pronro bigint, cliqnro bigint, n_details bigint, credits {GRAND_TOTAL}, debits {GRAND_TOTAL}"
-        return LedgerTable(self.spark, f"{self.target}/payslips", schema, part="pronro")
+        return UpsertTable(self.spark, f"{self.target}/payslips", schema, self._latest)
 
     def writer(self) -> DataStreamWriter:
         details = self.arriving("detliq").select("cliqnro", "dlimonto", F.lit(True).alias("is_detail"))
@@ -78,7 +99,7 @@ class RunControlTotals(StreamingJob):
             )
             .filter("pronro IS NOT NULL AND n_details > 0")
             .writeStream.outputMode("update")
-            .foreachBatch(lambda updates, _epoch: self.table.merge(updates, self._latest))
+            .foreachBatch(lambda updates, _epoch: self.table.merge(updates))
         )
 
     def result(self) -> DataFrame:

@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from payslate.queries import find_queries
 from payslate.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import deliver, rows_of
 
 
 @pytest.fixture(scope="session")
@@ -35,9 +35,17 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample payroll at the scales sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def result_of(spark, tmp_path):
+    """A function that runs a ready-made query on the given rows of some tables and returns its rows, sorted."""
+    return lambda query, **tables: rows_of(find_queries()[query](spark, deliver(tmp_path / "tables", **tables)))
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the end of the test."""

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+from payslate.sources.schemas import ALL_SCHEMAS, SCHEMAS
 from tests.support import read_tables
 
 MARCH = ("2024-03-01", "2024-03-31")
@@ -48,6 +49,11 @@ def march_payroll() -> dict[str, list[tuple]]:
     }
 
 
+def request(batch: int, runs: str, end: str = "31/03/2024", payroll_type: int = 1) -> tuple:
+    """A row of ``batch_proceso`` that asks for these runs of company 1 from the first of March."""
+    return batch, f"Demo@{runs}@1@01/03/2024@{end}@{payroll_type}"
+
+
 def catalogue(concepts=(), structures=(), document_types=(), nationalities=()) -> list[tuple]:
     """The four code lists as rows of ``catalogo``."""
     lists = (concepts, structures, document_types, nationalities)
@@ -57,13 +63,19 @@ def catalogue(concepts=(), structures=(), document_types=(), nationalities=()) -
 
 def extended(tables: dict[str, list[tuple]], **more_rows) -> dict[str, list[tuple]]:
     """``tables`` with further rows."""
-    return {table: [*rows, *more_rows.get(table, [])] for table, rows in tables.items()}
+    return {table: [*tables.get(table, []), *more_rows.get(table, [])] for table in tables | more_rows}
+
+
+def filing(number: int, moment: str | None, table: str, action: str | None, row: tuple) -> tuple:
+    """A row of ``novedad`` that adds ``row`` to ``table`` or removes it."""
+    filed = dict(zip(SCHEMAS[table].names, row, strict=True))
+    return number, moment, table, action, *(filed.get(name) for name in ALL_SCHEMAS["novedad"].names[4:])
 
 
 def rough_payroll(sample: Path) -> dict[str, list[tuple]]:
     """A sample payroll with repeats, a null in every column that allows one, and rows on the edges of every rule."""
     tables = read_tables(sample)
-    for table in ("confrep", "ter_doc", "fases", "emp_lic", "his_estructura", "detliq", "acu_liq"):
+    for table in ("confrep", "ter_doc", "fases", "emp_lic", "his_estructura", "detliq", "acu_liq", "bajas"):
         picked = tables[table][::7]
         blanked = [(*row[: n % len(row)], None, *row[n % len(row) + 1 :]) for n, row in enumerate(picked)]
         tables[table] += picked[::3] + blanked
@@ -129,6 +141,19 @@ def rough_payroll(sample: Path) -> dict[str, list[tuple]]:
             (typo, 900, 9202, "2024-09-09", "2024-09-01"),
             (typo, 900, 9202, "2101-01-01", None),
         ],
+        bajas=[
+            *[(one, None, "2024-09-08"), (one, "2024-09-08", "2024-09-08"), (one, None, "2024-09-30")],
+            *[(twin, "2024-10-01", "2024-09-15"), (typo, "2024-07-10", "2024-08-31"), (None, None, "2024-09-15")],
+        ],
+        novedad=[
+            filing(8_000_001, "2025-01-02 08:00", "acu_liq", "remove", (5_000_000, 1, -700)),
+            *[filing(8_000_002, "2025-01-01 08:00", "acu_liq", "add", (5_000_000, 1, -700))] * 2,
+            filing(8_000_003, "2025-01-02 08:00", "acu_liq", "add", (5_000_000, 1, -700)),
+            filing(8_000_004, "2025-01-03 08:00", "detliq", "remove", (5_000_001, 9101, None, None)),
+            filing(8_000_005, "2025-01-03 08:00", "emp_lic", "remove", (twin, "2024-09-30", None)),
+            filing(8_000_006, None, "acu_liq", "add", (5_000_002, 1, 5)),
+            filing(8_000_007, "2025-01-04 08:00", "acu_liq", None, (5_000_002, 1, 5)),
+        ],
         cabliq=payslips,
         detliq=[(payslip, *amount) for payslip, _, _ in payslips for amount in amounts],
         acu_liq=[(payslip, number, -700) for payslip, _, _ in payslips for number in (1, 7, 8)],

@@ -15,7 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from payslate.crosscheck import crosscheck_sql
-from payslate.sources.schemas import SCHEMAS
+from payslate.sources.schemas import ALL_SCHEMAS, SCHEMAS
+from payslate.sources.tables import PayrollTables
 
 
 def arrow_table(schema: StructType, rows) -> pa.Table:
@@ -41,7 +42,7 @@ def frame(spark, schema: str | StructType, rows) -> DataFrame:
 
 def deliver(folder: Path, **rows_by_table) -> str:
     """Add one file to each named table in ``folder``. A table that does not exist yet is created, if need be empty."""
-    for table, schema in SCHEMAS.items():
+    for table, schema in ALL_SCHEMAS.items():
         path = Path(folder) / f"{table}.parquet"
         if table in rows_by_table or not path.exists():
             path.mkdir(parents=True, exist_ok=True)
@@ -51,7 +52,19 @@ def deliver(folder: Path, **rows_by_table) -> str:
 
 def read_tables(folder: Path) -> dict[str, list[tuple]]:
     """The rows of all payroll tables in a small data set."""
-    return {table: _tuples(pq.read_table(folder / f"{table}.parquet")) for table in SCHEMAS}
+    return {table: _tuples(pq.read_table(folder / f"{table}.parquet")) for table in ALL_SCHEMAS}
+
+
+def sixteen_tables(tables: PayrollTables) -> dict[str, DataFrame]:
+    """The twelve tables as the payroll system's own database has them."""
+    return {table: tables[table] for table in SCHEMAS if table != "catalogo"} | {
+        "empleado": tables.persons.select("ternro", "terape", "terape2", "ternom"),
+        "tercero": tables.persons.select("ternro", "tersex", "nacionalnro"),
+        "concepto": tables.concepts,
+        "estr_cod": tables.structure_codes,
+        "tipodocu": tables.document_types,
+        "nacionalidad": tables.nationalities,
+    }
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
@@ -68,7 +81,7 @@ def plan_of(result: DataFrame) -> str:
 def run_sql(folder: Path | str, sql: str) -> pa.Table:
     """Run ``sql`` in DuckDB over the payroll tables in ``folder``."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        for table in ALL_SCHEMAS:
             connection.register(table, pq.read_table(f"{folder}/{table}.parquet"))
         return connection.sql(sql).to_arrow_table()
 

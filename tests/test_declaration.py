@@ -1,13 +1,15 @@
 """The declaration against expectations worked out by hand."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from payslate import Batches, DeclarationOptions, build_declaration, build_section, scan_payroll_tables
-from payslate.operators import lookups, skew
+from payslate.operators import codes, lookups, skew
+from payslate.plans import batches
 from payslate.plans.layout import AMOUNT_SLOTS, CODE_SLOTS, REPORT_SCHEMA
 from tests.payrolls import extended, march_payroll
 from tests.support import assert_matches_sql, deliver, frame, plan_of, rows_of
@@ -114,6 +116,8 @@ def test_leaves_change_no_amount_on_the_other_lines(march, declaration):
 
 def test_hot_employees_and_oversized_control_tables_change_nothing(spark, tmp_path, monkeypatch, settings):
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 5)
+    monkeypatch.setattr(batches, "SAMPLED", 1.0)
+    monkeypatch.setattr(codes, "SAMPLED", 1.0)
     monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
@@ -152,3 +156,12 @@ def test_more_slots_take_no_more_joins(march):
     few = build_section(march, ["renta_imp", "diastrab", "reg_pre", "codmut"])
     many = build_section(march, few.columns[4:] + "rentaimponibleafp cotizobligafp renttotimp centrocosto".split())
     assert plan_of(many).count("Join") == plan_of(few).count("Join")
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_the_pivot_is_exact_up_to_the_greatest_amount(result_of, settings, ansi):
+    settings({"spark.sql.ansi.enabled": ansi})
+    huge, greatest = 950_000_000_000_000, Decimal("999999999999999.9999")
+    more = [(1, 1, huge), (2, 1, huge), (2, 1, -huge), (3, 1, greatest - 1000)]
+    rows = result_of("pivot_amount_slots", **extended(march_payroll(), acu_liq=more))
+    assert [row[:3] for row in rows[:3]] == [(7, 1, huge + 1000), (7, 2, 1000), (7, 3, greatest)]

@@ -1,11 +1,12 @@
 """What the batch jobs store, and what they leave alone, across reruns, bad input and failures."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from payslate import Batches, Payroll, ReportStore, declare_batch, scan_payroll_tables
+from payslate import Batches, DeclarationOptions, Payroll, ReportStore, declare_batch, scan_payroll_tables
 from payslate.cli import main
 from payslate.jobs.backfill import backfill, backfill_progress
 from payslate.jobs.declare import MalformedRequestError, line_counts
@@ -50,6 +51,28 @@ def test_a_rerun_appends_the_batch_again_and_reports_unusable_values_once(spark,
     ]
 
 
+def test_issues_follow_their_batch_from_a_backfill_to_its_correction(spark, tmp_path, march, store):
+    flawed = deliver(tmp_path / "flawed", **extended(march_payroll(), ter_doc=[(6, 1, "made up"), (7, 1, "made up")]))
+    backfill(Batches.in_folder(spark, flawed), store)
+    assert rows_of(store.issues.read(), "bpronro", "ternro") == [(7, 6), (8, 7)]
+    declare_batch(spark, 7, march, store.path, replace=True)
+    assert rows_of(store.issues.read(), "bpronro", "ternro") == [(8, 7)]
+
+
+def test_exits_get_lines_of_their_own_and_unusable_ones_are_set_aside(spark, tmp_path, store):
+    exits = [(3, None, "2024-03-31"), (3, "2020-01-01", "2024-03-31"), (1, None, "2024-04-01")]
+    unusable = [(2, "2024-03-10", "2024-03-09"), (None, None, "2024-03-09"), (4, None, None)]
+    batches = Batches.in_folder(spark, deliver(tmp_path / "source", **march_payroll(), bajas=exits + unusable))
+    store.replace(batches, DeclarationOptions(exit_lines=True, hire_is_first_line=True))
+    columns = "num_linea CodmovPer TipoDeLinea fechahasta RentaImponibleAFP CotizObligAFP".split()
+    assert rows_of(store.report.read().filter("ternro = 3"), *columns) == [
+        (3, 0, 0, None, 1000, 100),
+        (4, 2, 1, datetime(2024, 3, 31), 1000, 0),
+        (5, 3, 1, datetime(2024, 3, 5), 400, 0),
+    ]
+    assert rows_of(spark.read.parquet(store.quarantine_of("bajas")), "ternro") == [(None,), (2,), (4,)]
+
+
 def test_stored_files_hold_their_lines_in_order(spark, tmp_path, store):
     tables = extended(march_payroll(), cabliq=[(payslip, 10, 1 + payslip % 5) for payslip in range(100, 400)])
     store.append(Batches.in_folder(spark, deliver(tmp_path / "source", **tables)))
@@ -131,7 +154,7 @@ def test_loading_again_replaces_the_tables_unless_a_key_is_broken(spark, tmp_pat
 def test_loading_keeps_timestamps(spark, tmp_path, march):
     hires = frame(spark, "empleado bigint, altfec timestamp_ntz", [(1, "2024-03-31 09:00")])
     stored = load_tables(spark, scan_payroll_tables(spark, march).replacing(fases=hires), str(tmp_path / "tables"))
-    assert rows_of(scan_payroll_tables(spark, stored, verify=True)["fases"]) == rows_of(hires)
+    assert rows_of(scan_payroll_tables(spark, stored)["fases"]) == rows_of(hires)
 
 
 def test_yearly_totals_count_each_run_once_whatever_happens_to_the_deliveries(spark, tmp_path):

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from payslate import scan_catalog_tables, scan_payroll_tables
 from payslate.session import shared_folder
+from payslate.sources import ledger
 from payslate.sources.delimited import read_delimited, write_delimited
-from payslate.sources.ledger import LedgerTable
+from payslate.sources.ledger import LedgerTable, UpsertTable
 from payslate.sources.schemas import SchemaError, conform
 from tests.support import frame, rows_of
 
@@ -32,10 +33,10 @@ def test_conform_widens_reorders_and_drops_extra_columns(spark):
         ("cliqnro bigint, acunro int, almonto decimal(19,6)", "almonto is decimal"),
     ],
 )
-def test_a_verified_scan_names_the_unfit_column(spark, tmp_path, schema, message):
+def test_a_scan_names_the_unfit_column(spark, tmp_path, schema, message):
     frame(spark, schema, []).write.parquet(str(tmp_path / "acu_liq.parquet"))
     with pytest.raises(SchemaError, match=message):
-        scan_payroll_tables(spark, str(tmp_path), verify=True)["acu_liq"]
+        scan_payroll_tables(spark, str(tmp_path))["acu_liq"]
 
 
 def test_tables_can_come_from_the_catalog(spark):
@@ -104,12 +105,38 @@ class TestLedgerTable:
         table.replace(good, good)
         assert rows_of(table.read()) == [(1, 99)]
 
-    def test_a_merge_rewrites_only_the_partitions_that_it_touches(self, spark, table, rows):
+    def test_a_read_after_many_loads_opens_few_ledger_files(self, spark, table, rows, monkeypatch):
+        monkeypatch.setattr(ledger, "_RECENT_ENTRIES", 2)
+        monkeypatch.setattr(ledger, "MAX_PUSHED_IDS", 0)
+        table.append(rows((1, 0), (2, 20)), rows((1, 0), (2, 0), (3, 0)))
+        for number in range(1, 11):
+            table.replace(rows((1, number)), rows((1, 0)), receipts=spark.range(number, number + 1))
+        assert rows_of(table.read()) == [(1, 10), (2, 20)]
+        assert rows_of(table.written_parts()) == [(1,), (2,), (3,)]
+        assert rows_of(table.receipts("id")) == [(number,) for number in range(1, 11)]
+        assert len(table.receipts("id").inputFiles()) <= 5
+        assert len(table.superseded_folders()) == 10
+
+
+class TestUpsertTable:
+    @pytest.fixture
+    def table(self, spark, tmp_path):
         def add_up(versions):
-            return versions.groupBy("part").agg(F.sum("value").cast("int").alias("value"))
+            return versions.groupBy("id").agg(F.sum("value").alias("value"))
+
+        return UpsertTable(spark, str(tmp_path), "id bigint, value bigint", add_up)
 
-        table.merge(rows((1, 10), (2, 20)), add_up, receipts=spark.range(1))
-        table.merge(rows((2, 1), (3, 30)), add_up, receipts=spark.range(1, 2))
-        assert rows_of(table.read()) == [(1, 10), (2, 21), (3, 30)]
+    def test_a_small_merge_writes_only_its_own_rows(self, spark, tmp_path, table):
+        table.merge(spark.range(1_000).selectExpr("id", "10 AS value"), receipts=spark.range(1))
+        table.merge(spark.range(995, 1_005).selectExpr("id", "1 AS value"), receipts=spark.range(1, 2))
+        assert rows_of(table.read().groupBy("value").count()) == [(1, 5), (10, 995), (11, 5)]
         assert rows_of(table.receipts("id")) == [(0,), (1,)]
-        assert len(table.superseded_folders()) == 1
+        assert spark.read.parquet(f"{tmp_path}/rows").count() == 1_010
+
+    def test_loads_are_folded_so_that_a_read_meets_few(self, spark, table, monkeypatch):
+        monkeypatch.setattr(ledger, "_LOADS_PER_FOLD", 2)
+        monkeypatch.setattr(ledger, "_RECENT_ENTRIES", 2)
+        for number in range(1, 12):
+            table.merge(frame(spark, "id bigint, value bigint", [(0, number)]))
+        assert rows_of(table.read()) == [(0, 66)]
+        assert len(table.read().inputFiles()) == 3

@@ -14,7 +14,7 @@ from payslate.streaming.leaves import LeaveLines, LeaveWindows
 from payslate.streaming.requests import RequestQueue
 from payslate.streaming.totals import RunControlTotals, SlotTotals
 from tests.payrolls import extended, march_payroll
-from tests.support import assert_matches_sql, deliver, rows_of, stopped_before_commit
+from tests.support import assert_matches_sql, deliver, frame, plan_of, rows_of, stopped_before_commit
 
 
 def untidy_payroll():
@@ -71,6 +71,27 @@ def test_a_stop_during_a_merge_loses_and_doubles_nothing(spark, tmp_path):
     assert_matches_sql(job.catch_up(), source, "stream_slot_totals")
 
 
+def test_a_fact_that_comes_before_its_payslip_counts_once_the_payslip_has_come(spark, tmp_path):
+    source = deliver(tmp_path / "source", confrep=[(186, 10, "AC", 1, None)], acu_liq=[(1, 1, 555)])
+    job = SlotTotals(spark, source, str(tmp_path / "target"))
+    assert rows_of(job.catch_up()) == []
+    deliver(source, cabliq=[(1, 10, 7)], acu_liq=[(1, 1, 1)])
+    assert rows_of(job.catch_up()) == [(10, 7, 10, 2, 556)]
+    forget_last_commit(tmp_path / "target")
+    deliver(source, acu_liq=[(1, 1, 4)])
+    job.catch_up()
+    assert rows_of(job.catch_up()) == [(10, 7, 10, 3, 560)]
+
+
+def test_a_small_delivery_reads_only_its_own_payslips(spark, tmp_path, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    source = deliver(tmp_path, **extended(march_payroll(), proceso=[(13, 5, "2024-05-01", "2024-05-31")]))
+    facts = frame(spark, "cliqnro bigint", [(2,), (5,), (5,)])
+    assert "In(cliqnro, [2,5])" in plan_of(SlotTotals(spark, source, "unused").payslips_of(facts))
+    leaves = frame(spark, "ternro bigint, elfechadesde date, elfechahasta date", [(1, "2024-05-09", None)])
+    assert "EqualTo(pronro,13)" in plan_of(LeaveLines(spark, source, "unused").lines_of(leaves))
+
+
 def test_incomplete_assignments_are_set_aside_once(spark, tmp_path):
     source = deliver(tmp_path / "source", **untidy_payroll())
     deliver(source, his_estructura=[(None, 50, 1, "2024-01-01", None)])
