@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from payslate.operators.amounts import semi_join_facts
 from payslate.operators.itemsets import maximal_itemsets
-from payslate.operators.lookups import broadcast_if_small, keep_ids, small_frame
+from payslate.operators.lookups import broadcast_if_small, keep_ids
 from payslate.plans.payroll import Payroll
 from payslate.session import new_workspace
 from payslate.sources.tables import scan_payroll_tables
@@ -91,12 +91,12 @@ def concept_bundles(details: DataFrame, min_support: Fraction = MIN_SUPPORT) ->
         .groupBy("cliqnro")
         .agg(F.sort_array(F.collect_set("concnro")).alias("items"))
     )
-    bundles = [
-        (",".join(map(str, sorted(bundle))), len(bundle), count, count / n_baskets)
-        for bundle, count in maximal_itemsets(baskets.select("items"), common, needed).items()
-    ]
-    schema = "concepts string, n_concepts int, n_payslips bigint, support double"
-    return small_frame(details.sparkSession, bundles, schema)
+    return maximal_itemsets(baskets.select("items"), common, needed).select(
+        F.array_join(F.col("items").cast("array<string>"), ",").alias("concepts"),
+        F.size("items").alias("n_concepts"),
+        F.col("count").alias("n_payslips"),
+        F.try_divide("count", F.lit(n_baskets)).alias("support"),
+    )
 
 
 def approx_employees_per_concept(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,87 +1,105 @@
 """Maximal frequent itemsets, by the look-ahead search of Bayardo, "Efficiently Mining Long Patterns" (1998).
 
 Most payslips share dozens of concepts. FP-growth would list every subset of those; this search tests the whole
-set at once and never visits them. Spark counts all open branches in one pass per level of the search.
+set at once and never visits them. A *branch* stands for the sets made of all items of its ``head`` and any of its
+``tail``. The open branches are a DataFrame, and each level of the search counts them all against the baskets.
 """
 
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+import math
+from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payslate.operators.lookups import small_frame
 from payslate.session import checkpoint
 
-_BRANCHES_PER_PASS = 2_000
+# A task counts a block of about so many branches against a block of about so many distinct baskets.
+_BRANCHES_PER_BLOCK = 2_000
+_BASKETS_PER_BLOCK = 5_000
+# In place of an item, this stands for a branch's whole tail.
+_WHOLE = -1
 
 
-class _Branch(NamedTuple):
-    """The sets made of all items of ``head`` and any of ``tail``."""
-
-    head: frozenset[int]
-    tail: Sequence[int]
-
-    @property
-    def whole(self) -> frozenset[int]:
-        return self.head.union(self.tail)
-
-
-def maximal_itemsets(baskets: DataFrame, items: Sequence[int], min_count: int) -> dict[frozenset[int], int]:
-    """The sets that at least ``min_count`` baskets contain and no larger such set does, with their counts.
+def maximal_itemsets(baskets: DataFrame, items: Sequence[int], min_count: int) -> DataFrame:
+    """``items, count``: the sets that at least ``min_count`` baskets contain and no larger such set does.
 
     ``baskets`` has one column ``items``: sorted arrays of distinct members of ``items``.
     """
-    weighted = checkpoint(baskets.groupBy("items").count())
-    found: dict[frozenset[int], int] = {}
-    open_branches = [_Branch(frozenset(), items)] if items else []
-    while open_branches:
-        open_branches, counted = open_branches[:-_BRANCHES_PER_PASS], open_branches[-_BRANCHES_PER_PASS:]
-        for branch, (*with_item, with_all) in zip(counted, _count(weighted, items, counted)):
-            if with_all >= min_count:
-                found[branch.whole] = with_all
-                continue
-            counts = dict(zip(items, with_item))
-            # Rare items first, so that the common ones stay in the tails, where they make look-aheads succeed.
-            extensions = sorted((item for item in branch.tail if counts[item] >= min_count), key=counts.get)
-            for place, item in enumerate(extensions):
-                found[branch.head | {item}] = counts[item]
-                open_branches.append(_Branch(branch.head | {item}, extensions[place + 1 :]))
-        found = _only_maximal(found)
-        open_branches = [branch for branch in open_branches if not any(map(branch.whole.issubset, found))]
-    return found
-
-
-def _count(weighted: DataFrame, items: Sequence[int], branches: Sequence[_Branch]) -> list[list[int]]:
-    """Per branch: the baskets that hold its head and each one of ``items``, then those that hold the whole of it."""
-    ids = np.array(items)
-    heads = np.float32([[item in branch.head for branch in branches] for item in items])
-    wholes = heads + np.float32([[item in branch.tail for branch in branches] for item in items])
-    shape = (len(branches), len(items) + 1)
-
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, by_id = np.zeros(shape), np.argsort(ids)
-        for batch in batches:
-            baskets, weights = batch["items"], batch["count"].to_numpy()
-            places = by_id[np.searchsorted(ids, baskets.flatten(), sorter=by_id)]
-            lacks = np.ones((len(baskets), len(ids)), np.float32)
-            lacks[baskets.value_parent_indices(), places] = 0
-            counts[:, :-1] += (lacks @ heads == 0).T @ ((1 - lacks) * weights[:, None])
-            counts[:, -1] += weights @ (lacks @ wholes == 0)
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "count": counts.flat[cells].astype(np.int64)})
-
-    partial_counts = weighted.mapInArrow(count_partition, "cell bigint, count bigint")
-    totals = partial_counts.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(shape, np.int64)
-    counts.flat[totals["cell"].to_numpy()] = totals["count"].to_numpy()
-    return counts.tolist()
-
-
-def _only_maximal(found: dict[frozenset[int], int]) -> dict[frozenset[int], int]:
-    kept: dict[frozenset[int], int] = {}
-    for itemset in sorted(found, key=len, reverse=True):
-        if not any(map(itemset.issubset, kept)):
-            kept[itemset] = found[itemset]
-    return kept
+    ids, places = F.lit(sorted(items)).cast("array<bigint>"), list(range(len(items)))
+    numbered = F.transform("items", lambda item: (F.array_position(ids, item) - 1).cast("int"))
+    weighted = checkpoint(baskets.groupBy("items").count().withColumn("items", numbered))
+    n_baskets = weighted.count()
+
+    schema = "head array<int>, tail array<int>, count bigint"
+    branches, frequent = small_frame(baskets.sparkSession, [([], places, 0)], schema), []
+    while n_branches := branches.count():
+        counted = checkpoint(_extend(branches, n_branches, weighted, n_baskets, len(items), min_count))
+        is_whole, is_leaf = F.isnotnull("whole_count"), F.size("extensions") == 0
+        found = F.when(is_whole, F.sort_array(F.concat("head", "tail"))).otherwise(F.col("head")).alias("head")
+        frequent.append(counted.filter(is_whole | is_leaf).select(found, F.coalesce("whole_count", "count")))
+        branches = _children(counted.filter(~is_whole))
+
+    # A frequent set is maximal if no single item extends it, which needs no comparison of the sets with each other.
+    sets = reduce(DataFrame.union, frequent).toDF("head", "count").filter(F.size("head") > 0)
+    sets = sets.withColumn("tail", F.array_except(F.lit(places).cast("array<int>"), "head"))
+    maximal = _extend(sets, sets.count(), weighted, n_baskets, len(items), min_count).filter(F.size("extensions") == 0)
+    return maximal.select(F.transform("head", lambda place: ids[place]).alias("items"), "count")
+
+
+def _children(counted: DataFrame) -> DataFrame:
+    """One branch for each extension. Rare items come first, so that the common ones stay in the tails."""
+    steps = counted.select("head", "extensions", F.posexplode("extensions").alias("place", "added"))
+    return steps.select(
+        F.sort_array(F.array_append("head", F.col("added.item"))).alias("head"),
+        F.slice("extensions.item", F.col("place") + 2, F.size("extensions")).alias("tail"),
+        "added.count",
+    )
+
+
+def _extend(
+    branches: DataFrame, n_branches: int, weighted: DataFrame, n_baskets: int, n_items: int, min_count: int
+) -> DataFrame:
+    """Add each branch's frequent ``extensions`` by one item of its tail, and ``whole_count`` if all of it is frequent."""
+
+    def in_blocks(rows: DataFrame, key: str, blocks: dict[str, int]) -> DataFrame:
+        (own, n_own), (other, n_other) = blocks.items()
+        dealt = rows.withColumn(own, F.pmod(F.hash(key), F.lit(n_own)))
+        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
+
+    def count_block(some_branches: pa.Table, some_baskets: pa.Table) -> pa.Table:
+        def matrix(column: pa.ChunkedArray) -> np.ndarray:
+            sets, marks = column.combine_chunks(), np.zeros((len(column), n_items), np.float32)
+            marks[sets.value_parent_indices().to_numpy(), sets.flatten().to_numpy()] = 1
+            return marks
+
+        heads, tails, holds = map(matrix, [some_branches["head"], some_branches["tail"], some_baskets["items"]])
+        weights = some_baskets["count"].to_numpy().astype(float)
+        with_item = ((1 - holds) @ heads.T == 0).T @ (holds * weights[:, None]) * tails
+        counts = np.column_stack([weights @ ((1 - holds) @ (heads + tails).T == 0), with_item]).astype(np.int64)
+        branch, column = counts.nonzero()
+        item = (column + _WHOLE).astype(np.int32)
+        return pa.table({"head": some_branches["head"].take(branch), "item": item, "count": counts[branch, column]})
+
+    n_branch_blocks = math.ceil(n_branches / _BRANCHES_PER_BLOCK) or 1
+    n_basket_blocks = math.ceil(n_baskets / _BASKETS_PER_BLOCK) or 1
+    left = in_blocks(branches, "head", {"branch_block": n_branch_blocks, "basket_block": n_basket_blocks})
+    right = in_blocks(weighted, "items", {"basket_block": n_basket_blocks, "branch_block": n_branch_blocks})
+    tile, is_whole = ["branch_block", "basket_block"], F.col("item") == _WHOLE
+    totals = (
+        left.groupBy(*tile)
+        .cogroup(right.groupBy(*tile))
+        .applyInArrow(count_block, "head array<int>, item int, count bigint")
+        .groupBy("head", "item")
+        .agg(F.sum("count").alias("count"))
+        .filter(F.col("count") >= min_count)
+        .groupBy("head")
+        .agg(
+            F.max(F.when(is_whole, F.col("count"))).alias("whole_count"),
+            F.sort_array(F.collect_list(F.when(~is_whole, F.struct("count", "item")))).alias("extensions"),
+        )
+    )
+    return branches.join(totals, "head", "left").withColumn("extensions", F.coalesce("extensions", F.array()))

@@ -61,7 +61,8 @@ def bundles_of(spark, baskets, min_support=concepts.MIN_SUPPORT):
 
 @pytest.mark.parametrize("min_support", [Fraction(1, 5), Fraction(1, 20)])
 def test_bundles_agree_with_enumerating_all_subsets(spark, monkeypatch, min_support):
-    monkeypatch.setattr(itemsets, "_BRANCHES_PER_PASS", 25)
+    monkeypatch.setattr(itemsets, "_BRANCHES_PER_BLOCK", 25)
+    monkeypatch.setattr(itemsets, "_BASKETS_PER_BLOCK", 60)
     rng = random.Random(2)
     baskets = [rng.choices(range(5, 15), weights=range(1, 11), k=rng.randint(1, 14)) for _ in range(290)]
     baskets += [[100 + number] for number in range(10)]
