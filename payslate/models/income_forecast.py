@@ -11,8 +11,8 @@ from payslate.plans.payroll import Payroll
 from payslate.session import checkpoint
 
 YEAR = 12
-# An employee's current level of pay is taken from this many of their latest incomes.
-LEVEL_MONTHS = 12
+# An income counts towards the employee's current level of pay with this weight divided by its age in months.
+_LATEST_WEIGHT = 1_200
 
 
 def forecast_incomes(history: DataFrame) -> DataFrame:
@@ -20,7 +20,8 @@ def forecast_incomes(history: DataFrame) -> DataFrame:
 
     Log income is modelled as the employee's level plus an effect of the month that all employees share, which
     carries bonus seasons and general raises. Both are medians, so that keying errors, back pay and part months
-    do not distort them. Every group is one employee's months, except the month effects, which use a sketch.
+    do not distort them. The level rests on all the employee's months, the recent ones weighing more. Every group
+    is one employee's months, except the month effects, which use a sketch.
     """
     employee = Window.partitionBy("ternro")
     logs = history.withColumn("log_income", F.log(F.col("income").cast("double")))
@@ -32,13 +33,10 @@ def forecast_incomes(history: DataFrame) -> DataFrame:
     )
     effects[0] = _next_effect(effects)
     effect_of = F.map_from_arrays(F.lit(list(effects)), F.lit(list(effects.values())))
-    level = F.median(F.col("log_income") - effect_of[F.col("months_back")])
-    return (
-        logs.withColumn("recency", F.row_number().over(employee.orderBy("months_back")))
-        .filter(F.col("recency") <= LEVEL_MONTHS)
-        .groupBy("ternro")
-        .agg(F.min_by("income", "months_back").alias("previous"), F.exp(level + effects[0]).alias("forecast"))
-    )
+    weight = F.ceil(_LATEST_WEIGHT / F.col("months_back"))
+    level = F.percentile(F.col("log_income") - effect_of[F.col("months_back")], 0.5, weight)
+    previous = F.min_by("income", "months_back").alias("previous")
+    return logs.groupBy("ternro").agg(previous, F.exp(level + effects[0]).alias("forecast"))
 
 
 def _next_effect(effects: Mapping[int, float]) -> float:

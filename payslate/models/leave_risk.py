@@ -12,14 +12,13 @@ from payslate.plans.payroll import Payroll
 from payslate.session import checkpoint, new_workspace
 
 QUARTER = 3
-TRAINING_QUARTERS = 8
 # An employee's rate of leaves is shrunk as if they had also been paid this many months and taken this many leaves.
 _PRIOR_MONTHS, _PRIOR_LEAVES = 6, 1
 _SEASONS = 4
 
 
 def leave_examples(payroll: Payroll, cutoff: date | Column) -> DataFrame:
-    """What was known of each employee at ``cutoff`` and at the start of the quarters before, and what followed.
+    """What was known of each employee at ``cutoff`` and at the start of all quarters before, and what followed.
 
     There is one row per ``quarters_back`` and employee paid in the month before that quarter. Its features use
     earlier months only, so the rows with ``quarters_back`` above 0 depend on nothing from the cutoff onwards.
@@ -38,8 +37,9 @@ def leave_examples(payroll: Payroll, cutoff: date | Column) -> DataFrame:
     )
     month = F.col("month_no") + QUARTER * F.col("quarters_back")
     paid, on_leave, hired = (F.col(kind) > 0 for kind in ("payslips", "leaves", "hires"))
+    n_quarters = (months_apart(F.lit(cutoff), F.lit(payroll.month_span[0]).cast("date")) / QUARTER).cast("int")
     return (
-        monthly.withColumn("quarters_back", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_QUARTERS))))
+        monthly.withColumn("quarters_back", F.explode(F.sequence(F.lit(0), F.greatest(n_quarters, F.lit(0)))))
         .filter(month < QUARTER)
         .groupBy("ternro", "quarters_back")
         .agg(

@@ -84,6 +84,18 @@ def test_leave_risk_does_not_look_past_the_cutoff(spark, data_dir):
     assert rows_of(with_future.withColumn("took_leave", known)) == rows_of(without.withColumn("took_leave", known))
 
 
+def test_leave_risk_learns_from_quarters_four_years_back(spark, tmp_path):
+    ends = [date(2021 + number // 12, 1 + number % 12, 28) for number in range(48)]
+    source = deliver(
+        tmp_path,
+        proceso=[(run, 1, None, end) for run, end in enumerate(ends)],
+        cabliq=[(run, run, 1) for run in range(48)],
+        emp_lic=[(1, "2021-05-05", None)],
+    )
+    examples = leave_risk.leave_examples(Payroll.in_folder(spark, source), date(2025, 1, 1))
+    assert rows_of(examples, "quarters_back", "took_leave") == [(back, back == 15) for back in range(16)]
+
+
 def test_pay_segments_are_five_tight_groups(spark, data_dir):
     segmented = pay_segments.employee_pay_segments(spark, str(data_dir / "sf0.01")).toPandas().sort_values("ternro")
     profiles = run_sql(
@@ -120,6 +132,16 @@ def test_a_forecast_learns_the_season_and_ignores_the_target_month(spark, actual
     assert rows_of(forecasts) == [(1, 100, actual, pytest.approx(200))]
 
 
+def test_incomes_of_over_three_years_ago_count_towards_a_forecast(spark):
+    def forecast(old_income):
+        steady = [(person, back, 100) for person in (1, 2) for back in range(1, 61)]
+        rising = [(3, back, 500 - back if back <= 36 else old_income) for back in range(1, 61)]
+        history = frame(spark, "ternro bigint, months_back int, income decimal(19,4)", steady + rising)
+        return rows_of(income_forecast.forecast_incomes(history))[-1][-1]
+
+    assert forecast(900) > forecast(100) + 1
+
+
 def test_planted_keying_errors_score_highest_and_name_their_slot(spark, data_dir):
     tables = scan_payroll_tables(spark, str(data_dir / "sf0.01"))
     is_planted = F.expr("acunro = 2 AND almonto > 0 AND cliqnro % 211 = 0")
