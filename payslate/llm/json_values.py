@@ -49,8 +49,8 @@ def require_supported(schema: Mapping | bool) -> None:
         return
     if unknown := schema.keys() - _KEYWORDS - _ANNOTATIONS:
         raise ValueError(f"unsupported schema keywords: {sorted(unknown)}")
-    inner = [*schema.get("properties", {}).values(), schema.get("items", True), schema.get("additionalProperties", True)]
-    for part in inner:
+    of_members = [schema.get("items", True), schema.get("additionalProperties", True)]
+    for part in [*schema.get("properties", {}).values(), *of_members]:
         require_supported(part)
 
 
@@ -63,7 +63,8 @@ def violations(value: object, schema: Mapping | bool, path: str = "$") -> Iterat
     names = schema.get("type", list(_TYPES))
     if not any(type(value) in _TYPES[name] for name in ([names] if isinstance(names, str) else names)):
         yield f"{path}:type"
-    if not any(value == one and isinstance(value, bool) == isinstance(one, bool) for one in schema.get("enum", [value])):
+    allowed = schema.get("enum", [value])
+    if not any(value == one and isinstance(value, bool) == isinstance(one, bool) for one in allowed):
         yield f"{path}:enum"
     if type(value) in _BOUNDS:
         (lower, upper), size = _BOUNDS[type(value)], len(value) if isinstance(value, str | list) else value

@@ -101,7 +101,8 @@ def temperature_weights(sources: DataFrame, entropy: float, max_epochs: float, b
 def _visit_blocks(blocks: DataFrame, weights: DataFrame, seed: int) -> DataFrame:
     """One row for each block and epoch that begins within the budget, with the source's tokens drawn before it."""
     last_epoch = F.floor(F.col("source_budget") / F.col("source_tokens")).cast("int")
-    permuted = Window.partitionBy("source", "epoch").orderBy(F.xxhash64(F.lit(seed), "source", "epoch", "block"), "block")
+    lot = F.xxhash64(F.lit(seed), "source", "epoch", "block")
+    permuted = Window.partitionBy("source", "epoch").orderBy(lot, "block")
     in_epoch = F.sum("block_tokens").over(permuted) - F.col("block_tokens")
     return (
         blocks.join(weights, "source")

@@ -45,7 +45,8 @@ class Candidates:
         self.text = np.searchsorted(runs.offsets, chosen, "right") - 1
 
         continuations, text_starts = np.flatnonzero(runs.data & 0xC0 == 0x80), runs.text_offsets[self.text]
-        self.start = starts - text_starts - (continuations.searchsorted(starts) - continuations.searchsorted(text_starts))
+        n_continuations = continuations.searchsorted(starts) - continuations.searchsorted(text_starts)
+        self.start = starts - text_starts - n_continuations
         self.end = self.start + lengths
 
         characters = _AS_BASE64[runs.data[ranges(starts, lengths)]]

@@ -98,7 +98,8 @@ def _sample_examples(
 
     The sample is drawn on ids and sizes, so that only the chosen texts leave their partitions.
     """
-    texts = documents.select("doc_id", whole_text("text").alias("text")).withColumn("lot", F.xxhash64(F.lit(seed), "text"))
+    texts = documents.select("doc_id", whole_text("text").alias("text"))
+    texts = texts.withColumn("lot", F.xxhash64(F.lit(seed), "text"))
     examples = materialise(
         texts.select("doc_id", "lot", F.octet_length("text").alias("size"))
         .join(labels.select("doc_id", F.col("toxic").cast("int")).filter("toxic IN (0, 1)").distinct(), "doc_id")

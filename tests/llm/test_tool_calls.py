@@ -82,7 +82,7 @@ def test_every_fault_is_kept_and_named(spark):
 
 
 def test_a_long_conversation_with_tied_turns_and_no_tool_columns_comes_in_parts(spark):
-    messages = spark.range(2_500).selectExpr("7L AS conv_id", "id DIV 2 AS turn", "'user' AS role", "string(id) AS text")
+    messages = spark.sql("SELECT 7L AS conv_id, id DIV 2 AS turn, 'user' AS role, string(id) AS text FROM range(2500)")
     parts = sorted(format_conversations(link_tool_calls(messages, {})).collect())
     assert [part.n_events for part in parts] == [1_000, 1_000, 500]
     turns = [int(event["content"]) // 2 for part in parts for event in json.loads(part.json)]
