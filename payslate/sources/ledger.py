@@ -10,7 +10,7 @@ Now and then, what still holds of the older entries is copied to one file under
 a few. Stored files are never changed or removed. Appends and replacements may run side by side.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from payslate.operators.lookups import MAX_PUSHED_IDS, broadcast_if_small, small_frame
 from payslate.sources.files import loads_in, matching_paths, next_load
 
-_APPEND, _REPLACE, _RECEIPT = "append", "replace", "receipt"
+APPEND, REPLACE, RECEIPT = "append", "replace", "receipt"
 _ENTRY_SCHEMA = "action string, id bigint, folder string, committed string"
 # So many of the latest entries are never summarised, as some may still be being written. Twice as many start a summary.
 _RECENT_ENTRIES = 16
@@ -38,18 +38,18 @@ class LedgerTable:
 
     def append(self, rows: DataFrame, parts: DataFrame) -> None:
         """Add ``rows`` and record the partitions in ``parts`` as written, even those without rows."""
-        self.load(rows, append=parts.select(self.part))
+        self.load(rows, {APPEND: parts.select(self.part)})
 
     def replace(self, rows: DataFrame, parts: DataFrame, receipts: DataFrame | None = None) -> None:
-        """Make ``rows`` the content of the partitions in ``parts``. A partition without rows becomes empty."""
-        self.load(rows, replace=parts.select(self.part), receipt=receipts)
+        """Make ``rows`` the content of the partitions in ``parts``. A partition without rows becomes empty.
 
-    def load(self, rows: DataFrame, **ids: DataFrame | None) -> None:
-        """Write ``rows`` with one column of ids each for the partitions to ``append`` to and to ``replace``.
-
-        ``receipt`` has the ids of the inputs that this load has consumed. They are recorded in the same step as the
-        rows, which lets a job skip what it has already counted.
+        ``receipts`` is one column of ids of the inputs that this load has consumed. They are recorded in the
+        same step as the rows, which lets a job skip what it has already counted.
         """
+        self.load(rows, {REPLACE: parts.select(self.part), RECEIPT: receipts})
+
+    def load(self, rows: DataFrame, ids: Mapping[str, DataFrame | None]) -> None:
+        """Write ``rows``, and then a ledger entry with one column of ids for each kind of action."""
         self._summarise_if_due()
         folder = next_load(self.spark, f"{self.path}/rows")
         rows.to(StructType.fromDDL(self.schema)).write.partitionBy(self.part).parquet(f"{self.path}/rows/load={folder}")
@@ -62,7 +62,7 @@ class LedgerTable:
 
     def read(self) -> DataFrame:
         """The current rows. Only loads that still hold some are listed, and their replaced partitions are left out."""
-        versions = broadcast_if_small(_mark_superseded(self._entries()).filter(F.col("action") != _RECEIPT))
+        versions = broadcast_if_small(_mark_superseded(self._entries()).filter(F.col("action") != RECEIPT))
         live = sorted(entry.folder for entry in versions.filter("NOT superseded").select("folder").distinct().collect())
         rows = self._read_loads("rows", live, self.schema)
 
@@ -76,11 +76,11 @@ class LedgerTable:
 
     def written_parts(self) -> DataFrame:
         """Every partition that a finished load has named, as one column ``part``."""
-        return self._entries().filter(F.col("action") != _RECEIPT).select(F.col("id").alias(self.part)).distinct()
+        return self._entries().filter(F.col("action") != RECEIPT).select(F.col("id").alias(self.part)).distinct()
 
     def receipts(self, name: str) -> DataFrame:
         """The ids of all consumed inputs, as one column ``name``."""
-        return self._entries().filter(F.col("action") == _RECEIPT).select(F.col("id").alias(name))
+        return self._entries().filter(F.col("action") == RECEIPT).select(F.col("id").alias(name))
 
     def superseded_folders(self) -> list[str]:
         """The partition folders that later loads have replaced, for a retention policy to dispose of."""
@@ -106,13 +106,13 @@ class LedgerTable:
         if len(recent := self._entry_files()[1]) >= 2 * _RECENT_ENTRIES:
             last = recent[-_RECENT_ENTRIES - 1]
             older = _mark_superseded(self._entries().filter(F.col("committed") <= last))
-            live = F.bool_or((F.col("action") != _RECEIPT) & ~F.col("superseded")).over(Window.partitionBy("folder"))
+            live = F.bool_or((F.col("action") != RECEIPT) & ~F.col("superseded")).over(Window.partitionBy("folder"))
             needed = older.withColumn("live", live).filter("live OR NOT superseded")
             self._write_entries(needed.drop("live", "superseded"), f"summary/load={last}")
 
     def _write_entries(self, entries: DataFrame, folder: str) -> None:
-        # A single file, so that the entries appear all at once.
-        entries.coalesce(1).write.option("maxRecordsPerFile", 0).parquet(f"{self.path}/{folder}")
+        # A single file, so that the entries appear all at once. The folder may be left from an attempt that failed.
+        entries.coalesce(1).write.mode("append").option("maxRecordsPerFile", 0).parquet(f"{self.path}/{folder}")
 
     def _read_loads(self, folder: str, loads: list[str], schema: str) -> DataFrame:
         base, schema = f"{self.path}/{folder}", f"{schema}, load string"
@@ -142,7 +142,7 @@ class UpsertTable:
         # The stored rows lead the union so that it runs in this session: a stream's own has no adaptive execution.
         together = stored.filter(F.col("level") < level).drop("level").unionByName(changes)
         rows = self._combine(together).withColumn("level", F.lit(level))
-        self._levels.load(rows, append=spark.range(level, level + 1), replace=spark.range(level), receipt=receipts)
+        self._levels.load(rows, {APPEND: spark.range(level, level + 1), REPLACE: spark.range(level), RECEIPT: receipts})
 
     def read(self) -> DataFrame:
         """One row per key."""
@@ -156,6 +156,6 @@ class UpsertTable:
 
 def _mark_superseded(entries: DataFrame) -> DataFrame:
     """Add whether a later load has replaced the entry's partition. A receipt is never superseded."""
-    replaced_in = F.max(F.when(F.col("action") == _REPLACE, F.col("committed"))).over(Window.partitionBy("id"))
+    replaced_in = F.max(F.when(F.col("action") == REPLACE, F.col("committed"))).over(Window.partitionBy("id"))
     is_older = F.col("committed") < F.coalesce(replaced_in, F.lit(""))
-    return entries.withColumn("superseded", (F.col("action") != _RECEIPT) & is_older)
+    return entries.withColumn("superseded", (F.col("action") != RECEIPT) & is_older)
