@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,10 +21,15 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     The snapshot also means that the rows measured are the rows broadcast, and that all steps of a job see the
     same rules even if the source changes meanwhile.
     """
-    head = frame.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+    row = F.struct("*")
+    if any("string" in kind or "array" in kind for _, kind in frame.dtypes):
+        # Such rows have no bound on their size, so those beyond the byte limit are fetched as nulls.
+        so_far = Window.partitionBy(F.spark_partition_id()).rowsBetween(Window.unboundedPreceding, 0)
+        row = F.when(F.sum(F.octet_length(row.cast("string"))).over(so_far) <= MAX_BROADCAST_BYTES, row)
+    head = frame.limit(MAX_BROADCAST_ROWS + 1).select(row.alias("row")).toArrow()["row"]
+    if len(head) > MAX_BROADCAST_ROWS or head.null_count or head.nbytes > MAX_BROADCAST_BYTES:
         return frame
-    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
+    return F.broadcast(frame.sparkSession.createDataFrame(pa.table(head.flatten(), frame.columns), frame.schema))
 
 
 def keep_ids(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
@@ -34,9 +39,10 @@ def keep_ids(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     database. A long one is a semi-join, of which only the range of the ids is pushed down.
     """
     wanted = wanted.select(column).filter(F.isnotnull(column))
-    head = wanted.take(MAX_BROADCAST_ROWS + 1)
-    ids = sorted({int(row[0]) for row in head})
-    if len(head) > MAX_BROADCAST_ROWS or len(ids) > MAX_PUSHED_IDS:
+    limit = min(MAX_PUSHED_IDS, MAX_BROADCAST_ROWS)
+    if len(head := wanted.take(limit + 1)) > limit:
+        head = wanted.distinct().take(limit + 1)
+    if len(ids := sorted({int(row[0]) for row in head})) > limit:
         within_range = F.col(column).between(*wanted.agg(F.min(column), F.max(column)).first())
         return rows.filter(within_range).join(wanted, column, "left_semi")
     return rows.filter(f"{column} IN ({', '.join(map(str, ids))})" if ids else "false")
