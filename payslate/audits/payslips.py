@@ -60,8 +60,11 @@ def _differing(suspects: DataFrame, details: DataFrame) -> DataFrame:
     entries = semi_join_facts(details, involved).groupBy("cliqnro", *_DETAIL).count()
     entries = checkpoint(entries.select("cliqnro", F.struct(*_DETAIL, "count").alias("entry")))
     hot = HotKeys.find(pairs, _ORIGINAL, spread_by=["cliqnro"])
-    originals = entries.withColumnRenamed("cliqnro", _ORIGINAL).join(pairs.select(_ORIGINAL).distinct(), _ORIGINAL)
-    return salted_join(entries.join(pairs, "cliqnro"), originals, [_ORIGINAL, "entry"], hot, how="left_anti")
+    long_ones = HotKeys.find(entries, "cliqnro", spread_by=["entry"])
+    originals = salted_join(entries, pairs.select(F.col(_ORIGINAL).alias("cliqnro")).distinct(), ["cliqnro"], long_ones)
+    copies = salted_join(entries, pairs, ["cliqnro"], long_ones)
+    originals = originals.withColumnRenamed("cliqnro", _ORIGINAL)
+    return salted_join(copies, originals, [_ORIGINAL, "entry"], hot, how="left_anti")
 
 
 def _content_hash() -> Column:

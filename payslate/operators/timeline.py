@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from payslate.operators.skew import SAMPLED, HotKeys, salted_join
 from payslate.session import checkpoint
 
 # Blocks of up to 2**21 days make up any range between the years 1 and 9999.
@@ -57,9 +58,9 @@ def _latest_covering(days: DataFrame, spans: DataFrame, keys: Sequence[str]) ->
     its winner. A day lies in one block of each size, so it finds its winner by an equi-join.
     """
     block = [*keys, "level", "block"]
+    hot = HotKeys.find(spans, keys[0], spread_by=["first", "stop", "value"], fraction=SAMPLED)
     winners = (
-        spans.distinct()
-        .join(days, list(keys), "left_semi")
+        salted_join(spans.distinct(), days.select(*keys).distinct(), keys, hot, how="left_semi")
         .selectExpr("*", "explode(sequence(0, length(bin(stop - first)) - 1)) AS level")
         .selectExpr("*", "-shiftright(-first, level) AS low", "shiftright(stop, level) AS high")
         .filter("low < high")
