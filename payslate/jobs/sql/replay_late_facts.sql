@@ -27,8 +27,10 @@ fed_copy AS MATERIALIZED (
 ),
 moment AS (
     SELECT bpronro, ternro, confnrocol, valid_from,
-           abs(coalesce(sum(value) FILTER ((added < valid_from AND valid_from <= removed) IS NOT FALSE), 0)) AS old_valor,
-           abs(coalesce(sum(value) FILTER ((added <= valid_from AND valid_from < removed) IS NOT FALSE), 0)) AS new_valor
+           abs(coalesce(sum(value) FILTER ((added < valid_from AND valid_from <= removed) IS NOT FALSE), 0))
+               AS old_valor,
+           abs(coalesce(sum(value) FILTER ((added <= valid_from AND valid_from < removed) IS NOT FALSE), 0))
+               AS new_valor
     FROM (SELECT DISTINCT bpronro, ternro, confnrocol, unnest([added, removed]) AS valid_from FROM fed_copy)
     JOIN fed_copy USING (bpronro, ternro, confnrocol)
     WHERE valid_from IS NOT NULL

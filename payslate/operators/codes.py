@@ -19,8 +19,8 @@ def code_book(structure_codes: DataFrame, rules: DataFrame) -> DataFrame:
     """
     of_structures = structure_codes.select("estrnro", ranked_code(F.col("nrocod")).alias("code"))
     codes = of_structures.unionByName(constant_feeds(rules), allowMissingColumns=True)
-    ranks = codes.agg(F.sort_array(F.collect_set("code")).alias("all")).select(F.posexplode("all").alias("rank", "code"))
-    return broadcast_if_small(codes.join(ranks, "code"))
+    in_order = codes.agg(F.sort_array(F.collect_set("code")).alias("codes"))
+    return broadcast_if_small(codes.join(in_order.select(F.posexplode("codes").alias("rank", "code")), "code"))
 
 
 def distinct_by_person(rows: DataFrame, column: str) -> DataFrame:

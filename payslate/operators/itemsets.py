@@ -63,7 +63,7 @@ def _children(counted: DataFrame) -> DataFrame:
 def _extend(
     branches: DataFrame, n_branches: int, weighted: DataFrame, n_baskets: int, n_items: int, min_count: int
 ) -> DataFrame:
-    """Add each branch's frequent ``extensions`` by one item of its tail, and ``whole_count`` if all of it is frequent."""
+    """Add each branch's frequent ``extensions`` by one item of its tail, and its ``whole_count`` if frequent."""
 
     def in_blocks(rows: DataFrame, key: str, blocks: dict[str, int]) -> DataFrame:
         (own, n_own), (other, n_other) = blocks.items()

@@ -74,7 +74,8 @@ class Payroll:
     def with_code(self, payslips: DataFrame, slot: int, name: str) -> DataFrame:
         """Add ``name``: the employee's code in ``slot`` on the last day of the payslip's run, or null."""
         keys, rules, assignments = ["ternro", "profecfin"], self._rules([slot]), self.tables.assignments
-        employees = codes.distinct_by_person(self.dated_payslips, "profecfin").withColumn("repnro", F.lit(self.rule_set))
+        employees = codes.distinct_by_person(self.dated_payslips, "profecfin")
+        employees = employees.withColumn("repnro", F.lit(self.rule_set))
         feeds, book = broadcast_if_small(structure_feeds(rules)), codes.code_book(self.tables.structure_codes, rules)
         candidates = codes.union_code_sources(
             employees, assignments, feeds, book, "profecfin", codes.hot_in_assignments(assignments)

@@ -51,7 +51,8 @@ def test_facts_are_cut_to_their_payslips_before_they_are_shuffled(spark, monkeyp
 
 
 def test_absence_meets_the_staff_by_month(spark, march):
-    joins = [line for line in plan_of(absence_rates(Payroll.in_folder(spark, march))).splitlines() if "LeftOuter" in line]
+    plan = plan_of(absence_rates(Payroll.in_folder(spark, march)))
+    joins = [line for line in plan.splitlines() if "LeftOuter" in line]
     assert len(joins) == 1 and "month" in joins[0]
 
 

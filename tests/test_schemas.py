@@ -32,7 +32,8 @@ def with_tables(folder, payroll, **frames):
 
 
 def test_a_missing_column_stops_every_job_before_it_writes(spark, tmp_path, march):
-    source = with_tables(tmp_path / "source", march_payroll(), acu_liq=march.accumulators.withColumnRenamed("almonto", "x"))
+    renamed = march.accumulators.withColumnRenamed("almonto", "amount")
+    source = with_tables(tmp_path / "source", march_payroll(), acu_liq=renamed)
     store = ReportStore(spark, str(tmp_path / "target"))
     jobs = [
         lambda: declare_all(scan_payroll_tables(spark, source), store),

@@ -11,7 +11,7 @@ DEC, JAN, FEB, MAR = date(2023, 12, 1), date(2024, 1, 1), date(2024, 2, 1), date
 
 @pytest.fixture
 def winter():
-    """Employee 1 is paid in December, January and March, 2 is hired in January and paid twice then, 3 joins in March."""
+    """Employee 1 is paid in December, January and March, 2 is hired and paid twice in January, 3 joins in March."""
     ends = ["2023-12-31", "2024-01-31", "2024-02-29", "2024-03-31"]
     return {
         "proceso": [(run, 1, None, end) for run, end in enumerate(ends)],

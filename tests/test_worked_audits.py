@@ -126,8 +126,13 @@ def test_mapping_rules(result_of, mapped):
 
 def test_unmapped_concepts(result_of, mapped):
     rows = result_of("audit_unmapped_concepts", **mapped)
-    assert rows[:3] == [(186, 3, "no_rule", 1, 1, 9), (186, 4, "bad_code", 1, 1, 1), (186, 8, "unknown_concept", 1, 0, 2)]
-    assert rows[3:5] == [(256, 1, "no_rule", 2, 2, -30), (256, 2, "no_rule", 1, 1, None)]
+    assert rows[:5] == [
+        (186, 3, "no_rule", 1, 1, 9),
+        (186, 4, "bad_code", 1, 1, 1),
+        (186, 8, "unknown_concept", 1, 0, 2),
+        (256, 1, "no_rule", 2, 2, -30),
+        (256, 2, "no_rule", 1, 1, None),
+    ]
     assert [row[:2] for row in rows[5:]] == [(256, 3), (256, 4), (256, 8), (257, 1), (257, 2), (257, 4), (257, 8)]
 
 
