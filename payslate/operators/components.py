@@ -10,38 +10,41 @@ from pyspark.sql import functions as F
 from payslate.operators.skew import HotKeys, salted_join
 from payslate.session import checkpoint
 
+_MIN_HUB_EDGES = 200
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For two columns of linked integer ids, ``node, root`` for every node but the lowest of its component."""
     edges = edges.toDF("a", "b").filter("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour")
     edges = checkpoint(edges.distinct())
-    while not _is_star_forest(edges):
-        hubs = HotKeys.find(_both_ways(edges), "node", spread_by=["neighbour"])
+    while (hubs := _hubs_unless_finished(edges)) is not None:
         edges = checkpoint(_small_star(checkpoint(_large_star(edges, hubs)), hubs))
     return edges.withColumnRenamed("neighbour", "root")
 
 
 def _large_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Link every node's higher neighbours to the lowest of its neighbourhood."""
-    higher = _with_lowest(_both_ways(edges), hubs).filter("neighbour > node")
-    return higher.selectExpr("neighbour AS node", "least(lowest, node) AS neighbour")
+    higher = edges.selectExpr("neighbour AS node", "node AS neighbour")
+    relinked = salted_join(higher, _lowest_neighbours(edges), ["node"], hubs, how="left")
+    return relinked.selectExpr("neighbour AS node", "coalesce(lowest, node) AS neighbour")
 
 
 def _small_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Link every node and its lower neighbours to the lowest of them."""
-    relinked = _with_lowest(edges, hubs).selectExpr("IF(neighbour = lowest, node, neighbour)", "lowest")
+    with_lowest = salted_join(edges, _lowest_neighbours(edges), ["node"], hubs)
+    relinked = with_lowest.selectExpr("IF(neighbour = lowest, node, neighbour)", "lowest")
     return relinked.toDF("node", "neighbour").distinct()
 
 
-def _with_lowest(edges: DataFrame, hubs: HotKeys) -> DataFrame:
-    return salted_join(edges, edges.groupBy("node").agg(F.min("neighbour").alias("lowest")), ["node"], hubs)
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("neighbour").alias("lowest"))
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other edge."""
-    degrees = _both_ways(edges).groupBy("node").agg(F.count("*").alias("degree"), F.min("neighbour").alias("lowest"))
-    return degrees.filter("lowest < node AND degree > 1").isEmpty()
+def _hubs_unless_finished(edges: DataFrame) -> HotKeys | None:
+    """The nodes with very many edges, or None once every node that has a lower neighbour has no other edge."""
+    ends = edges.selectExpr("stack(2, node, true, neighbour, false) AS (node, has_lower)")
+    degrees = ends.groupBy("node").agg(F.count("*").alias("degree"), F.bool_or("has_lower").alias("has_lower"))
+    if not degrees.filter("has_lower AND degree > 1").count():
+        return None
+    hubs = degrees.filter(F.col("degree") > _MIN_HUB_EDGES).select("node", "degree")
+    return HotKeys.among(edges, "node", ["neighbour"], hubs)

@@ -41,7 +41,14 @@ class HotKeys:
         the hottest thousand keys are salted; any other holds under a thousandth of the rows and joins as it is.
         """
         counts = rows.select(column).sample(fraction=fraction, seed=0).groupBy(column).count()
-        hottest = counts.filter(F.col("count") > MIN_HOT_ROWS * fraction).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+        return cls.among(rows, column, spread_by, counts.filter(F.col("count") > MIN_HOT_ROWS * fraction), fraction)
+
+    @classmethod
+    def among(
+        cls, rows: DataFrame, column: str, spread_by: Sequence[str], counts: DataFrame, fraction: float = 1.0
+    ) -> "HotKeys":
+        """The same, given two columns of candidate keys and their ``counts`` in that fraction of ``rows``."""
+        hottest = counts.orderBy(counts[1].desc()).take(_MAX_HOT_KEYS)
         if not hottest:
             return cls(column)
         half_share = rows.count() * fraction / (2 * shuffle_width(rows.sparkSession))
