@@ -60,15 +60,13 @@ class ChosenPath:
             raise ValueError("similarity must be from 0.1 to 1, and recall above 0 and at most 0.99999")
 
     def candidate_links(self, sets: DataFrame) -> DataFrame:
-        """Pairs of the ``node`` ids of embedded ``sets``: not all candidate pairs, but enough to connect each of them.
+        """``node, lowest``: stars of the embedded ``sets`` such that each candidate pair lies within one of them.
 
-        Most sets never fall into a crowded bucket, and the few runs needed for depth 1 settle them.
+        For most sets no bucket needs a second split, and the few runs needed for depth 1 settle them.
         """
-        runs = range(self.runs_needed(1))
-        crowded, settled = self._split(_start(sets, runs))
-        small, dense, depth = [settled], [], _MAX_DEPTH // 2
-        if crowded is not None:
-            sets = materialise(crowded.select("node", "tokens", "sketch").distinct(), "crowded-sets")
+        small, dense, runs, depth = [], [], range(self.runs_needed(1)), _MAX_DEPTH // 2
+        if (mixed := self._split(_start(sets, runs), small, dense)) is not None:
+            sets = materialise(mixed.select("node", "tokens", "sketch").distinct(), "crowded-sets")
             while runs := range(runs.stop, self.runs_needed(1) + self.runs_needed(depth)):
                 depth = max(depth, self._descend(_start(sets, runs), small, dense))
 
@@ -100,26 +98,29 @@ class ChosenPath:
         return int(self._chances().cumsum().searchsorted(self._allowed_loss(), "right"))
 
     def _descend(self, rows: DataFrame, small: list[DataFrame], dense: list[DataFrame]) -> int:
-        """Split until no bucket is left to split, adding the rows of the last ones to the lists. Returns the depth."""
-        for depth in range(1, _MAX_DEPTH + 1):
-            crowded, settled = self._split(rows)
-            small.append(settled)
-            if crowded is None:
-                break
-            crowded = materialise(crowded, "crowded-buckets")
-            density = _DENSE * self.similarity if depth < _MAX_DEPTH else 0
-            alike, mixed = part_by_keys(crowded, _dense_buckets(crowded, density), "bucket", "node")
-            if alike is not None:
-                dense.append(alike)
-            rows = self._branch(mixed)
+        """Split until all buckets are small or dense, and return the depth that this took."""
+        depth = 1
+        while (mixed := self._split(rows, small, dense, is_last=depth == _MAX_DEPTH)) is not None:
+            rows, depth = self._branch(mixed), depth + 1
         return depth
 
-    def _split(self, rows: DataFrame) -> tuple[DataFrame | None, DataFrame]:
-        """Part each bucket by the token that its id picks: the rows now in crowded buckets, and the others."""
+    def _split(
+        self, rows: DataFrame, small: list[DataFrame], dense: list[DataFrame], is_last: bool = False
+    ) -> DataFrame | None:
+        """Part each bucket by the token that its id picks. Rows go to the two lists, and any others are returned."""
         token = F.substring("tokens", 4 * F.pmod("bucket", F.lit(N_TOKENS)).cast("int") + 1, F.lit(4))
         rows = rows.select("node", "tokens", "sketch", F.xxhash64("bucket", token).alias("bucket"))
         sizes = rows.groupBy("bucket").agg(F.count("*").alias("n_sets"), F.min("node").alias("lowest"))
-        return part_by_keys(rows, sizes.filter(F.col("n_sets") > self.bucket_size), "bucket", "node")
+        crowded, settled = part_by_keys(rows, sizes.filter(F.col("n_sets") > self.bucket_size), "bucket", "node")
+        small.append(settled)
+        if crowded is None:
+            return None
+
+        crowded, density = materialise(crowded, "crowded-buckets"), 0 if is_last else _DENSE * self.similarity
+        alike, mixed = part_by_keys(crowded, _dense_buckets(crowded, density), "bucket", "node")
+        if alike is not None:
+            dense.append(alike)
+        return None if mixed.isEmpty() else mixed
 
     def _branch(self, rows: DataFrame) -> DataFrame:
         """Repeat each bucket once for every token that it is to be split on."""
