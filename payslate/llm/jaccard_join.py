@@ -1,8 +1,9 @@
 """The self-join of a corpus on the Jaccard similarity of word shingles, and the removal of near duplicates.
 
 Copies of a text are first merged into one set. The chosen-path search connects the sets into candidate groups, and
-an exact comparison of shingles within each group then decides the links. No pair is ever written out: a large group
-is cut into blocks, and each two blocks give only a count of links and one spanning link for each set.
+an exact comparison of shingles within each group then decides the links. A large group is cut into blocks, and a set
+meets only the blocks that hold candidates of its own. No pair is ever written out: each two blocks give just a count
+of links and one spanning link for each set.
 
 A text of fewer words than a shingle is one shingle. So is a text without words, which makes null and empty texts
 duplicates of each other. Texts of any length are compared whole. A repeated row is a copy like any other, a row
@@ -70,7 +71,7 @@ def _classify(documents: DataFrame, search: ChosenPath, shingle_words: int) -> t
     )
     sets = materialise(sets.withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
 
-    members = _in_blocks(sets.drop("tokens", "sketch"), connected_components(search.candidate_links(sets)))
+    members = _in_blocks(sets.drop("tokens", "sketch"), materialise(search.candidate_links(sets), "candidate-links"))
     compared = materialise(_compare_blocks(members, texts, search.similarity, shingle_words), "compared-sets")
     classified = (
         sets.join(connected_components(compared.select("node", "lowest")), "node", "left")
@@ -81,24 +82,32 @@ def _classify(documents: DataFrame, search: ChosenPath, shingle_words: int) -> t
     return rows, materialise(classified, "classified-sets")
 
 
-def _in_blocks(sets: DataFrame, components: DataFrame) -> DataFrame:
-    """The sets that are in a candidate ``group``, each with its ``block`` among the group's ``n_blocks``."""
-    groups = components.select(F.explode(F.array("node", "root")).alias("node"), F.col("root").alias("group"))
+def _in_blocks(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """The sets that ``links`` put in a candidate ``group``, with their ``block`` there and the ``others`` to meet."""
+    groups = connected_components(links).selectExpr("explode(array(node, root)) AS node", "root AS `group`")
     members = materialise(sets.join(groups.dropDuplicates(["node"]), "node"), "candidate-sets")
     weight = F.least(F.col("size") + _SET_SHINGLES, F.lit(BLOCK_SHINGLES // 2))
     blocks = members.groupBy("group").agg(F.ceil(F.sum(weight) / BLOCK_SHINGLES).alias("n_blocks"))
     large, small = part_by_keys(members, blocks.filter("n_blocks > 1"), "group", "node")
-    members = small.withColumn("n_blocks", F.lit(1).cast("long"))
-    members = members if large is None else members.unionByName(large)
-    return members.withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
+    small = small.selectExpr("*", "0L AS block", "array(0L) AS others")
+    if large is None:
+        return small
+
+    large = large.withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks")).drop("n_blocks")
+    stars = links.selectExpr("explode(array(node, lowest)) AS node", "lowest")
+    stars = stars.groupBy("node").agg(F.collect_set("lowest").alias("stars")).join(large, "node")
+    stars = materialise(stars.select("node", "block", F.explode("stars").alias("star")), "candidate-stars")
+    reached = spread_join(stars, stars.groupBy("star").agg(F.collect_set("block").alias("blocks")), "star", "node")
+    others = reached.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("others"))
+    return small.unionByName(large.join(others, "node"))
 
 
 def _compare_blocks(members: DataFrame, texts: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
-    """For each set and block of its group, the rows there that it is linked with, and the lowest set that it reaches."""
+    """For each set and block that it meets, the rows there that it is linked with and the lowest set it reaches."""
     tiles = (
         texts.join(members.hint("shuffle_hash"), "origin")
         .dropDuplicates(["origin"])
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .withColumn("other", F.explode("others"))
         .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
         .select("group", "left", "right", "block", "node", "n_copies", "text")
     )
