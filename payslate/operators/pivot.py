@@ -9,23 +9,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payslate.operators.amounts import total_amount_slots
+from payslate.functions.money import MONEY
 
 
-def pivot_amount_slots(fed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per ``keys`` with the exact total of each slot that was fed, to be read with :func:`amount_in`."""
-    by_slot = F.map_from_entries(F.collect_list(F.struct("confnrocol", "valor")))
-    return total_amount_slots(fed, keys).groupBy(*keys).agg(by_slot.alias("amounts"))
+def pivot_amount_slots(fed: DataFrame, keys: Sequence[str], slots: Sequence[int]) -> DataFrame:
+    """One row per ``keys`` with the signed sum of each slot, to be read with :func:`amount_in`.
+
+    Whole amounts and, where there are any, their ten-thousandths are summed apart, as integers. That is exact far
+    beyond the range of money, and several times faster than decimals when every row updates dozens of sums.
+    """
+    parts = "stack(2, true, bigint(value), false, bigint((value - bigint(value)) * 10000)) AS (is_whole, units)"
+    totals = (F.expr(f"sum(IF(confnrocol = {slot}, units, NULL)) AS a{slot}") for slot in slots)
+    whole, fraction = (F.expr(f"any_value(IF({test}, totals, NULL), true)") for test in ("is_whole", "NOT is_whole"))
+    return (
+        fed.selectExpr(*keys, "confnrocol", parts)
+        .filter("is_whole OR units != 0")
+        .groupBy(*keys, "is_whole")
+        .agg(F.struct(*totals).alias("totals"))
+        .groupBy(*keys)
+        .agg(F.struct(whole.alias("whole"), fraction.alias("fraction")).alias("amounts"))
+    )
 
 
 def amount_in(slot: int) -> Column:
     """A slot's unsigned total in the result of :func:`pivot_amount_slots`; null if no amount was fed."""
-    return F.expr(f"amounts[{slot}]")
+    return F.expr(f"CAST(abs(amounts.whole.a{slot} + coalesce(amounts.fraction.a{slot}, 0) * 0.0001) AS {MONEY})")
 
 
 def amounts_as_doubles(slots: Sequence[int]) -> Column:
     """Several such totals as an array of doubles for numerical work, with 0 where no amount was fed."""
-    return F.array(*(F.expr(f"coalesce(double(amounts[{slot}]), 0D)") for slot in slots)).alias("totals")
+
+    def total(whole: Column, fraction: Column) -> Column:
+        return F.abs(F.coalesce(whole, F.lit(0)) + F.coalesce(fraction, F.lit(0)) / 10000)
+
+    parts = (F.array(*(f"amounts.{part}.a{slot}" for slot in slots)) for part in ("whole", "fraction"))
+    return F.zip_with(*parts, total).alias("totals")
 
 
 def pivot_code_slots(candidates: DataFrame, keys: Sequence[str], slots: Sequence[int], book: DataFrame) -> DataFrame:
