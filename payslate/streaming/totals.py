@@ -44,22 +44,27 @@ class SlotTotals(StreamingJob):
         """Add a micro-batch of facts and payslips to the totals, unless they already include it."""
         if not self.table.receipts("epoch").filter(F.col("epoch") == epoch).isEmpty():
             return
-        fed = feed_slots(arrivals.filter("cliqnro IS NOT NULL"), Payroll(self.tables()).feeds())
-        fed = fed.withColumnsRenamed({"copies": "n_values", "value": "signed_total"})
-        sums = checkpoint(_add_up(fed, ["cliqnro", "confnrocol"]))
-        payslips = self.payslips_of(sums)
-        new_payslips = arrivals.filter("is_detail IS NULL").selectExpr("cliqnro", "pronro", "empleado AS ternro")
-        matched = semi_join_facts(sums, payslips)
-        if not (waiting := self.early.read().filter(F.col("epoch") < epoch).drop("epoch")).isEmpty():
-            matched = matched.unionByName(semi_join_facts(waiting, new_payslips))
+        facts, feeds = arrivals.dropna(subset=["cliqnro", "is_detail"]).drop("pronro"), Payroll(self.tables()).feeds()
+
+        def fed_by(payslips: DataFrame) -> DataFrame:
+            fed = feed_slots(semi_join_facts(facts, payslips), feeds)
+            return fed.selectExpr(*payslips.columns, "confnrocol", "copies AS n_values", "value AS signed_total")
 
-        unmatched = sums.join(payslips, "cliqnro", "left_anti")
+        named = checkpoint(self.payslips_of(checkpoint(facts.select("cliqnro").distinct())))
+        unmatched = _add_up(fed_by(named.filter("on_record IS NULL")), ["cliqnro", "confnrocol"])
         self.early.replace(unmatched.withColumn("epoch", F.lit(epoch)), self.epoch_id(epoch))
+
+        matched = fed_by(named.filter("on_record").drop("on_record"))
+        if epoch > 0:
+            new_payslips = arrivals.filter("is_detail IS NULL").selectExpr("cliqnro", "pronro", "empleado AS ternro")
+            waiting = self.early.read().filter(F.col("epoch") < epoch).drop("epoch")
+            matched = matched.unionByName(semi_join_facts(waiting, new_payslips))
         self.table.merge(matched.dropna(subset=_SLOT).drop("cliqnro"), receipts=self.epoch_id(epoch))
 
-    def payslips_of(self, facts: DataFrame) -> DataFrame:
-        """The payslips on record that some facts name. Their ids, or else the range of those, reach the scan."""
-        return keep_ids(self.tables().payslips, facts.select("cliqnro").distinct(), "cliqnro")
+    def payslips_of(self, ids: DataFrame) -> DataFrame:
+        """Distinct payslip ids with their run and employee if ``on_record``. They, or their range, reach the scan."""
+        payslips = keep_ids(self.tables().payslips, ids, "cliqnro")
+        return ids.join(payslips.withColumn("on_record", F.lit(True)), "cliqnro", "left")
 
     def result(self) -> DataFrame:
         """``pronro, ternro, confnrocol``, the number of values fed and their unsigned total ``valor``."""

@@ -86,8 +86,8 @@ def test_a_fact_that_comes_before_its_payslip_counts_once_the_payslip_has_come(s
 def test_a_small_delivery_reads_only_its_own_payslips(spark, tmp_path, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     source = deliver(tmp_path, **extended(march_payroll(), proceso=[(13, 5, "2024-05-01", "2024-05-31")]))
-    facts = frame(spark, "cliqnro bigint", [(2,), (5,), (5,)])
-    assert "In(cliqnro, [2,5])" in plan_of(SlotTotals(spark, source, "unused").payslips_of(facts))
+    ids = frame(spark, "cliqnro bigint", [(2,), (5,)])
+    assert "In(cliqnro, [2,5])" in plan_of(SlotTotals(spark, source, "unused").payslips_of(ids))
     leaves = frame(spark, "ternro bigint, elfechadesde date, elfechahasta date", [(1, "2024-05-09", None)])
     assert "EqualTo(pronro,13)" in plan_of(LeaveLines(spark, source, "unused").lines_of(leaves))
 
