@@ -20,12 +20,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payslate.llm.arrays import Words, binaries, mix, offsets_of, owners_of, ranges, run_offsets, slices, window_hashes
-from payslate.llm.frames import materialise, part_by_keys, spread_join, union_all
+from payslate.llm.frames import materialise, spread_join
 from payslate.session import shuffle_width
 
 # The two integer columns that identify a text and say which of two comes earlier.
 TEXT_KEY = ["rank", "tie"]
 _MIN_GROUP_SUFFIXES = 10_000
+# Up to so many frequent prefixes of one length are looked up in a literal set, and more by a join.
+_MAX_LITERAL_PREFIXES = 50_000
 _FRAGMENTS = "rank long, tie long, start long, lead long, n_windows long, words string"
 
 
@@ -41,11 +43,11 @@ def find_repeats(texts: DataFrame, window: int, group_suffixes: int) -> DataFram
     def repeats_in_group(group: pa.Table) -> pa.Table:
         return _repeats_in_tree(group, window)
 
-    prefixed, single_nodes = _extend_prefixes(fragments, window, anchor_words, group_suffixes // 2)
+    prefixed, oversized = _assign_prefixes(fragments, anchor_words, group_suffixes // 2)
     grouped = prefixed.withColumn("group", F.pmod("prefix", F.lit(math.ceil(n_suffixes / group_suffixes))).cast("int"))
     grouped = grouped.select("group", *TEXT_KEY, "start", "words").repartitionById(width, "group").groupBy("group")
     repeats = grouped.applyInArrow(repeats_in_group, "rank long, tie long, start long, end long")
-    return repeats if single_nodes is None else repeats.unionByName(_later_leaves(single_nodes, window))
+    return repeats if oversized is None else repeats.unionByName(_repeats_by_aggregation(oversized, window))
 
 
 def _shared_fragments(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
@@ -62,43 +64,42 @@ def _shared_fragments(texts: DataFrame, window: int, anchor_words: int) -> DataF
     return with_text.mapInArrow(partial(_cut_fragments, window=window), _FRAGMENTS)
 
 
-def _extend_prefixes(
-    fragments: DataFrame, window: int, anchor_words: int, max_suffixes: int
-) -> tuple[DataFrame, DataFrame | None]:
+def _assign_prefixes(fragments: DataFrame, anchor_words: int, max_suffixes: int) -> tuple[DataFrame, DataFrame | None]:
     """Give fragments the hash of their shortest ``prefix`` that at most ``max_suffixes`` windows come with.
 
-    Prefixes double in length up to the whole anchor. Beyond that each window goes alone, under all its words.
-    Windows that are too frequent even then are returned apart.
+    Prefixes double in length up to the whole anchor, and one pass counts all lengths. The fragments of anchors that
+    are too frequent even whole, if there are any, are returned apart.
     """
-    lengths = sorted({min(2**power, anchor_words) for power in range(anchor_words.bit_length() + 1)} | {window})
-    settled = []
-    for length in lengths:
-        if length == window:
-            fragments = _single_windows(fragments, window)
-        fragments = fragments.withColumn("prefix", F.xxhash64(_words_from("lead", length)))
-        frequent = fragments.groupBy("prefix").agg(F.sum("n_windows").alias("held")).filter(f"held > {max_suffixes}")
-        fragments, rare = part_by_keys(fragments, frequent.select("prefix"), "prefix", "tie")
-        settled.append(rare)
-        if fragments is None:
-            break
-    return union_all(settled), fragments
+    lengths = sorted({min(2**power, anchor_words) for power in range(anchor_words.bit_length() + 1)})
+    prefixes = [F.xxhash64(_words_from("lead", length)) for length in lengths]
+    counted = fragments.select("n_windows", F.posexplode(F.array(*prefixes)).alias("level", "prefix"))
+    counts = counted.groupBy("prefix").agg(F.sum("n_windows").alias("held"), F.max("level").alias("level"))
+    frequent = materialise(counts.filter(F.col("held") > max_suffixes).drop("held"), "frequent-prefixes")
+
+    fragments = fragments.withColumns({"prefix": F.lit(None), "frequent": F.lit(True)})
+    for level, longer in enumerate(prefixes):
+        fragments = fragments.withColumn("prefix", F.when(F.col("frequent"), longer).otherwise(F.col("prefix")))
+        of_level = frequent.filter(F.col("level") == level).select("prefix", F.lit(True).alias("frequent"))
+        if not (listed := [str(row.prefix) for row in of_level.take(_MAX_LITERAL_PREFIXES + 1)]):
+            return fragments, None
+        if len(listed) <= _MAX_LITERAL_PREFIXES:
+            fragments = fragments.withColumn("frequent", F.expr(f"prefix IN ({', '.join(listed)})"))
+        else:
+            fragments = spread_join(fragments.drop("frequent"), of_level, "prefix", "tie", "left")
+    return fragments.filter("frequent IS NOT TRUE"), fragments.filter("frequent")
 
 
 def _words_from(first: str, length: int) -> Column:
     return F.expr(f"substring_index(substring_index(words, ' ', int({first}) + {length}), ' ', -{length})")
 
 
-def _single_windows(fragments: DataFrame, window: int) -> DataFrame:
+def _repeats_by_aggregation(fragments: DataFrame, window: int) -> DataFrame:
+    """The deep nodes of subtrees too large for a task, found by grouping. All leaves but a node's earliest repeat."""
     stepped = fragments.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("n_windows") - 1)))
-    alone = {"start": F.col("start") + F.col("step"), "lead": F.lit(0), "n_windows": F.lit(1)}
-    return stepped.withColumns({**alone, "words": _words_from("step", window)}).drop("step")
-
-
-def _later_leaves(windows: DataFrame, window: int) -> DataFrame:
-    """A subtree that is one deep node needs no building: all its leaves but the earliest are repeats."""
-    placed = windows.withColumn("place", F.struct(*TEXT_KEY, "start"))
-    earliest = placed.groupBy("words").agg(F.min("place").alias("earliest"))
-    later = spread_join(placed, earliest, "words", "place").filter("place > earliest")
+    place = F.struct(*TEXT_KEY, (F.col("start") + F.col("step")).alias("start")).alias("place")
+    leaves = materialise(stepped.select(place, _words_from("step", window).alias("words")), "frequent-windows")
+    earliest = leaves.groupBy("words").agg(F.min("place").alias("earliest"))
+    later = spread_join(leaves, earliest, "words", "place").filter("place > earliest")
     return later.select("place.*").withColumn("end", F.col("start") + window)
 
 

@@ -6,10 +6,11 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
+from payslate.llm import suffix_trees
 from payslate.llm.queries import repeated_passages
 from payslate.llm.substring_dedup import remove_repeats
 from payslate.llm.suffix_trees import suffix_tree
-from payslate.operators import lookups, skew
+from payslate.operators import skew
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, prose, sample_column, words
 
 
@@ -57,9 +58,9 @@ def test_texts_of_two_words_repeat_in_every_way(spark, window):
     assert_exact(spark, [" ".join(draw.choices("ab", k=draw.randrange(60))) for _ in range(60)], window)
 
 
-@pytest.mark.parametrize("broadcast_rows", [200_000, 0], ids=["broadcast", "salted"])
-def test_frequent_prefixes_are_extended_as_far_as_whole_windows(spark, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("n_literals", [1_000, 0], ids=["literal", "joined"])
+def test_frequent_prefixes_are_extended_as_far_as_whole_windows(spark, monkeypatch, n_literals):
+    monkeypatch.setattr(suffix_trees, "_MAX_LITERAL_PREFIXES", n_literals)
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
     texts = [f"{prose(15, seed % 70)} {prose(22, -1)} {prose(15, seed + 100)} {prose(9, -2)}" for seed in range(100)]
     assert_exact(spark, texts, group_suffixes=100)
