@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,15 +22,18 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     The snapshot also means that the rows measured are the rows broadcast, and that all steps of a job see the
     same rules even if the source changes meanwhile.
     """
-    row = F.struct("*")
+    rows = frame.limit(MAX_BROADCAST_ROWS + 1)
     if any("string" in kind or "array" in kind for _, kind in frame.dtypes):
-        # Such rows have no bound on their size, so those beyond the byte limit are fetched as nulls.
+        # Such rows have no bound on their size, so the fetch also ends with the first one beyond the byte limit.
+        size = F.octet_length(F.struct(*frame.columns).cast("string"))
         so_far = Window.partitionBy(F.spark_partition_id()).rowsBetween(Window.unboundedPreceding, 0)
-        row = F.when(F.sum(F.octet_length(row.cast("string"))).over(so_far) <= MAX_BROADCAST_BYTES, row)
-    head = frame.limit(MAX_BROADCAST_ROWS + 1).select(row.alias("row")).toArrow()["row"]
-    if len(head) > MAX_BROADCAST_ROWS or head.null_count or head.nbytes > MAX_BROADCAST_BYTES:
+        rows = rows.withColumn("_bytes", F.sum(size).over(so_far)).filter(F.col("_bytes") - size <= MAX_BROADCAST_BYTES)
+    fetched = rows.toArrow()
+    head = fetched.select(frame.columns)
+    cut_short = "_bytes" in rows.columns and (pc.max(fetched["_bytes"]).as_py() or 0) > MAX_BROADCAST_BYTES
+    if cut_short or head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
         return frame
-    return F.broadcast(frame.sparkSession.createDataFrame(pa.table(head.flatten(), frame.columns), frame.schema))
+    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
 
 
 def keep_ids(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:

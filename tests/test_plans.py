@@ -59,3 +59,10 @@ def test_absence_meets_the_staff_by_month(spark, march):
 def test_both_versions_of_a_correction_use_one_sum_of_the_facts(spark, march):
     plan = plan_of(correction_impact(spark, march))
     assert "dlimonto" not in plan and "almonto" not in plan
+
+
+def test_a_few_long_texts_are_too_much_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 2_500)
+    texts = spark.range(10).selectExpr("id", "repeat('x', 1000) AS text")
+    assert lookups.broadcast_if_small(texts) is texts
+    assert rows_of(lookups.broadcast_if_small(texts.filter("id < 2"))) == [(0, "x" * 1_000), (1, "x" * 1_000)]
