@@ -12,6 +12,7 @@ without signatures. Texts of any length are read whole, repeated rows each count
 
 import math
 from collections.abc import Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -54,8 +55,9 @@ def add_fingerprints(documents: DataFrame, lexicon: DataFrame, columns: Mapping[
     texts = {name: whole_text(F.col("row")[text]) for name, text in columns.items()}
     if lexicon.count() <= MAX_BROADCAST_TERMS:
         terms = np.sort(lexicon.toArrow()["term"].to_numpy())
-        sign = slice_udf(lambda some: _fingerprints(some, terms), "string")
-        return unpack_row(rows, {name: sign(text) for name, text in texts.items()})
+        sign = slice_udf(partial(_fingerprints_of_fields, lexicon=terms), ", ".join(f"{name} string" for name in texts))
+        rows = rows.withColumn("signed", sign(F.struct(*(text.alias(name) for name, text in texts.items()))))
+        return unpack_row(rows, {name: rows["signed"][name] for name in texts})
 
     sign, signed = slice_udf(_fingerprints_by_listed_terms, "string"), {}
     for number, (name, text) in enumerate(texts.items()):
@@ -98,6 +100,12 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(np.unique(held, return_counts=True)), names=["term", "holders"])
 
 
+def _fingerprints_of_fields(rows: pa.Array, lexicon: np.ndarray) -> pa.Array:
+    """All text columns in one call, because each call takes a Python worker of its own."""
+    signed = ([_fingerprints(texts[some], lexicon) for some in slices(texts)] for texts in rows.flatten())
+    return pa.StructArray.from_arrays([pa.concat_arrays(parts) for parts in signed], rows.type.names)
+
+
 def _fingerprints_by_listed_terms(rows: pa.Array) -> pa.Array:
     return _fingerprints(rows.field(0), np.sort(rows.field(1).flatten().to_numpy()))
 
