@@ -25,6 +25,7 @@ _IN_LETTERS, _IN_NUMBERS, _IN_OTHERS, _IN_WHITE, _ONE_TO_GO, _TWO_TO_GO, _AFTER_
 
 # The endings that make a contraction with the apostrophe before them.
 _ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
+_CONTRACTION_REACH = 1 + max(map(len, _ENDINGS))
 # The code points with the Unicode property White_Space.
 _WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -57,11 +58,20 @@ class Pretokeniser:
         firsts = np.searchsorted(positions, text_offsets[text_offsets < len(data)])
         classes = self._classify(code_points, firsts)
 
+        # A class that repeats changes nothing, except while a contraction counts its letters.
+        matters = np.ones(len(classes) + _CONTRACTION_REACH, bool)
+        matters[1 : len(classes)] = classes[1:] != classes[:-1]
+        matters[firsts] = True
+        matters[np.flatnonzero(code_points == ord("'"))[:, None] + np.arange(1, _CONTRACTION_REACH + 1)] = True
+        steps = np.flatnonzero(matters[: len(classes)])
+        classes, firsts = classes.take(steps), steps.searchsorted(firsts)
+
         functions = self._within.take(classes)
         functions[firsts] = self._opening[classes[firsts]]
         before = np.roll(self._reached.take(self._scan(functions)), 1)
         before[firsts] = _CLOSED
-        return np.append(positions[np.flatnonzero(self._begins.take(before * len(_CLASSES) + classes))], len(data))
+        begins = np.flatnonzero(self._begins.take(before * len(_CLASSES) + classes))
+        return np.append(positions.take(steps.take(begins)), len(data))
 
     def _classify(self, code_points: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         classes = self._classes.take(code_points)
