@@ -27,6 +27,7 @@ _CACHE_SLOTS = 1 << 21
 _MAX_CACHED_BYTES = 24 << 20
 # Pieces merge together, one pair each per pass. A longer one would hold the others up, and merges by a heap.
 _MAX_SHORT_PIECE = 64
+_ENCODED = "ids array<int>, ends array<int>"
 _NO_RANK = np.iinfo(np.int32).max
 
 
@@ -81,7 +82,16 @@ class Tokeniser:
 
     def encode(self, text: Column | str) -> Column:
         """A struct of the text's token ``ids`` and the byte offset in its UTF-8 form at which each token ``ends``."""
-        return slice_udf(self._encode_with_ends, "ids array<int>, ends array<int>")(whole_text(text))
+        return slice_udf(self._encode_with_ends, _ENCODED)(whole_text(text))
+
+    def encode_and_decode(self, text: Column | str) -> Column:
+        """As :meth:`encode`, with the bytes ``decoded`` from the ids again. This takes one Python worker, not two."""
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids, ends = self._encode_with_ends(texts).flatten()
+            return structs(ids=ids, ends=ends, decoded=self._decode(ids))
+
+        return slice_udf(there_and_back, f"{_ENCODED}, decoded binary")(whole_text(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that token ids stand for. An id outside the vocabulary is an error."""

@@ -19,13 +19,13 @@ _FOLDS = 5
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode it again: its number of tokens, and digests of the ids and of the bytes."""
-    tokeniser = Tokeniser.load()
-    encoded = read_table(spark, folder, "documents").select("doc_id", tokeniser.encode("text")["ids"].alias("ids"))
+    tokens = Tokeniser.load().encode_and_decode("text").alias("tokens")
+    encoded = read_table(spark, folder, "documents").select("doc_id", tokens).select("doc_id", "tokens.*")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(tokeniser.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
