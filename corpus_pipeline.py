@@ -40,14 +40,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, the byte at which each token ends, and whether the ids decode to the text again."""
-    tokeniser = Tokeniser.load()
-    encoded = docs.select(*COLUMNS, tokeniser.encode("text").alias("tokens"))
+    encoded = docs.select(*COLUMNS, Tokeniser.load().encode_and_decode("text").alias("tokens"))
     return encoded.select(
         *("doc_id", "lang", "source"),
         F.size("tokens.ids").cast("long").alias("n_tokens"),
         F.col("tokens.ids").alias("token_ids"),
         F.col("tokens.ends").alias("token_ends"),
-        (tokeniser.decode("tokens.ids") == whole_text("text").cast("binary")).alias("decodes_to_text"),
+        (F.col("tokens.decoded") == whole_text("text").cast("binary")).alias("decodes_to_text"),
     )
 
 
