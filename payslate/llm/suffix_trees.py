@@ -76,17 +76,20 @@ def _assign_prefixes(fragments: DataFrame, anchor_words: int, max_suffixes: int)
     counts = counted.groupBy("prefix").agg(F.sum("n_windows").alias("held"), F.max("level").alias("level"))
     frequent = materialise(counts.filter(F.col("held") > max_suffixes).drop("held"), "frequent-prefixes")
 
-    fragments = fragments.withColumns({"prefix": F.lit(None), "frequent": F.lit(True)})
-    for level, longer in enumerate(prefixes):
-        fragments = fragments.withColumn("prefix", F.when(F.col("frequent"), longer).otherwise(F.col("prefix")))
-        of_level = frequent.filter(F.col("level") == level).select("prefix", F.lit(True).alias("frequent"))
-        if not (listed := [str(row.prefix) for row in of_level.take(_MAX_LITERAL_PREFIXES + 1)]):
-            return fragments, None
+    # A frequent prefix has only frequent ones before it, so each length can be looked up by itself.
+    rare = []
+    for level, prefix in enumerate(prefixes):
+        name, flag = f"prefix_{level}", f"frequent_{level}"
+        of_level = frequent.filter(F.col("level") == level).selectExpr(f"prefix AS {name}", f"true AS {flag}")
+        if not (listed := [str(row[name]) for row in of_level.take(_MAX_LITERAL_PREFIXES + 1)]):
+            return fragments.withColumn("prefix", F.coalesce(*rare, prefix)), None
+        fragments = fragments.withColumn(name, prefix)
         if len(listed) <= _MAX_LITERAL_PREFIXES:
-            fragments = fragments.withColumn("frequent", F.expr(f"prefix IN ({', '.join(listed)})"))
+            fragments = fragments.withColumn(flag, F.expr(f"{name} IN ({', '.join(listed)})"))
         else:
-            fragments = spread_join(fragments.drop("frequent"), of_level, "prefix", "tie", "left")
-    return fragments.filter("frequent IS NOT TRUE"), fragments.filter("frequent")
+            fragments = spread_join(fragments, of_level, name, "tie", "left")
+        rare.append(F.expr(f"IF({flag}, NULL, {name})"))
+    return fragments.filter(f"{flag} IS NOT TRUE").withColumn("prefix", F.coalesce(*rare)), fragments.filter(flag)
 
 
 def _words_from(first: str, length: int) -> Column:
