@@ -41,12 +41,12 @@ def find_repeats(texts: DataFrame, window: int, group_suffixes: int) -> DataFram
     group_suffixes = min(group_suffixes, max(n_suffixes // width, _MIN_GROUP_SUFFIXES))
 
     def repeats_in_group(group: pa.Table) -> pa.Table:
-        return _repeats_in_tree(group, window)
+        return _repeats_in_group(group, window)
 
     prefixed, oversized = _assign_prefixes(fragments, anchor_words, group_suffixes // 2)
     grouped = prefixed.withColumn("group", F.pmod("prefix", F.lit(math.ceil(n_suffixes / group_suffixes))).cast("int"))
-    grouped = grouped.select("group", *TEXT_KEY, "start", "words").repartitionById(width, "group").groupBy("group")
-    repeats = grouped.applyInArrow(repeats_in_group, "rank long, tie long, start long, end long")
+    grouped = grouped.select("group", *TEXT_KEY, "start", "n_windows", "words").repartitionById(width, "group")
+    repeats = grouped.groupBy("group").applyInArrow(repeats_in_group, "rank long, tie long, start long, end long")
     return repeats if oversized is None else repeats.unionByName(_repeats_by_aggregation(oversized, window))
 
 
@@ -145,11 +145,23 @@ def _cut_fragments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
         yield pa.record_batch({name: part[name].take(rows) for name in TEXT_KEY} | unpacked | {"words": phrases})
 
 
-def _repeats_in_tree(fragments: pa.Table, window: int) -> pa.Table:
-    """The maximal runs of repeated windows in each fragment of a group."""
+def _repeats_in_group(fragments: pa.Table, window: int) -> pa.Table:
+    """The repeats of a group. Equal fragments are the same paths of its tree, so only the earliest is inserted."""
     order = [*TEXT_KEY, "start"]
     fragments = fragments.sort_by([(name, "ascending") for name in order])
     fragments = fragments.take(run_offsets(*(fragments[name].to_numpy() for name in order))[:-1])
+    paths = fragments["words"].combine_chunks().dictionary_encode().indices.to_numpy()
+    is_earliest = np.zeros(len(paths), bool)
+    is_earliest[np.unique(paths, return_index=True)[1]] = True
+
+    copies = fragments.select([*order, "n_windows"]).filter(~is_earliest)
+    ends = copies["start"].to_numpy() + copies["n_windows"].to_numpy() + window - 1
+    in_tree = _repeats_in_tree(fragments.filter(is_earliest), window)
+    return pa.concat_tables([in_tree, pa.table({name: copies[name] for name in order} | {"end": ends})])
+
+
+def _repeats_in_tree(fragments: pa.Table, window: int) -> pa.Table:
+    """The maximal runs of repeated windows in each of some fragments, which come in the order of the corpus."""
     words = pc.split_pattern(fragments["words"].combine_chunks(), " ")
     offsets, n_windows = words.offsets.to_numpy(), words.value_lengths().to_numpy() - window + 1
     suffixes, owners = ranges(offsets[:-1], n_windows), owners_of(offsets_of(n_windows))
