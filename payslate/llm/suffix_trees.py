@@ -26,6 +26,8 @@ from payslate.session import shuffle_width
 # The two integer columns that identify a text and say which of two comes earlier.
 TEXT_KEY = ["rank", "tie"]
 _MIN_GROUP_SUFFIXES = 10_000
+# Prefixes are hashed to this many cells for each group: few enough to sum on the map side, yet each nearly empty.
+_CELLS_PER_GROUP = 64
 # Up to so many frequent prefixes of one length are looked up in a literal set, and more by a join.
 _MAX_LITERAL_PREFIXES = 50_000
 _FRAGMENTS = "rank long, tie long, start long, lead long, n_windows long, words string"
@@ -43,8 +45,9 @@ def find_repeats(texts: DataFrame, window: int, group_suffixes: int) -> DataFram
     def repeats_in_group(group: pa.Table) -> pa.Table:
         return _repeats_in_group(group, window)
 
-    prefixed, oversized = _assign_prefixes(fragments, anchor_words, group_suffixes // 2)
-    grouped = prefixed.withColumn("group", F.pmod("prefix", F.lit(math.ceil(n_suffixes / group_suffixes))).cast("int"))
+    n_groups = math.ceil(n_suffixes / group_suffixes)
+    prefixed, oversized = _assign_prefixes(fragments, anchor_words, group_suffixes // 2, n_groups * _CELLS_PER_GROUP)
+    grouped = prefixed.withColumn("group", F.pmod("prefix", F.lit(n_groups)).cast("int"))
     grouped = grouped.select("group", *TEXT_KEY, "start", "n_windows", "words").repartitionById(width, "group")
     repeats = grouped.groupBy("group").applyInArrow(repeats_in_group, "rank long, tie long, start long, end long")
     return repeats if oversized is None else repeats.unionByName(_repeats_by_aggregation(oversized, window))
@@ -64,19 +67,20 @@ def _shared_fragments(texts: DataFrame, window: int, anchor_words: int) -> DataF
     return with_text.mapInArrow(partial(_cut_fragments, window=window), _FRAGMENTS)
 
 
-def _assign_prefixes(fragments: DataFrame, anchor_words: int, max_suffixes: int) -> tuple[DataFrame, DataFrame | None]:
-    """Give fragments the hash of their shortest ``prefix`` that at most ``max_suffixes`` windows come with.
+def _assign_prefixes(
+    fragments: DataFrame, anchor_words: int, max_suffixes: int, n_cells: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """Give fragments the cell of their shortest ``prefix`` whose cell holds at most ``max_suffixes`` windows.
 
     Prefixes double in length up to the whole anchor, and one pass counts all lengths. The fragments of anchors that
     are too frequent even whole, if there are any, are returned apart.
     """
     lengths = sorted({min(2**power, anchor_words) for power in range(anchor_words.bit_length() + 1)})
-    prefixes = [F.xxhash64(_words_from("lead", length)) for length in lengths]
+    prefixes = [F.pmod(F.xxhash64(_words_from("lead", length)), F.lit(n_cells)) for length in lengths]
     counted = fragments.select("n_windows", F.posexplode(F.array(*prefixes)).alias("level", "prefix"))
-    counts = counted.groupBy("prefix").agg(F.sum("n_windows").alias("held"), F.max("level").alias("level"))
+    counts = counted.groupBy("level", "prefix").agg(F.sum("n_windows").alias("held"))
     frequent = materialise(counts.filter(F.col("held") > max_suffixes).drop("held"), "frequent-prefixes")
 
-    # A frequent prefix has only frequent ones before it, so each length can be looked up by itself.
     rare = []
     for level, prefix in enumerate(prefixes):
         name, flag = f"prefix_{level}", f"frequent_{level}"
@@ -89,7 +93,8 @@ def _assign_prefixes(fragments: DataFrame, anchor_words: int, max_suffixes: int)
         else:
             fragments = spread_join(fragments, of_level, name, "tie", "left")
         rare.append(F.expr(f"IF({flag}, NULL, {name})"))
-    return fragments.filter(f"{flag} IS NOT TRUE").withColumn("prefix", F.coalesce(*rare)), fragments.filter(flag)
+    prefixed = fragments.withColumn("prefix", F.coalesce(*rare))
+    return prefixed.filter("prefix IS NOT NULL"), prefixed.filter("prefix IS NULL")
 
 
 def _words_from(first: str, length: int) -> Column:
