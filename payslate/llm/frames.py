@@ -30,6 +30,11 @@ def words_of(text: Column | str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
 
 
+def single_spaced(text: Column | str) -> Column:
+    """The words of a text joined by single spaces. Only the gaps that are anything else are rewritten."""
+    return F.trim(F.regexp_replace(text, r"\s(?:\s+|(?<! ))", " "))
+
+
 def pack_row(keep: Sequence[str] | None) -> Column:
     """The columns ``keep``, by default all, as the struct ``row``, where they cannot clash with working columns."""
     return F.struct(*(keep or ["*"])).alias("row")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payslate.llm.bpe import Tokeniser
-from payslate.llm.frames import read_table, words_of
+from payslate.llm.frames import read_table, single_spaced
 from payslate.llm.jaccard_join import link_near_duplicates
 from payslate.llm.mixing import mix_sources
 from payslate.llm.quality import assess_quality
@@ -70,7 +70,7 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat an earlier passage of 20 words, and a digest of the words that stay."""
     cleaned = remove_repeats(read_table(spark, folder, "documents"), keep=["doc_id"])
-    kept = F.sha2(F.array_join(words_of("text"), " "), 256)
+    kept = F.sha2(single_spaced("text"), 256)
     return cleaned.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from payslate.llm import suffix_trees
+from payslate.llm.frames import single_spaced
 from payslate.llm.queries import repeated_passages
 from payslate.llm.substring_dedup import remove_repeats
 from payslate.llm.suffix_trees import suffix_tree
@@ -73,6 +74,12 @@ def test_null_and_repeated_ids_and_an_empty_table(spark):
     assert remove_repeats(corpus(spark, [])).collect() == []
 
 
+def test_single_spacing_touches_only_ascii_white_space(spark):
+    texts = [*filter(None, ODD_TEXTS), "", " \t", "\n a \r\n\x0b\x0cb  c\td ", "\x00\x1c a\x85\xa0\u2003b \x1f"]
+    rows = corpus(spark, texts).select("text", single_spaced("text")).collect()
+    assert dict(rows) == {text: " ".join(words(text)) for text in texts}
+
+
 def test_the_tree_of_banana():
     leaves, depths = suffix_tree(np.frombuffer(b"banana$$", np.uint8), np.arange(6), max_depth=3)
     assert (leaves.tolist(), depths.tolist()) == ([5, 1, 3, 0, 4, 2], [1, 3, 0, 0, 2])
