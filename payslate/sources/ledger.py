@@ -50,10 +50,17 @@ class LedgerTable:
 
     def load(self, rows: DataFrame, ids: Mapping[str, DataFrame | None]) -> None:
         """Write ``rows``, and then a ledger entry with one column of ids for each kind of action."""
-        self._summarise_if_due()
+        self.commit(self.stage(rows), ids)
+
+    def stage(self, rows: DataFrame) -> str:
+        """Write ``rows`` into a new folder and return its name. Readers do not see them before :meth:`commit`."""
         folder = next_load(self.spark, f"{self.path}/rows")
         rows.to(StructType.fromDDL(self.schema)).write.partitionBy(self.part).parquet(f"{self.path}/rows/load={folder}")
+        return folder
 
+    def commit(self, folder: str, ids: Mapping[str, DataFrame | None]) -> None:
+        """Make a staged ``folder`` count, by a ledger entry with one column of ids for each kind of action."""
+        self._summarise_if_due()
         committed, entries = next_load(self.spark, f"{self.path}/ledger"), small_frame(self.spark, [], _ENTRY_SCHEMA)
         for action, named in ids.items():
             if named is not None:

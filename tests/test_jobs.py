@@ -59,6 +59,16 @@ def test_issues_follow_their_batch_from_a_backfill_to_its_correction(spark, tmp_
     assert rows_of(store.issues.read(), "bpronro", "ternro") == [(8, 7)]
 
 
+def test_a_report_stays_unseen_if_its_issues_cannot_be_written(spark, march, store, monkeypatch):
+    def fail(_batches):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(store, "replace_issues", fail)
+    with pytest.raises(OSError, match="disk full"):
+        store.append(Batches.in_folder(spark, march))
+    assert store.report.read().isEmpty() and store.report.written_parts().isEmpty()
+
+
 def test_exits_get_lines_of_their_own_and_unusable_ones_are_set_aside(spark, tmp_path, store):
     exits = [(3, None, "2024-03-31"), (3, "2020-01-01", "2024-03-31"), (1, None, "2024-04-01")]
     unusable = [(2, "2024-03-10", "2024-03-09"), (None, None, "2024-03-09"), (4, None, None)]
