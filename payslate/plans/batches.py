@@ -1,6 +1,6 @@
 """A set of report requests bound to the payroll tables: what they select, and the slots that it feeds."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from copy import copy
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,7 @@ from payslate.operators.lookups import broadcast_if_small, keep_ids
 from payslate.operators.periods import period_calendar
 from payslate.operators.rules import amount_feeds, for_slots, structure_feeds
 from payslate.operators.skew import SAMPLED, HotKeys
-from payslate.session import checkpoint, shared_property
+from payslate.session import checkpoint, run_together, shared_property
 from payslate.sources.tables import PayrollTables, scan_payroll_tables
 
 # The person comes first because sorts compare a prefix of the first key, and batch ids are few.
@@ -156,7 +156,9 @@ class Batches:
         """Every signed ``value`` that a request's rule set feeds to these slots."""
         if self._run_sums is not None:
             return for_slots(self._run_sums, slots)
-        feeds = self.feeds(slots)
+        feeds, *_ = self._together(
+            lambda: self.feeds(slots), lambda: self.selected, lambda: self.tables.verify("detliq", "acu_liq")
+        )
         return amounts.feed_slots(self.facts(feeds), feeds, on=["repnro"])
 
     def amounts(self, slots: Collection[int] | None = None) -> DataFrame:
@@ -165,9 +167,13 @@ class Batches:
 
     def fed_codes(self, slots: Collection[int] | None = None) -> DataFrame:
         """Every ``code`` that a request's rule set feeds to these slots at the request's end."""
-        feeds, hot = for_slots(self.structure_feeds, slots), self.hot_in_assignments
-        employees, assignments = self.employees_at_end, self.tables.assignments
-        return for_slots(codes.union_code_sources(employees, assignments, feeds, self.code_book, _END, hot), slots)
+        employees, feeds, book, hot = self._together(
+            lambda: self.employees_at_end,
+            lambda: for_slots(self.structure_feeds, slots),
+            lambda: self.code_book,
+            lambda: self.hot_in_assignments,
+        )
+        return for_slots(codes.union_code_sources(employees, self.tables.assignments, feeds, book, _END, hot), slots)
 
     def codes(self, slots: Collection[int] | None = None) -> DataFrame:
         """The winning code per request, employee and slot."""
@@ -179,14 +185,21 @@ class Batches:
 
     def lines(self, spanning_leaves: bool = False, exits: bool = False) -> DataFrame:
         """Plain, hire, leave and, if wanted, exit lines of every payslip whose run is on record, without persons."""
+        hires, calendar, hot, hot_in_leaves = self._together(
+            lambda: self.tables.hires, lambda: self.calendar, lambda: self.hot_in_payslips, lambda: self.hot_in_leaves
+        )
         payslips = lines.join_run_period(self.selected, self.runs)
-        marked = lines.mark_hires(payslips, self.tables.hires, self.calendar, self.hot_in_payslips)
+        marked = lines.mark_hires(payslips, hires, calendar, hot)
         on_leave = lines.join_leave_intervals(
-            payslips, self.tables.leaves, self.calendar, self.hot_in_payslips, self.hot_in_leaves, spanning_leaves
+            payslips, self.tables.leaves, calendar, hot, hot_in_leaves, spanning_leaves
         )
         found = lines.append_leave_lines(lines.seed_report_lines(marked), on_leave)
         if exits:
-            leaving = lines.join_exits(payslips, self.tables.exits, self.calendar, self.hot_in_payslips)
+            leaving = lines.join_exits(payslips, self.tables.exits, calendar, hot)
             found = found.unionByName(leaving, allowMissingColumns=True)
         columns = ["bpronro", "ternro", "cliqnro", "codmovper", "pronro", "empnro", "fechadesde", "fechahasta"]
         return found.join(self.listed, "pronro").select(*columns)
+
+    def _together(self, *steps: Callable) -> list:
+        """Open and measure independent inputs side by side. Each is a small job that mostly waits."""
+        return run_together(self.decoded.sparkSession, steps)
