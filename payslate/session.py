@@ -19,10 +19,6 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One declaration generates more classes than the default cache holds, so every further one would compile anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # No session adds code of its own, and a class loader for each makes executors ask for classes over the network.
-    "spark.sql.artifact.isolation.enabled": "false",
-    # Adaptive execution describes the whole plan again after every stage, by default with every column of every step.
-    "spark.sql.ui.explainMode": "simple",
     # Recording the call site of every column expression dominates the planning of a 114-column projection.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
