@@ -33,6 +33,12 @@ def test_base_measures_of_odd_rows(spark):
         assert not (row.kept and row.base_failed) and 0 <= row.p_good <= 1 and row.row == "extra"
 
 
+def test_odd_words_are_found_wherever_they_stand(spark):
+    cases = {"a1 plain (word), 22\n«é»\tx..y": (3, 1), " it's\r\nfine. ": (0, 0), "word " * 300_000 + "#": (1, 1)}
+    rows = assess_quality(corpus(spark, list(cases))).collect()
+    assert {row.text: (row.n_odd_words, row.n_letterless_words) for row in rows} == cases
+
+
 def test_junk_goes_and_a_single_weak_objection_is_outvoted(spark):
     good = [prose(100, seed) for seed in range(60)]
     unclosed_lines = prose(100, 99).replace(".\n", ". and\n") + " so"
