@@ -80,6 +80,7 @@ def _parser() -> argparse.ArgumentParser:
 
     export = command("export", _export, tables, target, corrections)
     export.add_argument("batches", type=int, nargs="*", help="ids of the requests; all if none is given")
+    export.add_argument("--gzip", action="store_true", help="compress each file")
 
     command("load", _load, tables, target)
 
@@ -117,7 +118,8 @@ def _backfill(args: argparse.Namespace) -> None:
 
 def _export(args: argparse.Namespace) -> None:
     """Write declarations as semicolon-separated text."""
-    export_declarations(Batches.of(_tables(args), args.batches or None, args.day_first), args.target, _options(args))
+    batches = Batches.of(_tables(args), args.batches or None, args.day_first)
+    export_declarations(batches, args.target, _options(args), args.gzip)
 
 
 def _load(args: argparse.Namespace) -> None:
