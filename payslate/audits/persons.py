@@ -50,6 +50,8 @@ def similar_persons(persons: DataFrame) -> DataFrame:
     near = pairs_one_edit_apart(names.select("id", "text")).withColumn("distance", F.lit(1))
 
     common = HotKeys.find(named, "text", spread_by=["ternro"])
+    # Names compress so well that Spark would broadcast all persons on the strength of their file's size.
+    named = named.hint("merge")
     halves = salted_join(named, equal.unionByName(near), ["text"], common)
     return (
         salted_join(named, halves.selectExpr("ternro AS partner", "other_text AS text", "distance"), ["text"], common)

@@ -12,10 +12,13 @@ def pairs_one_edit_apart(texts: DataFrame) -> DataFrame:
     most one text per character of the alphabet, all of which are results. Cuts travel as hashes, and the
     candidates are checked against the whole texts. Hashing all cuts takes time quadratic in a text's length, which
     suits names and not documents.
+
+    All joins are by shuffle. Spark takes the cuts to be no more than the texts, and would broadcast them.
     """
     text, place = F.col("text"), F.col("place")
     rest = F.xxhash64(F.overlay(text, F.lit(""), place, 1)).alias("rest")
     cuts = texts.withColumn("place", F.explode(F.sequence(F.lit(1), F.length(text)))).select("id", "place", rest)
+    cuts, texts = cuts.hint("merge"), texts.hint("merge")
     replaced = cuts.join(cuts.withColumnRenamed("id", "other_id"), ["rest", "place"]).filter("id < other_id")
     inserted = cuts.join(texts.select(F.col("id").alias("other_id"), F.xxhash64(text).alias("rest")), "rest")
     return (

@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from payslate.jobs import export
+from payslate.queries import find_queries
 from tests.payrolls import extended, march_payroll
-from tests.support import assert_matches_sql, deliver
+from tests.support import assert_matches_sql, deliver, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -32,3 +33,11 @@ def test_the_export_of_all_batches_is_compressed_and_holds_the_same_text(spark,
     plain = b"".join(map(Path.read_bytes, sorted(tmp_path.glob("plain/batch=*/*.csv"))))
     assert gzip.decompress(packed) == plain
     assert len(packed) < len(plain) / 4
+
+
+def test_neither_persons_nor_the_cuts_of_their_names_are_broadcast(spark, tmp_path):
+    # The names are made up for the test.
+    persons = [(number, "Lomvosa", None, name, 0, 1) for number, name in enumerate(["Ana", "Ana", "Anna", "Zel"])]
+    pairs = find_queries()["similar_person_pairs"](spark, deliver(tmp_path, tercero=persons))
+    assert sorted(pairs.collect()) == [(0, 1, 0), (0, 2, 1), (1, 2, 1)]
+    assert "Broadcast" not in plan_of(pairs)
