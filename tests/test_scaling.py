@@ -1,14 +1,19 @@
 """What keeps disk, shuffles and memory in proportion when the payroll is large."""
 
 import gzip
+import re
 from pathlib import Path
 
 import pytest
 
+from payslate import Batches, build_declaration, scan_payroll_tables
 from payslate.jobs import export
+from payslate.operators import amounts, lookups
+from payslate.operators.filings import amend_tables
 from payslate.queries import find_queries
+from payslate.sources.schemas import ALL_SCHEMAS
 from tests.payrolls import extended, march_payroll
-from tests.support import assert_matches_sql, deliver, plan_of
+from tests.support import assert_matches_sql, deliver, plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -25,10 +30,30 @@ def folder(tmp_path_factory):
     return deliver(tmp_path_factory.mktemp("payroll"), **tables)
 
 
+@pytest.fixture
+def as_if_large(monkeypatch, settings):
+    """Plan as for a payroll whose payslips are too many to broadcast, with two of them to a task."""
+    monkeypatch.setattr(amounts, "_BYTES_PER_ID", lookups.MAX_BROADCAST_BYTES)
+    monkeypatch.setattr(amounts, "PAYSLIPS_PER_TASK", 2)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+def shuffles_of(plan: str) -> list[tuple[str, int]]:
+    """The keys and the number of partitions of each shuffle in a plan, the last one first."""
+    found = re.findall(r"Exchange \w+\((?:\w+\()?(.*?)\)?, (\d+)\), [A-Z]", plan)
+    return [(re.sub(r"#\d+L?", "", keys), int(width)) for keys, width in found]
+
+
+def filing(number: int, action: str, table: str, **row) -> tuple:
+    """A row of ``novedad``, filed on that day of April."""
+    values = {"novnro": number, "novfec": f"2024-04-{number:02d}", "novtabla": table, "novaccion": action, **row}
+    return tuple(values.get(name) for name in ALL_SCHEMAS["novedad"].names)
+
+
 def test_the_export_of_all_batches_is_compressed_and_holds_the_same_text(spark, folder, tmp_path, monkeypatch):
     monkeypatch.setattr(export, "new_workspace", lambda *_: str(tmp_path / "packed"))
     assert_matches_sql(export.export_declaration_files(spark, folder), folder, "export_declaration_files")
-    export.export_declarations(export.Batches.in_folder(spark, folder), str(tmp_path / "plain"))
+    export.export_declarations(Batches.in_folder(spark, folder), str(tmp_path / "plain"))
     packed = b"".join(map(Path.read_bytes, sorted(tmp_path.glob("packed/batch=*/*.csv.gz"))))
     plain = b"".join(map(Path.read_bytes, sorted(tmp_path.glob("plain/batch=*/*.csv"))))
     assert gzip.decompress(packed) == plain
@@ -41,3 +66,27 @@ def test_neither_persons_nor_the_cuts_of_their_names_are_broadcast(spark, tmp_pa
     pairs = find_queries()["similar_person_pairs"](spark, deliver(tmp_path, tercero=persons))
     assert sorted(pairs.collect()) == [(0, 1, 0), (0, 2, 1), (1, 2, 1)]
     assert "Broadcast" not in plan_of(pairs)
+
+
+def test_a_declaration_is_put_together_in_order_without_shuffling_its_wide_rows(spark, folder, as_if_large):
+    declaration = build_declaration(Batches.of(scan_payroll_tables(spark, folder), [30]))
+    plan = plan_of(declaration)
+    assert "Exchange" not in re.sub(r"(?s)Subquery.*", "", plan[: plan.index("Window")])
+    assert [keys for keys, _ in shuffles_of(plan) if "_slice" in keys] == ["_slice"] * 3
+    assert [shuffle for shuffle in shuffles_of(plan) if "_part" in shuffle[0]] == [("_part", 24)] * 2
+    declaration = declaration.localCheckpoint()
+    numbers = [row.num_linea for row in declaration.select("num_linea").collect()]
+    assert numbers == list(range(1, len(numbers) + 1))
+    assert_matches_sql(declaration, folder, "contribution_report")
+
+
+def test_many_removals_shuffle_only_the_facts_of_the_payslips_that_they_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 1)
+    kept = [(None, 2, 5), (1, 1, 6), (2, 1, 5), (1 + 2**26, 1, 5)]
+    gone = [None, -1, 1, 1, 63]
+    filings = [filing(n, "remove", "acu_liq", cliqnro=payslip, acunro=1, almonto=5) for n, payslip in enumerate(gone, 1)]
+    source = deliver(tmp_path, acu_liq=kept + [(payslip, 1, 5) for payslip in gone], novedad=filings)
+    tables = scan_payroll_tables(spark, source)
+    amended = amend_tables(tables, tables["novedad"]).accumulators
+    assert rows_of(amended) == kept
+    assert plan_of(amended).index("LeftAnti") < plan_of(amended).index("_bits")
