@@ -73,6 +73,25 @@ def semi_join_facts(facts: DataFrame, payslips: DataFrame, in_parts: bool = Fals
     return facts.join(payslips.hint("shuffle_hash"), keys).drop("_piece")
 
 
+def gather_by_employee(rows: DataFrame, by: Sequence[str], figures: Sequence[str], n_payslips: int) -> DataFrame:
+    """Partial sums of ``figures`` per ``pronro``, ``ternro`` and ``by``, partitioned by employee.
+
+    ``rows`` are the facts of ``n_payslips`` in parts, see :func:`semi_join_facts`. The sums of a run and employee
+    travel as one row of arrays, so their keys are sent once, and a hot employee sends one row per part and run.
+    Repeating the result per request and grouping it by employee and anything else then needs no shuffle.
+    """
+    unit, names = [PART, "pronro", "ternro"], [*by, *figures]
+    return (
+        rows.groupBy(*unit, *by)
+        .agg(*(F.sum(name).alias(name) for name in figures))
+        .groupBy(*unit)
+        .agg(F.sort_array(F.collect_list(F.struct(*names))).alias("sums"))
+        .select("pronro", "ternro", *(F.col("sums")[name].alias(name) for name in names))
+        .repartition(tasks_for(rows.sparkSession, n_payslips, PAYSLIPS_PER_TASK), "ternro")
+        .select("pronro", "ternro", F.inline(F.arrays_zip(*names)))
+    )
+
+
 def select_measure(kind: Column, amount: Column, quantity: Column) -> Column:
     """What a rule of this kind takes from a fact: its quantity or its amount."""
     return F.when(kind.isin(*CONCEPT_QUANTITY), quantity).otherwise(amount)

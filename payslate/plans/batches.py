@@ -95,6 +95,11 @@ class Batches:
         """The payslips that any request selects, each once: ``cliqnro, pronro, ternro``."""
         return requests.filter_run_list(self.tables.payslips, self.listed)
 
+    @shared_property
+    def n_selected(self) -> int:
+        """The number of those payslips."""
+        return self.selected.count()
+
     @shared_property
     def payslips(self) -> DataFrame:
         """The selected payslips, once per request: ``bpronro, repnro, cliqnro, pronro, ternro``."""

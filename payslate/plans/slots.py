@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from payslate.functions.money import GRAND_TOTAL
 from payslate.operators import pivot
-from payslate.operators.amounts import SOURCE, feed_slots
+from payslate.operators.amounts import SOURCE, feed_slots, gather_by_employee
 from payslate.operators.codes import join_structures_as_of
 from payslate.operators.lookups import broadcast_if_small, keep_ids
 from payslate.operators.rules import structure_feeds
@@ -43,19 +43,21 @@ def trace_slot_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Each batch's slot amounts broken down by the concept or accumulator that feeds them.
 
     Facts are reduced to one row per batch and source first; the rules are applied to that summary. Employees are
-    counted exactly, as bits in words of 64 neighbouring ids, which leaves far fewer groups than one per employee.
+    counted exactly, in the task that gathers their facts, and only there are the facts repeated per request.
     """
     batches = Batches.in_folder(spark, folder)
     feeds = batches.feeds()
     source = ["bpronro", "repnro", *SOURCE]
-    sums = [F.sum(name).alias(name) for name in ("n_facts", "amount", "quantity")]
+    figures = ["n_facts", "amount", "quantity"]
+    sums = [F.sum(name).alias(name) for name in figures]
+    facts = batches.run_facts(feeds, in_parts=True).withColumn("n_facts", F.lit(1))
     per_source = (
-        batches.facts(feeds)
-        .withColumn("n_facts", F.lit(1))
-        .groupBy(F.shiftright("ternro", 6), *source)
-        .agg(F.expr("bit_or(shiftleft(1L, pmod(ternro, 64))) AS employees"), *sums)
+        gather_by_employee(facts, SOURCE, figures, batches.n_selected)
+        .join(batches.listed, "pronro")
+        .groupBy("ternro", *source)
+        .agg(*sums)
         .groupBy(*source)
-        .agg(F.sum(F.bit_count("employees")).alias("n_employees"), *sums)
+        .agg(F.count("*").alias("n_employees"), *sums)
     )
     return feed_slots(per_source, feeds, on=["repnro"]).select(
         "bpronro",

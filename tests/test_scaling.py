@@ -90,3 +90,9 @@ def test_many_removals_shuffle_only_the_facts_of_the_payslips_that_they_name(spa
     amended = amend_tables(tables, tables["novedad"]).accumulators
     assert rows_of(amended) == kept
     assert plan_of(amended).index("LeftAnti") < plan_of(amended).index("_bits")
+
+
+def test_traced_facts_are_not_shuffled_per_request_and_employee(spark, folder, as_if_large):
+    traced = find_queries()["trace_slot_sources"](spark, folder)
+    assert shuffles_of(plan_of(traced))[1:3] == [("ternro", 24), ("_part", 24)]
+    assert_matches_sql(traced, folder, "trace_slot_sources")
