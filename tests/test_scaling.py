@@ -12,7 +12,7 @@ from payslate.operators import amounts, lookups
 from payslate.operators.filings import amend_tables
 from payslate.queries import find_queries
 from payslate.sources.schemas import ALL_SCHEMAS
-from tests.payrolls import extended, march_payroll
+from tests.payrolls import catalogue, extended, march_payroll
 from tests.support import assert_matches_sql, deliver, plan_of, rows_of
 
 
@@ -96,3 +96,12 @@ def test_traced_facts_are_not_shuffled_per_request_and_employee(spark, folder, a
     traced = find_queries()["trace_slot_sources"](spark, folder)
     assert shuffles_of(plan_of(traced))[1:3] == [("ternro", 24), ("_part", 24)]
     assert_matches_sql(traced, folder, "trace_slot_sources")
+
+
+def test_issues_are_sought_in_as_many_tasks_as_the_payslips_need(spark, tmp_path, as_if_large):
+    # The tax id and the concept code are made up for the test.
+    more = {"ter_doc": [(6, 1, "made up")], "catalogo": catalogue(concepts=[(9, "x")]), "detliq": [(2, 9, 1, None)] * 2}
+    payroll = extended(march_payroll(), cabliq=[(payslip, 10, 6) for payslip in range(100, 140)], **more)
+    issues = find_queries()["audit_input_issues"](spark, deliver(tmp_path, **payroll))
+    assert {("ternro", 24), ("cliqnro", 24)} <= set(shuffles_of(plan_of(issues)))
+    assert rows_of(issues) == [(7, "non_numeric_concept_code", 2, "x"), (7, "tax_id_without_hyphen", 6, "made up")]
