@@ -26,8 +26,7 @@ def total_history(batches: Batches, filings: DataFrame) -> DataFrame:
     fed = feed_slots(facts, feeds, on=["repnro"]).groupBy(*_TOTAL, F.col("novfec").alias("valid_from"))
     changes = checkpoint(fed.agg(F.sum(F.col("value") * F.col("n_copies")).alias("change")).filter("change != 0"))
 
-    originals = batches.of_employees(changes).fed_amounts().groupBy(*_TOTAL).agg(F.sum("value").alias("change"))
-    steps = changes.unionByName(originals.join(changes, _TOTAL, "left_semi"), allowMissingColumns=True)
+    steps = changes.unionByName(_original_sums(batches, changes), allowMissingColumns=True)
     old, new = F.abs(F.col("total") - F.col("change")).cast(MONEY), F.abs("total").cast(MONEY)
     versions = (
         running_total(steps, _TOTAL, ["valid_from"], "change", "total")
@@ -40,6 +39,14 @@ def total_history(batches: Batches, filings: DataFrame) -> DataFrame:
     return closed.select(*_TOTAL, "valid_from", "valid_to", "old_valor", "new_valor")
 
 
+def _original_sums(batches: Batches, changes: DataFrame) -> DataFrame:
+    """The sums before any filing of the totals in ``changes``. A join on the employee alone moves none of the rest."""
+    total, touched = F.struct("bpronro", "confnrocol"), batches.of_employees(changes)
+    changed = changes.groupBy("ternro").agg(F.collect_set(total).alias("changed")).repartition(touched.width, "ternro")
+    fed = touched.fed_by_employee().join(changed.hint("shuffle_hash"), "ternro")
+    return fed.filter(F.array_contains("changed", total)).groupBy(*_TOTAL).agg(F.sum("value").alias("change"))
+
+
 def replay_late_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the late details and accumulators in their true order into a new table of slot totals over time."""
     batches, target = Batches.in_folder(spark, folder), new_workspace(spark, "total-history")

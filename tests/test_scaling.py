@@ -7,13 +7,13 @@ from pathlib import Path
 import pytest
 
 from payslate import Batches, build_declaration, scan_payroll_tables
-from payslate.jobs import export
+from payslate.jobs import export, replay
 from payslate.operators import amounts, lookups
 from payslate.operators.filings import amend_tables
 from payslate.queries import find_queries
 from payslate.sources.schemas import ALL_SCHEMAS
 from tests.payrolls import catalogue, extended, march_payroll
-from tests.support import assert_matches_sql, deliver, plan_of, rows_of
+from tests.support import assert_matches_sql, deliver, frame, plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -84,7 +84,7 @@ def test_many_removals_shuffle_only_the_facts_of_the_payslips_that_they_name(spa
     monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 1)
     kept = [(None, 2, 5), (1, 1, 6), (2, 1, 5), (1 + 2**26, 1, 5)]
     gone = [None, -1, 1, 1, 63]
-    filings = [filing(n, "remove", "acu_liq", cliqnro=payslip, acunro=1, almonto=5) for n, payslip in enumerate(gone, 1)]
+    filings = [filing(n, "remove", "acu_liq", cliqnro=key, acunro=1, almonto=5) for n, key in enumerate(gone, 1)]
     source = deliver(tmp_path, acu_liq=kept + [(payslip, 1, 5) for payslip in gone], novedad=filings)
     tables = scan_payroll_tables(spark, source)
     amended = amend_tables(tables, tables["novedad"]).accumulators
@@ -105,3 +105,11 @@ def test_issues_are_sought_in_as_many_tasks_as_the_payslips_need(spark, tmp_path
     issues = find_queries()["audit_input_issues"](spark, deliver(tmp_path, **payroll))
     assert {("ternro", 24), ("cliqnro", 24)} <= set(shuffles_of(plan_of(issues)))
     assert rows_of(issues) == [(7, "non_numeric_concept_code", 2, "x"), (7, "tax_id_without_hyphen", 6, "made up")]
+
+
+def test_a_replay_shuffles_no_original_total_that_stays_as_it_is(spark, folder, as_if_large, settings):
+    settings({"spark.sql.shuffle.partitions": "64"})
+    changes = frame(spark, "bpronro bigint, ternro bigint, confnrocol int", [(7, 5, 28), (7, 5, 28), (30, 1, 10)])
+    sums = replay._original_sums(Batches.in_folder(spark, folder), changes)
+    assert not any("confnrocol" in keys for keys, _ in shuffles_of(plan_of(sums)))
+    assert rows_of(sums) == [(7, 5, 28, -200), (30, 1, 10, 1000)]
