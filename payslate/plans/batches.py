@@ -194,7 +194,7 @@ class Batches:
 
     def amounts(self, slots: Collection[int] | None = None) -> DataFrame:
         """Slot totals per request and employee."""
-        return amounts.total_amount_slots(self.fed_amounts(slots), EMPLOYEE)
+        return amounts.total_amount_slots(self.fed_by_employee(slots), EMPLOYEE)
 
     def fed_codes(self, slots: Collection[int] | None = None) -> DataFrame:
         """Every ``code`` that a request's rule set feeds to these slots at the request's end."""

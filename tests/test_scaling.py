@@ -113,3 +113,9 @@ def test_a_replay_shuffles_no_original_total_that_stays_as_it_is(spark, folder,
     sums = replay._original_sums(Batches.in_folder(spark, folder), changes)
     assert not any("confnrocol" in keys for keys, _ in shuffles_of(plan_of(sums)))
     assert rows_of(sums) == [(7, 5, 28, -200), (30, 1, 10, 1000)]
+
+
+def test_slot_totals_are_not_shuffled_per_request_and_slot(spark, folder, as_if_large):
+    totals = find_queries()["total_amount_slots"](spark, folder)
+    assert shuffles_of(plan_of(totals))[:2] == [("ternro", 24), ("_part", 24)]
+    assert_matches_sql(totals, folder, "total_amount_slots")
