@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 from payslate.functions.money import MONEY
 from payslate.operators.lookups import broadcast_if_small
 from payslate.plans.batches import EMPLOYEE, Batches
-from payslate.session import checkpoint
+from payslate.session import new_workspace
 
 
 def hidden_signs(batches: Batches) -> DataFrame:
     """The employees' totals whose sign is not that of most totals of their slot under the same rule set."""
     slot, total = ["repnro", "confnrocol"], F.col("signed_total")
-    sums = batches.fed_amounts().groupBy(*EMPLOYEE, *slot).agg(F.sum("value").cast(MONEY).alias("signed_total"))
-    totals = checkpoint(sums.filter(total != 0))
+    sums = batches.fed_by_employee().groupBy(*EMPLOYEE, *slot).agg(F.sum("value").cast(MONEY).alias("signed_total"))
+    # The totals are read twice and are about as many as the facts, too many for an uncompressed checkpoint.
+    kept = new_workspace(sums.sparkSession, "signed-totals")
+    sums.filter(total != 0).write.option("compression", "zstd").parquet(kept)
+    totals = sums.sparkSession.read.schema(sums.schema).parquet(kept)
     usual_sign = F.when(2 * F.count_if(total < 0) > F.count("*"), -1).otherwise(1).alias("usual_sign")
     return (
         totals.join(broadcast_if_small(totals.groupBy(*slot).agg(usual_sign)), slot)

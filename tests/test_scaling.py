@@ -119,3 +119,9 @@ def test_slot_totals_are_not_shuffled_per_request_and_slot(spark, folder, as_if_
     totals = find_queries()["total_amount_slots"](spark, folder)
     assert shuffles_of(plan_of(totals))[:2] == [("ternro", 24), ("_part", 24)]
     assert_matches_sql(totals, folder, "total_amount_slots")
+
+
+def test_signed_totals_are_kept_compressed(spark, folder, as_if_large):
+    signs = find_queries()["audit_hidden_signs"](spark, folder)
+    assert {name.split(".")[-2] for name in signs.inputFiles()} == {"zstd"}
+    assert_matches_sql(signs, folder, "audit_hidden_signs")
