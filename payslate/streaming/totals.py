@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from payslate.functions.money import GRAND_TOTAL, MONEY, grand_total, grand_total_or_zero
-from payslate.operators.amounts import feed_slots, semi_join_facts, union_amount_sources
+from payslate.operators.amounts import feed_slots, gather_by_employee, semi_join_facts, union_amount_sources
 from payslate.operators.lookups import keep_ids
 from payslate.plans.payroll import Payroll
 from payslate.session import checkpoint, new_workspace
@@ -45,21 +45,21 @@ class SlotTotals(StreamingJob):
         if not self.table.receipts("epoch").filter(F.col("epoch") == epoch).isEmpty():
             return
         facts, feeds = arrivals.dropna(subset=["cliqnro", "is_detail"]).drop("pronro"), Payroll(self.tables()).feeds()
+        figures = {"n_values": F.col("copies"), "signed_total": F.col("value")}
+        fed = feed_slots(facts, feeds).withColumns(figures).select("cliqnro", "confnrocol", *figures)
 
-        def fed_by(payslips: DataFrame) -> DataFrame:
-            fed = feed_slots(semi_join_facts(facts, payslips), feeds)
-            return fed.selectExpr(*payslips.columns, "confnrocol", "copies AS n_values", "value AS signed_total")
-
-        named = checkpoint(self.payslips_of(checkpoint(facts.select("cliqnro").distinct())))
-        unmatched = _add_up(fed_by(named.filter("on_record IS NULL")), ["cliqnro", "confnrocol"])
+        named = checkpoint(self.payslips_of(checkpoint(fed.select("cliqnro").distinct())))
+        unknown = named.filter("on_record IS NULL").select("cliqnro")
+        unmatched = _add_up(semi_join_facts(fed, unknown), ["cliqnro", "confnrocol"])
         self.early.replace(unmatched.withColumn("epoch", F.lit(epoch)), self.epoch_id(epoch))
 
-        matched = fed_by(named.filter("on_record").drop("on_record"))
+        matched = semi_join_facts(fed, named.filter("on_record").drop("on_record"), in_parts=True)
+        matched = gather_by_employee(matched.dropna(subset=_SLOT), ["confnrocol"], list(figures), named.count())
         if epoch > 0:
             new_payslips = arrivals.filter("is_detail IS NULL").selectExpr("cliqnro", "pronro", "empleado AS ternro")
             waiting = self.early.read().filter(F.col("epoch") < epoch).drop("epoch")
-            matched = matched.unionByName(semi_join_facts(waiting, new_payslips))
-        self.table.merge(matched.dropna(subset=_SLOT).drop("cliqnro"), receipts=self.epoch_id(epoch))
+            matched = matched.unionByName(semi_join_facts(waiting, new_payslips).drop("cliqnro"))
+        self.table.merge(matched.dropna(subset=_SLOT), receipts=self.epoch_id(epoch))
 
     def payslips_of(self, ids: DataFrame) -> DataFrame:
         """Distinct payslip ids with their run and employee if ``on_record``. They, or their range, reach the scan."""

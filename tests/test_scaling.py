@@ -11,6 +11,7 @@ from payslate.jobs import export, replay
 from payslate.operators import amounts, lookups
 from payslate.operators.filings import amend_tables
 from payslate.queries import find_queries
+from payslate.sources.ledger import LedgerTable
 from payslate.sources.schemas import ALL_SCHEMAS
 from tests.payrolls import catalogue, extended, march_payroll
 from tests.support import assert_matches_sql, deliver, frame, plan_of, rows_of
@@ -38,6 +39,19 @@ def as_if_large(monkeypatch, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def staged_plans(monkeypatch):
+    """The plans of the rows that ledger tables are given during the test."""
+    plans, stage = [], LedgerTable.stage
+
+    def record_and_stage(table, rows):
+        plans.append(plan_of(rows))
+        return stage(table, rows)
+
+    monkeypatch.setattr(LedgerTable, "stage", record_and_stage)
+    return plans
+
+
 def shuffles_of(plan: str) -> list[tuple[str, int]]:
     """The keys and the number of partitions of each shuffle in a plan, the last one first."""
     found = re.findall(r"Exchange \w+\((?:\w+\()?(.*?)\)?, (\d+)\), [A-Z]", plan)
@@ -125,3 +139,8 @@ def test_signed_totals_are_kept_compressed(spark, folder, as_if_large):
     signs = find_queries()["audit_hidden_signs"](spark, folder)
     assert {name.split(".")[-2] for name in signs.inputFiles()} == {"zstd"}
     assert_matches_sql(signs, folder, "audit_hidden_signs")
+
+
+def test_streamed_totals_are_not_shuffled_slot_by_slot(spark, folder, as_if_large, staged_plans):
+    assert_matches_sql(find_queries()["stream_slot_totals"](spark, folder), folder, "stream_slot_totals")
+    assert shuffles_of(staged_plans[-1])[:2] == [("ternro", 24), ("_part", 24)]
