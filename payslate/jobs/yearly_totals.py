@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payslate.functions.money import GRAND_TOTAL, MONEY, grand_total
-from payslate.operators.amounts import semi_join_facts
+from payslate.operators.amounts import gather_by_employee, semi_join_facts
 from payslate.operators.lookups import broadcast_if_small, keep_ids
 from payslate.plans.payroll import Payroll
 from payslate.sources.ledger import UpsertTable
@@ -30,7 +30,8 @@ class YearlySlotTotals:
         if new_runs.isEmpty():
             return
         payslips = keep_ids(payroll.tables.payslips, new_runs, "pronro").filter(F.isnotnull("ternro"))
-        fed = semi_join_facts(payroll.fed_amounts(), payslips).join(new_runs, "pronro")
+        fed = semi_join_facts(payroll.fed_amounts(), payslips, in_parts=True)
+        fed = gather_by_employee(fed, ["confnrocol"], ["value"], payslips.count()).join(new_runs, "pronro")
         self._table.merge(fed.select(*_KEY, F.col("value").alias("signed_total")), receipts=new_runs.select("pronro"))
 
     def merged_runs(self) -> DataFrame:

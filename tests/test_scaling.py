@@ -6,8 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from payslate import Batches, build_declaration, scan_payroll_tables
+from payslate import Batches, Payroll, build_declaration, scan_payroll_tables
 from payslate.jobs import export, replay
+from payslate.jobs.yearly_totals import YearlySlotTotals
 from payslate.operators import amounts, lookups
 from payslate.operators.filings import amend_tables
 from payslate.queries import find_queries
@@ -144,3 +145,10 @@ def test_signed_totals_are_kept_compressed(spark, folder, as_if_large):
 def test_streamed_totals_are_not_shuffled_slot_by_slot(spark, folder, as_if_large, staged_plans):
     assert_matches_sql(find_queries()["stream_slot_totals"](spark, folder), folder, "stream_slot_totals")
     assert shuffles_of(staged_plans[-1])[:2] == [("ternro", 24), ("_part", 24)]
+
+
+def test_yearly_totals_are_summed_in_as_many_tasks_as_needed(spark, folder, tmp_path, as_if_large, staged_plans):
+    payroll, totals = Payroll.in_folder(spark, folder), YearlySlotTotals(spark, str(tmp_path))
+    totals.merge_runs(payroll, payroll.tables.runs)
+    assert shuffles_of(staged_plans[-1])[:2] == [("ternro", 24), ("_part", 24)]
+    assert rows_of(totals.read().filter("ternro = 5 AND confnrocol = 28")) == [(5, 2024, 28, -200, 200)]
