@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from payslate.functions.money import grand_total, money_or_zero, slot_total
 from payslate.functions.text import canonical_code, integer_text
-from payslate.operators.amounts import feed_slots, semi_join_facts, union_amount_sources
+from payslate.operators.amounts import SOURCE, feed_slots, gather_by_employee, semi_join_facts, union_amount_sources
 from payslate.operators.lookups import broadcast_if_small, keep_ids
 from payslate.operators.requests import RULE_SETS, STANDARD_RULE_SET
 from payslate.operators.rules import (
@@ -94,7 +94,9 @@ def rule_set_differences(tables: PayrollTables, base: int, alternatives: Sequenc
     feeds = broadcast_if_small(amount_feeds(tables.rules.filter(F.col("repnro").isin(rule_sets)), tables.concepts))
     not_shared = feeds.groupBy(*feeds.drop("repnro").columns).count().filter(F.col("count") < len(rule_sets))
     feeds = keep_ids(feeds, not_shared, "confnrocol")
-    facts = semi_join_facts(union_amount_sources(tables.details, tables.accumulators, feeds), tables.payslips.dropna())
+    payslips = tables.payslips.dropna()
+    facts = semi_join_facts(union_amount_sources(tables.details, tables.accumulators, feeds), payslips, in_parts=True)
+    facts = gather_by_employee(facts, SOURCE, ["amount", "quantity"], payslips.count())
 
     def total_under(rule_set: int) -> Column:
         return money_or_zero(slot_total(F.when(F.col("repnro") == rule_set, F.col("value"))))

@@ -152,3 +152,9 @@ def test_yearly_totals_are_summed_in_as_many_tasks_as_needed(spark, folder, tmp_
     totals.merge_runs(payroll, payroll.tables.runs)
     assert shuffles_of(staged_plans[-1])[:2] == [("ternro", 24), ("_part", 24)]
     assert rows_of(totals.read().filter("ternro = 5 AND confnrocol = 28")) == [(5, 2024, 28, -200, 200)]
+
+
+def test_rule_sets_are_compared_in_as_many_tasks_as_the_payslips_need(spark, folder, as_if_large):
+    compared = find_queries()["compare_rule_sets"](spark, folder)
+    assert shuffles_of(plan_of(compared))[1:3] == [("ternro", 24), ("_part", 24)]
+    assert_matches_sql(compared, folder, "compare_rule_sets")
