@@ -158,3 +158,9 @@ def test_rule_sets_are_compared_in_as_many_tasks_as_the_payslips_need(spark, fol
     compared = find_queries()["compare_rule_sets"](spark, folder)
     assert shuffles_of(plan_of(compared))[1:3] == [("ternro", 24), ("_part", 24)]
     assert_matches_sql(compared, folder, "compare_rule_sets")
+
+
+def test_structures_are_looked_up_in_as_many_tasks_as_the_payslips_need(spark, folder, as_if_large):
+    structures = find_queries()["structures_as_of"](spark, folder)
+    assert structures.rdd.getNumPartitions() == 24
+    assert_matches_sql(structures, folder, "structures_as_of")
