@@ -164,3 +164,11 @@ def test_structures_are_looked_up_in_as_many_tasks_as_the_payslips_need(spark, f
     structures = find_queries()["structures_as_of"](spark, folder)
     assert structures.rdd.getNumPartitions() == 24
     assert_matches_sql(structures, folder, "structures_as_of")
+
+
+def test_shuffled_facts_are_not_sorted_and_meet_few_payslips_in_a_task(spark, folder, as_if_large):
+    tables = scan_payroll_tables(spark, folder)
+    details = amounts.semi_join_facts(tables.details, tables.payslips)
+    assert "Sort" not in plan_of(details) and shuffles_of(plan_of(details))[0] == ("cliqnro", 24)
+    reach = find_queries()["approx_employees_per_concept"](spark, folder)
+    assert rows_of(reach.filter("concnro = 280")) == [(280, 0, 18, 7), (280, 2024, 18, 7)]
