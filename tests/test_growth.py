@@ -2,8 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from payslate import Batches
 from payslate.operators import amounts, lookups
-from tests.support import rows_of
+from payslate.plans import declaration
+from tests.payrolls import extended, march_payroll, request
+from tests.support import deliver, rows_of
 
 
 def test_neighbouring_payslips_share_a_part_and_the_parts_stay_even(spark, monkeypatch):
@@ -14,3 +17,15 @@ def test_neighbouring_payslips_share_a_part_and_the_parts_stay_even(spark, monke
     _, sizes, neighbours = zip(*rows_of(parts.agg(F.count("*"), F.count_if(F.col("cliqnro").between(1_000, 1_249)))))
     assert sum(sizes) == 64_000 and max(sizes) < 12_000
     assert sum(map(bool, neighbours)) <= 2
+
+
+def test_lines_are_kept_once_however_many_requests_list_their_run(spark, tmp_path, monkeypatch):
+    kept, checkpoint = [], declaration.checkpoint
+    monkeypatch.setattr(declaration, "checkpoint", lambda rows: kept.append(checkpoint(rows)) or kept[-1])
+    again = [request(batch, "10,11") for batch in (30, 31, 32)]
+    batches = Batches.in_folder(spark, deliver(tmp_path, **extended(march_payroll(), batch_proceso=again)))
+    declared = declaration.build_declaration(batches.where("bpronro >= 30"))
+    assert [rows.count() for rows in kept] == [7]
+    lines = list(enumerate([1, 2, 3, 3, 4, 5, 5], 1))
+    expected = [(batch, *line) for batch in (30, 31, 32) for line in lines]
+    assert rows_of(declared, "bpronro", "num_linea", "ternro") == expected
