@@ -8,6 +8,19 @@ from payslate.plans import declaration
 from tests.payrolls import extended, march_payroll, request
 from tests.support import deliver, rows_of
 
+PLAIN_SHUFFLES = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+def shuffled_rows(result) -> int:
+    """How many rows the shuffles have written to collect ``result`` without adaptive execution."""
+
+    def below(node) -> int:
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(number)) for number in range(children.size()))
+
+    return below(result._jdf.queryExecution().executedPlan())
+
 
 def test_neighbouring_payslips_share_a_part_and_the_parts_stay_even(spark, monkeypatch):
     monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
@@ -29,3 +42,14 @@ def test_lines_are_kept_once_however_many_requests_list_their_run(spark, tmp_pat
     lines = list(enumerate([1, 2, 3, 3, 4, 5, 5], 1))
     expected = [(batch, *line) for batch in (30, 31, 32) for line in lines]
     assert rows_of(declared, "bpronro", "num_linea", "ternro") == expected
+
+
+def test_only_assignments_that_can_be_in_force_at_a_requests_end_are_shuffled(spark, tmp_path, settings):
+    settings(PLAIN_SHUFFLES)
+    on_the_edges = [(1, 50, 1, "2020-01-01", "2024-03-15"), (2, 50, 2, "2024-03-31", None)]
+    outside = [(3, 50, 1, "2020-01-01", "2024-03-14"), (3, 50, 1, "2024-04-01", None)] * 500
+    requests = [request(1, "10", end="15/03/2024"), request(2, "10")]
+    tables = {**march_payroll(), "batch_proceso": requests, "his_estructura": on_the_edges + outside}
+    codes = Batches.in_folder(spark, deliver(tmp_path, **tables)).codes([11])
+    assert sorted(codes.collect()) == [(1, 1, 11, "IPS"), (2, 2, 11, "AFP")]
+    assert shuffled_rows(codes) < 100
