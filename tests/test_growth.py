@@ -6,7 +6,8 @@ from payslate import Batches
 from payslate.operators import amounts, lookups
 from payslate.plans import declaration
 from tests.payrolls import extended, march_payroll, request
-from tests.support import deliver, rows_of
+from tests.support import deliver, plan_of, rows_of
+from tests.test_scaling import shuffles_of
 
 PLAIN_SHUFFLES = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -53,3 +54,12 @@ def test_only_assignments_that_can_be_in_force_at_a_requests_end_are_shuffled(sp
     codes = Batches.in_folder(spark, deliver(tmp_path, **tables)).codes([11])
     assert sorted(codes.collect()) == [(1, 1, 11, "IPS"), (2, 2, 11, "AFP")]
     assert shuffled_rows(codes) < 100
+
+
+def test_many_payslips_are_shuffled_once_on_the_way_to_their_requests_employees(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(amounts, "PAYSLIPS_PER_TASK", 1)
+    tables = extended(march_payroll(), batch_proceso=[request(30, "11,12")], cabliq=[(9, 12, 7), (10, 12, None)])
+    employees = Batches.in_folder(spark, deliver(tmp_path, **tables)).employees_at_end
+    assert shuffles_of(plan_of(employees)) == [("ternro", 10)]
+    expected = [*((7, person) for person in range(1, 7)), (8, 7), (30, 5), (30, 7)]
+    assert rows_of(employees, "bpronro", "ternro") == expected
