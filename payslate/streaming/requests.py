@@ -3,11 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from payslate.functions.money import grand_total
 from payslate.jobs.report_store import ReportStore
+from payslate.operators.headcounts import totals_with_headcount
 from payslate.plans.batches import Batches
 from payslate.plans.options import ESTABLISHED, DeclarationOptions
 from payslate.session import new_workspace
@@ -36,16 +35,8 @@ class RequestQueue(StreamingJob):
 
     def result(self) -> DataFrame:
         """The stored rows, their employees and their pension base, per batch and movement."""
-        return (
-            ReportStore(self.spark, self.target)
-            .report.read()
-            .groupBy("bpronro", F.col("CodmovPer").alias("codmovper"))
-            .agg(
-                F.count("*").alias("n_rows"),
-                F.count_distinct("ternro").alias("n_employees"),
-                grand_total("RentaImponibleAFP").alias("rentaimponibleafp_total"),
-            )
-        )
+        stored = ReportStore(self.spark, self.target).report.read().withColumnRenamed("CodmovPer", "codmovper")
+        return totals_with_headcount(stored, ["bpronro", "codmovper"], {"rentaimponibleafp_total": "RentaImponibleAFP"})
 
 
 def stream_report_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,9 +4,12 @@ from pyspark.sql import functions as F
 
 from payslate import Batches
 from payslate.operators import amounts, lookups
+from payslate.operators.headcounts import totals_with_headcount
 from payslate.plans import declaration
+from payslate.sources.ledger import LedgerTable
+from payslate.streaming.requests import RequestQueue
 from tests.payrolls import extended, march_payroll, request
-from tests.support import deliver, plan_of, rows_of
+from tests.support import deliver, frame, plan_of, rows_of
 from tests.test_scaling import shuffles_of
 
 PLAIN_SHUFFLES = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -63,3 +66,21 @@ def test_many_payslips_are_shuffled_once_on_the_way_to_their_requests_employees(
     assert shuffles_of(plan_of(employees)) == [("ternro", 10)]
     expected = [*((7, person) for person in range(1, 7)), (8, 7), (30, 5), (30, 7)]
     assert rows_of(employees, "bpronro", "ternro") == expected
+
+
+def test_a_headcount_is_exact_for_any_ids(spark):
+    ids = [-(2**63), -65, -64, -1, 0, 31, 32, 63, 64, 2**32, 2**63 - 1, None]
+    values = [*((1, person, "0.0001") for person in ids * 2), (None, None, None)]
+    rows = frame(spark, "batch int, ternro bigint, amount decimal(19,4)", values)
+    totals = totals_with_headcount(rows, ["batch"], {"total": "amount"})
+    as_text = totals.withColumn("total", F.col("total").cast("string"))
+    assert rows_of(as_text) == [(None, 1, 0, None), (1, 24, 11, "0.0024")]
+
+
+def test_the_summary_of_the_queue_does_not_shuffle_a_row_per_employee(spark, tmp_path, monkeypatch, settings):
+    settings(PLAIN_SHUFFLES)
+    columns = "7L AS bpronro", "0 AS CodmovPer", "id DIV 2 AS ternro", "2 AS RentaImponibleAFP"
+    monkeypatch.setattr(LedgerTable, "read", lambda _: spark.range(0, 12_800, 1, 4).selectExpr(*columns))
+    summary = RequestQueue(spark, str(tmp_path), str(tmp_path)).result()
+    assert summary.collect() == [(7, 0, 12_800, 6_400, 25_600)]
+    assert shuffled_rows(summary) < 200
