@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from payslate import Batches
 from payslate.operators import amounts, lookups
 from payslate.operators.headcounts import totals_with_headcount
+from payslate.operators.packs import MIN_PACKED_ROWS, send
+from payslate.operators.pivot import amount_in, pivot_amount_slots
 from payslate.plans import declaration
 from payslate.sources.ledger import LedgerTable
 from payslate.streaming.requests import RequestQueue
@@ -84,3 +86,17 @@ def test_the_summary_of_the_queue_does_not_shuffle_a_row_per_employee(spark, tmp
     summary = RequestQueue(spark, str(tmp_path), str(tmp_path)).result()
     assert summary.collect() == [(7, 0, 12_800, 6_400, 25_600)]
     assert shuffled_rows(summary) < 200
+
+
+def test_sums_travel_as_integer_columns_and_arrive_exact(spark):
+    values = [(1, 1, 10, "-999999999999998.9999"), (1, 2, 10, "-1"), (1, 1, 28, None), (2, 1, 28, "0.0005")]
+    fed, sent = frame(spark, "ternro bigint, pronro bigint, confnrocol int, value decimal(19,4)", values), {}
+
+    def move(sums):
+        sent.update(sums.dtypes)
+        return send(sums.withColumn("way", F.lit(1)), 2, "way", MIN_PACKED_ROWS)
+
+    wide = pivot_amount_slots(fed, ["ternro"], [10, 28], move, first_by=["ternro", "pronro"])
+    totals = wide.select("ternro", *(amount_in(slot).cast("string").alias(f"slot{slot}") for slot in (10, 28)))
+    assert rows_of(totals) == [(1, "999999999999999.9999", None), (2, None, "0.0005")]
+    assert set(sent.values()) == {"bigint", "boolean"}
