@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from payslate import Batches
+from payslate.jobs.declare import control_sheet
 from payslate.operators import amounts, lookups
 from payslate.operators.headcounts import totals_with_headcount
 from payslate.operators.packs import MIN_PACKED_ROWS, send
@@ -100,3 +101,15 @@ def test_sums_travel_as_integer_columns_and_arrive_exact(spark):
     totals = wide.select("ternro", *(amount_in(slot).cast("string").alias(f"slot{slot}") for slot in (10, 28)))
     assert rows_of(totals) == [(1, "999999999999999.9999", None), (2, None, "0.0005")]
     assert set(sent.values()) == {"bigint", "boolean"}
+
+
+def test_the_control_sheet_does_not_shuffle_a_row_per_employee(spark, settings):
+    settings(PLAIN_SHUFFLES)
+    columns = "7L AS bpronro", "id DIV 2 AS ternro", "2 AS renta_imp", "1 AS CotizObligAFP"
+    decoded = frame(spark, "bpronro bigint, status string, repnro int", [(7, "valid", 186), (8, "valid", 186)])
+    sheet = control_sheet(decoded, spark.range(0, 12_800, 1, 4).selectExpr(*columns))
+    assert sorted(sheet.collect()) == [
+        (7, "written", 186, 12_800, 6_400, 25_600, 12_800),
+        (8, "empty", 186, 0, 0, 0, 0),
+    ]
+    assert shuffled_rows(sheet) < 200
